@@ -123,3 +123,89 @@ SELECT date, pickupcode, dirtbike, CAST(count(*) AS INTEGER) AS quantity,
        avg(vehicle_age) AS average, CAST(median(vehicle_age) AS DOUBLE) AS medianage
 FROM ({AGE_FACT_SQL}) f GROUP BY date, pickupcode, dirtbike
 """
+
+STAY_RECORDS_SQL_ALL = STAY_RECORDS_SQL
+
+
+def _select_resolved(where: str, as_of=AS_OF) -> str:
+    rel = (f"CASE WHEN {_zero('release_date_time')} THEN TIMESTAMP '{as_of} 23:59:59' "
+           f"ELSE release_date_time END")
+    return f"""
+SELECT property_number, receiving_date_time, {rel} AS release_date_time, pickup_code,
+       pickup_code_change_date, original_pickup_code, property_type
+FROM ({STAY_RECORDS_SQL}) s WHERE {where}
+"""
+
+
+STAYS_OVERLAPPING_SQL = _select_resolved(day_window_sql(QUARTER_START, QUARTER_END, AS_OF))
+
+_REL = f"(CASE WHEN {_zero('release_date_time')} THEN TIMESTAMP '{AS_OF} 23:59:59' ELSE release_date_time END)"
+STAYS_OVERLAPPING_MIDNIGHT_SQL = _select_resolved(
+    f"(receiving_date_time BETWEEN TIMESTAMP '{QUARTER_START}' AND TIMESTAMP '{QUARTER_END}') OR "
+    f"({_REL} BETWEEN TIMESTAMP '{QUARTER_START}' AND TIMESTAMP '{QUARTER_END}') OR "
+    f"(receiving_date_time <= TIMESTAMP '{QUARTER_START}' AND {_REL} >= TIMESTAMP '{QUARTER_END}')")
+STAYS_SINCE_SQL = _select_resolved(f"{_REL} >= TIMESTAMP '2025-12-29 00:00:00'")
+STAYS_UNTIL_SQL = _select_resolved("receiving_date_time < TIMESTAMP '2016-01-11 00:00:00'")
+
+OPEN_STAYS_SQL = f"""
+SELECT property_number, CAST(receiving_date_time AS DATE) AS arrival_date, DATE '{AS_OF}' AS end_date,
+       CAST(date_diff('day', CAST(receiving_date_time AS DATE), DATE '{AS_OF}') + 1 AS INTEGER) AS days_on_lot,
+       pickup_code, property_type
+FROM ({STAY_RECORDS_SQL}) s
+WHERE {_zero('release_date_time')} AND NOT {_zero('receiving_date_time')}
+"""
+
+VALID_STAYS_SQL = f"""
+SELECT property_number, arrival_date, release_date, change_date, pickup_code, original_pickup_code,
+       property_type
+FROM ({resolved_sql(AS_OF)}) r WHERE reject_reason IS NULL
+"""
+
+REJECTED_STAYS_SQL = f"""
+SELECT property_number, receiving_date_time, pickup_code_change_date, reject_reason AS reason
+FROM ({resolved_sql(AS_OF)}) r WHERE reject_reason IS NOT NULL
+"""
+
+STAY_SEGMENTS_SQL = segments_sql(f"({VALID_STAYS_SQL})")
+SEGMENT_DAYS_SQL = expand_sql(f"({STAY_SEGMENTS_SQL})")
+SUPPLIED_RECORDS_SQL = SEGMENT_DAYS_SQL
+
+_ROSTER = ("list({'vehicle_age': vehicle_age, 'property_id': property_id} "
+           "ORDER BY vehicle_age, property_id)")
+
+DAILY_ROSTERS_SQL = f"""
+SELECT date, pickupcode, dirtbike, {_ROSTER} AS vehicles, CAST(count(*) AS INTEGER) AS quantity
+FROM ({VEHICLE_AGES_SQL}) a GROUP BY date, pickupcode, dirtbike
+"""
+
+ROSTERS_COMBINED_SQL = f"""
+SELECT date, pickupcode, dirtbike, {_ROSTER} AS vehicles, CAST(count(*) AS INTEGER) AS quantity
+FROM ({vehicle_ages_sql('2025-10-01', '2025-11-15')} UNION ALL {vehicle_ages_sql('2025-11-01', '2025-12-31')}) a
+GROUP BY date, pickupcode, dirtbike
+"""
+
+_WHOLE_SELECTED = expand_sql(
+    f"({segments_sql(f'(SELECT * FROM ({resolved_sql(AS_OF)}) x WHERE reject_reason IS NULL AND '
+                     f'({day_window_sql(QUARTER_START, QUARTER_END, AS_OF)}))')})")
+
+ROSTERS_FLATTENED_SQL = _WHOLE_SELECTED
+
+SUMMARY_ROLLUP_SQL = f"""
+SELECT CAST(CASE grouping(date, pickupcode, dirtbike) WHEN 0 THEN 2 WHEN 1 THEN 1 ELSE 0 END AS INTEGER) AS level,
+       date, pickupcode, dirtbike, count(*) AS quantity, avg(vehicle_age) AS average,
+       CAST(median(vehicle_age) AS DOUBLE) AS medianage
+FROM ({AGE_FACT_SQL}) f
+GROUP BY ROLLUP (date, pickupcode, dirtbike)
+HAVING grouping(date, pickupcode, dirtbike) <> 7
+"""
+
+MONTHLY_SUMMARY_SQL = f"""
+SELECT month, pickupcode, dirtbike, vehicle_days, distinct_vehicles,
+       vehicle_days / (date_diff('day', GREATEST(month, DATE '2025-01-01'),
+                                 LEAST(last_day(month), DATE '2025-12-31')) + 1) AS avg_daily_quantity,
+       mean_age
+FROM (
+  SELECT date_trunc('month', date) :: DATE AS month, pickupcode, dirtbike, count(*) AS vehicle_days,
+         count(DISTINCT property_id) AS distinct_vehicles, avg(vehicle_age) AS mean_age
+  FROM ({age_fact_sql('2025-01-01', '2025-12-31', AS_OF)}) f GROUP BY ALL)
+"""
