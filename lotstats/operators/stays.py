@@ -112,15 +112,15 @@ def reject_reason() -> Column:
             .when(~is_zero(_change()) & (change_date < arrival_date), F.lit(CHANGE_BEFORE_RECEIVE)))
 
 
-def resolve_stays(stays: DataFrame, as_of: date) -> DataFrame:
+def resolve_stays(stays: DataFrame, as_of: date, keep: tuple[str, ...] = ()) -> DataFrame:
     """Stay records with their dates resolved, still in raw form plus derived columns.
 
     Adds ``arrival_date``, ``release_date`` (``as_of`` for a zero release), ``change_date``
     (null for a zero change), ``release_open`` (the release was zero), ``release_ts`` (the
-    resolved release time) and ``reject_reason``.
+    resolved release time) and ``reject_reason``. Columns named in ``keep`` are carried along.
     """
     return stays.select(
-        *STAY_COLUMNS,
+        *STAY_COLUMNS, *keep,
         F.to_date(_recv()).alias("arrival_date"),
         F.when(is_zero(_rel()), F.lit(as_date(as_of))).otherwise(F.to_date(_rel())).alias("release_date"),
         F.when(~is_zero(_change()), F.to_date(_change())).alias("change_date"),

@@ -209,3 +209,27 @@ FROM (
          count(DISTINCT property_id) AS distinct_vehicles, avg(vehicle_age) AS mean_age
   FROM ({age_fact_sql('2025-01-01', '2025-12-31', AS_OF)}) f GROUP BY ALL)
 """
+
+AGES_REPORT_ORDER_SQL = f"""
+SELECT row_number() OVER (ORDER BY date,
+         CASE pickupcode WHEN 'police_action' THEN 1 WHEN 'police_hold' THEN 2 WHEN 'accident' THEN 3
+              WHEN 'abandoned' THEN 4 WHEN 'scofflaw' THEN 5 WHEN 'impound' THEN 6
+              WHEN 'stolen_recovered' THEN 7 WHEN 'commercial_vehicle_restriction' THEN 8 ELSE 9 END,
+         dirtbike DESC, property_id, vehicle_age) AS position,
+       date, property_id, vehicle_age, pickupcode, dirtbike
+FROM ({VEHICLE_AGES_SQL}) a
+"""
+
+
+def _bucket_list(name: str, small: bool) -> str:
+    col = name + ("_db" if small else "")
+    return (f"COALESCE({_ROSTER} FILTER (WHERE pickupcode = '{name}' AND dirtbike = {str(small).upper()}), "
+            f"[]) AS {col}")
+
+
+DAILY_ROSTERS_WIDE_SQL = (
+    "SELECT date, "
+    + ", ".join(_bucket_list(n, s) for n in ("police_action", "police_hold", "accident", "abandoned", "scofflaw",
+                                             "impound", "stolen_recovered", "commercial_vehicle_restriction",
+                                             "nocode") for s in (False, True))
+    + f" FROM ({_WHOLE_SELECTED}) a GROUP BY date")
