@@ -124,8 +124,6 @@ SELECT date, pickupcode, dirtbike, CAST(count(*) AS INTEGER) AS quantity,
 FROM ({AGE_FACT_SQL}) f GROUP BY date, pickupcode, dirtbike
 """
 
-STAY_RECORDS_SQL_ALL = STAY_RECORDS_SQL
-
 
 def _select_resolved(where: str, as_of=AS_OF) -> str:
     rel = (f"CASE WHEN {_zero('release_date_time')} THEN TIMESTAMP '{as_of} 23:59:59' "
