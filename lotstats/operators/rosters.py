@@ -1,7 +1,9 @@
 """Daily rosters: the sorted ``(vehicle_age, property_id)`` pairs of each day and bucket.
 
 A roster row holds every vehicle of its day and bucket, so its size is bounded by what one
-lot day holds, not by the table. Partial aggregation builds the lists map-side.
+lot day holds, not by the table. The rows are shuffled by date once, and the lists are
+built after the shuffle: building partial lists map-side and shipping them costs more than
+shipping the small rows, because list buffers are objects that spill through a sort.
 """
 
 from __future__ import annotations
@@ -18,7 +20,7 @@ def _pair():
 
 def daily_rosters(ages: DataFrame) -> DataFrame:
     """One row per ``(date, pickupcode, dirtbike)`` with its sorted pair list and length."""
-    return (ages.groupBy("date", "pickupcode", "dirtbike")
+    return (ages.repartition("date").groupBy("date", "pickupcode", "dirtbike")
             .agg(F.sort_array(F.collect_list(_pair())).alias("vehicles"))
             .select("date", "pickupcode", "dirtbike", "vehicles",
                     F.size("vehicles").cast("int").alias("quantity")))
@@ -32,13 +34,16 @@ def bucket_name():
 def rosters_wide(ages: DataFrame) -> DataFrame:
     """One row per date with any vehicle and one sorted list column per bucket.
 
-    A single aggregate with one filtered ``collect_list`` per bucket; ``collect_list`` skips
-    the nulls of other buckets, so an unused bucket is an empty list, never null.
+    First one list per (date, bucket), built with a single ``collect_list`` per row; then
+    the at most 18 lists of a date are turned into columns. An unused bucket is an empty
+    list, never null.
     """
-    tagged = ages.select("date", bucket_name().alias("bucket"), _pair().alias("pair"))
-    lists = [F.sort_array(F.collect_list(F.when(F.col("bucket") == b, F.col("pair")))).alias(b)
-             for b in BUCKETS]
-    return tagged.groupBy("date").agg(*lists)
+    lists = (ages.repartition("date").groupBy("date", bucket_name().alias("bucket"))
+             .agg(F.sort_array(F.collect_list(_pair())).alias("pairs")))
+    empty = F.array().cast("array<struct<vehicle_age:int,property_id:string>>")
+    wide = lists.groupBy("date").agg(
+        *[F.first(F.when(F.col("bucket") == b, F.col("pairs")), ignorenulls=True).alias(b) for b in BUCKETS])
+    return wide.select("date", *[F.coalesce(F.col(b), empty).alias(b) for b in BUCKETS])
 
 
 def flatten_rosters(wide: DataFrame) -> DataFrame:
