@@ -40,14 +40,21 @@ def whole_stay_ages(stays: DataFrame, *, as_of: date, cap_at_release: bool = Tru
 
 
 def pick_one_per_key(ages: DataFrame) -> DataFrame:
-    """One age row per ``(date, property_id)``: latest category, full-size first, oldest."""
-    winner = F.max(F.struct(category_ordinal(F.col("pickupcode")).alias("o"),
-                            (~F.col("dirtbike")).alias("full_size"),
-                            F.col("vehicle_age").alias("age"))).alias("w")
-    return (ages.groupBy("date", "property_id").agg(winner)
-            .select("date", "property_id", F.col("w.age").alias("vehicle_age"),
-                    category_name(F.col("w.o")).alias("pickupcode"),
-                    (~F.col("w.full_size")).alias("dirtbike")))
+    """One age row per ``(date, property_id)``: latest category, full-size first, oldest.
+
+    The three tie-breaks are packed into one ``bigint`` (category ordinal, full-size bit,
+    age shifted to be non-negative) so the choice is a plain ``max`` that Spark runs as a
+    code-generated hash aggregate with map-side partial aggregation.
+    """
+    packed = (F.shiftleft(category_ordinal(F.col("pickupcode")).cast("bigint"), 40)
+              + F.shiftleft((~F.col("dirtbike")).cast("bigint"), 32)
+              + (F.col("vehicle_age").cast("bigint") + F.lit(1 << 31)))
+    w = F.col("w")
+    return (ages.groupBy("date", "property_id").agg(F.max(packed).alias("w"))
+            .select("date", "property_id",
+                    ((w.bitwiseAND(F.lit((1 << 32) - 1))) - F.lit(1 << 31)).cast("int").alias("vehicle_age"),
+                    category_name(F.shiftright(w, 40).cast("int")).alias("pickupcode"),
+                    (F.shiftright(w, 32).bitwiseAND(F.lit(1)) == 0).alias("dirtbike")))
 
 
 def age_fact(stays: DataFrame, start: date | None, end: date | None, *, as_of: date,

@@ -1,8 +1,8 @@
 """Daily rosters: the sorted ``(vehicle_age, property_id)`` pairs of each day and bucket.
 
 A roster row holds every vehicle of its day and bucket, so its size is bounded by what one
-lot day holds, not by the table. The rows are shuffled by date once, and the lists are
-built after the shuffle: building partial lists map-side and shipping them costs more than
+lot day holds, not by the table. The rows are shuffled by their group once, and the lists
+are built after the shuffle: building partial lists map-side and shipping them costs more than
 shipping the small rows, because list buffers are objects that spill through a sort.
 """
 
@@ -20,7 +20,7 @@ def _pair():
 
 def daily_rosters(ages: DataFrame) -> DataFrame:
     """One row per ``(date, pickupcode, dirtbike)`` with its sorted pair list and length."""
-    return (ages.repartition("date").groupBy("date", "pickupcode", "dirtbike")
+    return (ages.repartition("date", "pickupcode", "dirtbike").groupBy("date", "pickupcode", "dirtbike")
             .agg(F.sort_array(F.collect_list(_pair())).alias("vehicles"))
             .select("date", "pickupcode", "dirtbike", "vehicles",
                     F.size("vehicles").cast("int").alias("quantity")))
@@ -38,8 +38,9 @@ def rosters_wide(ages: DataFrame) -> DataFrame:
     the at most 18 lists of a date are turned into columns. An unused bucket is an empty
     list, never null.
     """
-    lists = (ages.repartition("date").groupBy("date", bucket_name().alias("bucket"))
-             .agg(F.sort_array(F.collect_list(_pair())).alias("pairs")))
+    tagged = ages.select("date", bucket_name().alias("bucket"), _pair().alias("pair"))
+    lists = (tagged.repartition("date", "bucket").groupBy("date", "bucket")
+             .agg(F.sort_array(F.collect_list("pair")).alias("pairs")))
     empty = F.array().cast("array<struct<vehicle_age:int,property_id:string>>")
     wide = lists.groupBy("date").agg(
         *[F.first(F.when(F.col("bucket") == b, F.col("pairs")), ignorenulls=True).alias(b) for b in BUCKETS])
