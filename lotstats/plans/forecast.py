@@ -34,19 +34,23 @@ def dwell_model_split(spark: SparkSession, data_dir: str, cutoff: date = date(20
 
 
 def dwell_time_model(spark: SparkSession, data_dir: str, as_of: date = AS_OF) -> DataFrame:
-    """Predicted total days on the lot for every vehicle still on it on ``as_of``.
+    """The fitted dwell model: predicted days on the lot for every arrival profile.
 
-    The model is trained on all completed stays; ``days_so_far`` is the age on ``as_of``, and
-    ``expected_remaining`` the predicted days still to come (at least zero).
+    One row per (category of the arrival code, small-vehicle flag, tow company) seen among
+    valid stays, with the predicted dwell of a vehicle arriving with that profile, the
+    backoff level it comes from (0 is the profile itself) and the completed stays behind
+    the profile. A new arrival is scored by a join on the three columns, or with
+    :func:`lotstats.operators.models.predict_dwell`.
     """
     feats = _features(spark, data_dir, as_of)
-    model = M.fit_dwell_model(M.completed(feats))
-    still_here = feats.filter(F.col("release_open") & (F.col("dwell_days") >= 1))
-    scored = M.predict_dwell(model, still_here)
-    return scored.select("property_number", "arrival_date", "category", "dirtbike", "tow_company_code",
-                         F.col("dwell_days").alias("days_so_far"), "predicted_days", "model_level",
-                         F.greatest(F.col("predicted_days") - F.col("dwell_days"), F.lit(0.0))
-                         .alias("expected_remaining"))
+    training = M.completed(feats)
+    profiles = feats.select("category", "dirtbike", "tow_company_code").distinct()
+    support = training.groupBy("category", "dirtbike", "tow_company_code").agg(
+        F.count(F.lit(1)).alias("completed_stays"))
+    scored = M.predict_dwell(M.fit_dwell_model(training), profiles)
+    return (scored.join(support, ["category", "dirtbike", "tow_company_code"], "left")
+            .select("category", "dirtbike", "tow_company_code", "predicted_days", "model_level",
+                    F.coalesce("completed_stays", F.lit(0)).cast("bigint").alias("completed_stays")))
 
 
 def evaluate_dwell_model(spark: SparkSession, data_dir: str, cutoff: date = date(2025, 1, 1),

@@ -3,7 +3,6 @@
 from datetime import date
 
 import pytest
-from pyspark.sql import functions as F
 
 from lotstats.operators import stays as S
 from lotstats.plans import backfill as B
