@@ -164,3 +164,17 @@ def lot_occupancy(ages: DataFrame, receiving: DataFrame, lots: DataFrame) -> Dat
     return (per_lot.join(lots.select("lot_code", "capacity"), "lot_code", "left")
             .select("date", "lot_code", F.col("on_lot").cast("bigint"), "capacity",
                     (F.col("on_lot") / F.col("capacity")).cast("double").alias("utilization")))
+
+
+def overdue(ages_on_day: DataFrame, valid: DataFrame, year: int, q: float = 0.9) -> DataFrame:
+    """Vehicles on the lot whose age exceeds the ``q`` quantile of completed stays of their category.
+
+    The quantile is exact (interpolated), per category of the completed stays released in
+    ``year``; there are at most nine categories, so the threshold table is broadcast.
+    """
+    thresholds = (dwell_population(valid, year).groupBy(F.col("category").alias("pickupcode"))
+                  .agg(F.percentile("dwell_days", q).cast("double").alias("threshold_days")))
+    return (ages_on_day.join(F.broadcast(thresholds), "pickupcode")
+            .filter(F.col("vehicle_age") > F.col("threshold_days"))
+            .select("property_id", "pickupcode", "dirtbike", "vehicle_age", "threshold_days",
+                    (F.col("vehicle_age") - F.col("threshold_days")).alias("days_over")))

@@ -141,3 +141,12 @@ def late_row_dates(spark: SparkSession, data_dir: str, cutoff: datetime = dateti
                       (after_rows - F.coalesce(F.col("_after_late"), F.lit(0))
                        + F.coalesce(F.col("_before_late"), F.lit(0))).cast("bigint").alias("before_rows"),
                       after_rows.cast("bigint").alias("after_rows"))
+
+
+def overdue_vehicles(spark: SparkSession, data_dir: str, day: date = REPORT_DAY, year: int = 2025,
+                     as_of: date = AS_OF) -> DataFrame:
+    """Vehicles on the lot on ``day`` that have stayed longer than 90% of the completed stays
+    of their category released in ``year``: the first candidates for auction or disposal."""
+    stays = _stays(spark, data_dir)
+    valid = accepted(resolve_stays(stays, as_of))
+    return O.overdue(age_fact(stays, day, day, as_of=as_of), valid, year)

@@ -114,3 +114,11 @@ diff AS (SELECT DISTINCT date FROM ((SELECT * FROM a EXCEPT ALL SELECT * FROM b)
 SELECT diff.date, COALESCE(db.n, 0) AS before_rows, COALESCE(da.n, 0) AS after_rows
 FROM diff LEFT JOIN da USING (date) LEFT JOIN db USING (date)
 """
+
+OVERDUE_VEHICLES_SQL = f"""
+WITH t AS (SELECT category AS pickupcode, quantile_cont(dwell_days, 0.9) AS threshold_days
+           FROM ({_DWELL}) d GROUP BY category)
+SELECT property_id, f.pickupcode, dirtbike, vehicle_age, threshold_days, vehicle_age - threshold_days AS days_over
+FROM ({_FACT_DAY}) f JOIN t ON f.pickupcode = t.pickupcode
+WHERE vehicle_age > threshold_days
+"""
