@@ -1,12 +1,14 @@
 """Stay episodes: a property number's stays that follow each other within a day, merged.
 
 Each stay covers ``[arrival, release + 1 day]`` for this purpose; episodes are the unions of
-overlapping covers. The classic sweep runs per property number: in arrival order, a stay
-opens a new episode when it arrives more than a day after the latest release seen before
-it. To keep a property number with a huge share of the rows from landing in one task, the
-sweep first runs per (property number, arrival month), collapsing each month's stays into
-local episodes; a second sweep per property number then joins local episodes across month
-borders. Both sweeps give the same episodes as one sweep over all stays.
+overlapping covers. In arrival order, a stay opens a new episode when it arrives more than a
+day after the latest release seen before it.
+
+Stays of one property number that arrive on the same day always overlap, so they are first
+reduced by a ``groupBy(property_number, arrival_date)`` - a hash aggregate that Spark
+partially aggregates before the shuffle. The per-vehicle sweep that follows sees at most
+one row per calendar day, so even a property number holding a third of all rows gives its
+task no more rows than the data spans days.
 """
 
 from __future__ import annotations
@@ -15,22 +17,17 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 
-def _sweep(df: DataFrame, keys: list[str]) -> DataFrame:
-    """Merge rows ``(start, end, stays)`` per ``keys`` into episodes, as rows of the same shape."""
-    order = Window.partitionBy(*keys).orderBy("start", "end")
-    seen = F.max("end").over(order.rowsBetween(Window.unboundedPreceding, -1))
-    flagged = df.withColumn("_new", F.when(seen.isNull() | (F.col("start") > F.date_add(seen, 1)), 1).otherwise(0))
-    numbered = flagged.withColumn("_ep", F.sum("_new").over(order.rowsBetween(Window.unboundedPreceding, 0)))
-    return numbered.groupBy(*keys, "_ep").agg(F.min("start").alias("start"), F.max("end").alias("end"),
-                                              F.sum("stays").alias("stays")).drop("_ep")
-
-
 def stay_episodes(valid: DataFrame) -> DataFrame:
     """One row per episode: first arrival, latest release and the number of stays merged."""
-    stays = (valid.filter(F.col("release_date") >= F.col("arrival_date"))
-             .select("property_number", F.col("arrival_date").alias("start"),
-                     F.col("release_date").alias("end"), F.lit(1).cast("bigint").alias("stays")))
-    local = _sweep(stays.withColumn("_month", F.trunc("start", "month")), ["property_number", "_month"])
-    merged = _sweep(local.drop("_month"), ["property_number"])
-    return merged.select("property_number", F.col("start").alias("episode_start"),
-                         F.col("end").alias("episode_end"), F.col("stays").cast("bigint"))
+    per_day = (valid.filter(F.col("release_date") >= F.col("arrival_date"))
+               .groupBy("property_number", F.col("arrival_date").alias("start"))
+               .agg(F.max("release_date").alias("end"), F.count(F.lit(1)).alias("stays")))
+    order = Window.partitionBy("property_number").orderBy("start")
+    seen = F.max("end").over(order.rowsBetween(Window.unboundedPreceding, -1))
+    opens = F.when(seen.isNull() | (F.col("start") > F.date_add(seen, 1)), 1).otherwise(0)
+    numbered = (per_day.withColumn("_opens", opens)
+                .withColumn("_episode", F.sum("_opens").over(order.rowsBetween(Window.unboundedPreceding, 0))))
+    return (numbered.groupBy("property_number", "_episode")
+            .agg(F.min("start").alias("episode_start"), F.max("end").alias("episode_end"),
+                 F.sum("stays").cast("bigint").alias("stays"))
+            .select("property_number", "episode_start", "episode_end", "stays"))
