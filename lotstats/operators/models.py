@@ -8,16 +8,18 @@ joined to the rows to score.
   completed stays that looked the same at arrival: same category of the arrival code,
   same small-vehicle flag, same tow company. Cells with too few stays back off to the
   coarser cell (category and flag, then category, then all stays).
-* **Occupancy.** For each category, the mean daily count of the most recent weeks, moved
-  along the linear trend of the whole history window (``regr_slope``), plus the mean
-  residual of each weekday, projected over the forecast horizon.
+* **Occupancy.** For each category, the mean daily count of the most recent two weeks,
+  moved along the linear trend of the whole history window (``regr_slope``), plus a
+  weekday effect, projected over the forecast horizon. The weekday effects are the mean
+  residual of each weekday, centred so that they sum to zero over a week: they shape the
+  week but leave the level to the recent days.
 """
 
 from __future__ import annotations
 
 from datetime import date, timedelta
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from lotstats.functions.codes import category, is_small
@@ -79,7 +81,7 @@ def daily_counts(ages: DataFrame) -> DataFrame:
 
 
 # Days at the end of the history whose mean count is the starting level of a forecast.
-RECENT_DAYS = 28
+RECENT_DAYS = 14
 
 
 def fit_occupancy(counts: DataFrame, first_day: date, last_day: date,
@@ -100,8 +102,11 @@ def fit_occupancy(counts: DataFrame, first_day: date, last_day: date,
         F.avg(F.when(recent, F.col("t"))).alias("anchor"))
     fitted = F.col("level") + F.col("slope") * (F.col("t") - F.col("anchor"))
     resid = (indexed.join(trend, "pickupcode").withColumn("r", F.col("y") - fitted)
-             .groupBy("pickupcode", F.dayofweek("date").alias("dow")).agg(F.avg("r").alias("weekday_effect")))
-    return trend, resid
+             .groupBy("pickupcode", F.dayofweek("date").alias("dow")).agg(F.avg("r").alias("_effect")))
+    # At most seven rows per category reach this window.
+    week_mean = F.avg("_effect").over(Window.partitionBy("pickupcode"))
+    weekday = resid.select("pickupcode", "dow", (F.col("_effect") - week_mean).alias("weekday_effect"))
+    return trend, weekday
 
 
 def forecast_occupancy(trend: DataFrame, weekday: DataFrame, first_day: date, last_day: date,

@@ -1,4 +1,4 @@
-"""The dwell model and the occupancy forecast, judged on held-out made-up data."""
+"""The dwell model and the occupancy forecast, judged on held-out made-up data and held-out lot days."""
 
 import random
 from datetime import date, timedelta
@@ -56,3 +56,19 @@ def test_forecast_follows_trend_and_weekday(spark):
     err = fc.join(truth, ["date", "pickupcode"]).agg(F.max(F.abs(F.col("forecast_quantity") - F.col("actual")))).first()[0]
     assert fc.count() == 28
     assert err < 2.0
+
+
+def test_forecast_beats_last_value_on_held_out_days(spark, data_root):
+    from lotstats.plans.forecast import backtest_occupancy
+    result = backtest_occupancy(spark, f"{data_root}/sf0.01").first()
+    assert result.points > 0
+    assert result.model_mae < result.naive_mae
+
+
+def test_weekday_effects_sum_to_zero(spark):
+    rows = [(date(2025, 1, 1) + timedelta(days=i), "impound", float(10 + (i % 7) * 3)) for i in range(84)]
+    counts = spark.createDataFrame(rows, "date date, pickupcode string, quantity double")
+    _, weekday = M.fit_occupancy(counts, date(2025, 1, 1), date(2025, 3, 25))
+    total = weekday.agg(F.sum("weekday_effect")).first()[0]
+    assert weekday.count() == 7
+    assert abs(total) < 1e-9
