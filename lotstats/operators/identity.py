@@ -7,9 +7,10 @@ aggregate, not a quadratic number of edges.
 
 Labels start as the node itself. Each round takes, per group key, the minimum label of its
 members, gives every node the minimum over its groups, and then lets each node jump to its
-label's own label (pointer jumping), which shortens long chains geometrically. Rounds stop
-when no label changes; every round is checkpointed to the cluster's checkpoint folder so
-the plan stays short and a lost executor only repeats the current round.
+label's own label (pointer jumping), which shortens long chains geometrically. Each node
+carries its label from before the round, so the stop test (no label changed) is a filter
+over the round's rows, not another join. Every round is checkpointed to the cluster's
+checkpoint folder so the plan stays short and a lost executor only repeats the current round.
 """
 
 from __future__ import annotations
@@ -39,22 +40,21 @@ def connected_components(members: DataFrame, max_rounds: int = MAX_ROUNDS) -> Da
     Raises if the labels have not settled after ``max_rounds`` rounds rather than return
     partial components.
     """
-    spark = members.sparkSession
-    checkpoint_root(spark)
+    checkpoint_root(members.sparkSession)
     members = members.checkpoint(eager=True)
-    labels = members.groupBy("node").agg(F.min("node").alias("label")).checkpoint(eager=True)
+    labelled = members.withColumn("label", F.col("node"))
     for _ in range(max_rounds):
-        group_min = members.join(labels, "node").groupBy("key").agg(F.min("label").alias("glabel"))
-        spread = (members.join(group_min, "key").groupBy("node").agg(F.min("glabel").alias("label")))
+        group_min = labelled.groupBy("key").agg(F.min("label").alias("glabel"))
+        # All rows of a node carry the same label, so its minimum is the node's label before the round.
+        spread = (labelled.join(group_min, "key").groupBy("node")
+                  .agg(F.min("glabel").alias("label"), F.min("label").alias("_old")))
         hop = spread.select(F.col("node").alias("_n"), F.col("label").alias("_l"))
-        jumped = (spread.join(hop, spread["label"] == hop["_n"], "left")
-                  .select("node", F.least("label", F.coalesce("_l", "label")).alias("label")))
-        new = jumped.checkpoint(eager=True)
-        changed = (new.join(labels.withColumnRenamed("label", "_old"), "node")
-                   .filter(F.col("label") != F.col("_old")).limit(1).count())
-        labels = new
-        if changed == 0:
-            return labels.select("node", F.col("label").alias("component"))
+        new = (spread.join(hop, spread["label"] == hop["_n"], "left")
+               .select("node", F.least("label", F.coalesce("_l", "label")).alias("label"), "_old")
+               .checkpoint(eager=True))
+        if new.filter(F.col("label") != F.col("_old")).limit(1).count() == 0:
+            return new.select("node", F.col("label").alias("component"))
+        labelled = members.join(new.select("node", "label"), "node")
     raise RuntimeError(f"components did not settle within {max_rounds} rounds")
 
 
