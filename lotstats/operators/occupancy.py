@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from datetime import date, datetime
+from datetime import date, datetime, timedelta
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -23,12 +23,18 @@ def daily_on_lot(ages: DataFrame) -> DataFrame:
 def daily_flows(spark, valid: DataFrame, ages: DataFrame, start: date, end: date) -> DataFrame:
     """Per date of ``[start, end]``: arrivals, releases and vehicles on the lot; quiet days are zeros.
 
-    ``valid`` are resolved, accepted stays (see :func:`lotstats.operators.stays.resolve_stays`).
+    ``valid`` are resolved, accepted stays with their raw timestamps (see
+    :func:`lotstats.operators.stays.resolve_stays`).
     """
     start, end = as_date(start), as_date(end)
+    after_end = ntz(end + timedelta(days=1))
     arrivals = (valid.filter(F.col("arrival_date").between(F.lit(start), F.lit(end)))
                 .groupBy(F.col("arrival_date").alias("date")).agg(F.count(F.lit(1)).alias("arrivals")))
-    releases = (valid.filter(~F.col("release_open") & (F.col("release_date") >= F.col("arrival_date"))
+    # The bounds on the raw timestamps follow from the test on resolved dates; stated on the
+    # raw columns they reach both Parquet scans, so only the window's releases are joined.
+    raw_window = ((F.col("release_date_time") >= ntz(start)) & (F.col("release_date_time") < after_end)
+                  & (F.col("receiving_date_time") < after_end))
+    releases = (valid.filter(raw_window & ~F.col("release_open") & (F.col("release_date") >= F.col("arrival_date"))
                              & F.col("release_date").between(F.lit(start), F.lit(end)))
                 .groupBy(F.col("release_date").alias("date")).agg(F.count(F.lit(1)).alias("releases")))
     spine = date_spine(spark, start, end)

@@ -12,6 +12,7 @@ from lotstats.operators import models as M
 from lotstats.operators.ages import age_fact
 from lotstats.operators.stays import accepted, resolve_stays, stay_records
 from lotstats.plans.params import AS_OF
+from lotstats.session import checkpoint_root
 from lotstats.sources.tables import Sources, load_sources
 
 
@@ -75,8 +76,14 @@ def last_loaded_day(src: Sources) -> date:
 
 
 def history_counts(spark: SparkSession, stays: DataFrame, start: date, end: date) -> DataFrame:
-    """Daily vehicles per category over ``[start, end]``, zero-filled, as of ``end``."""
-    counts = M.daily_counts(age_fact(stays, start, end, as_of=end))
+    """Daily vehicles per category over ``[start, end]``, zero-filled, as of ``end``.
+
+    The counts feed the category list, the zero fill, the trend and the weekday effects;
+    they hold one row per day and category, so they are checkpointed once rather than
+    expanding the stays for each use.
+    """
+    checkpoint_root(spark)
+    counts = M.daily_counts(age_fact(stays, start, end, as_of=end)).checkpoint(eager=True)
     categories = counts.select("pickupcode").distinct()
     grid = categories.select("pickupcode", F.explode(F.sequence(F.lit(start), F.lit(end))).alias("date"))
     return (grid.join(counts, ["date", "pickupcode"], "left")
