@@ -112,34 +112,38 @@ def late_row_dates(spark: SparkSession, data_dir: str, cutoff: datetime = dateti
 
     Only property numbers with a row loaded after the cutoff can change, so both views are
     recomputed for those vehicles alone and compared as multisets per date; the row totals
-    of the early view follow from the full view's totals.
+    of the early view follow from the full view's totals. The rows of those vehicles are
+    checkpointed once (their number is set by the late loads, not the table size) and both
+    views read them; one aggregation gives the changed dates and the row counts together.
     """
     from lotstats.functions.dates import ntz
+    from lotstats.session import checkpoint_root
+    checkpoint_root(spark)
     src = load_sources(spark, data_dir)
     t = ntz(cutoff)
-    early = Sources(src.receiving.filter(F.col("loaded_at") <= t), src.release.filter(F.col("loaded_at") <= t),
-                    src.identification)
     late_keys = (src.receiving.filter(F.col("loaded_at") > t).select("property_number")
                  .unionByName(src.release.filter(F.col("loaded_at") > t).select("property_number")).distinct())
-
-    def only_late(s: Sources) -> Sources:
-        return Sources(*(df.join(late_keys, "property_number", "left_semi")
-                         for df in (s.receiving, s.release, s.identification)))
-
-    after = age_fact(stay_records(only_late(src)), start, end, as_of=as_of)
-    before = age_fact(stay_records(only_late(early)), start, end, as_of=as_of)
+    late_keys = late_keys.checkpoint(eager=True)
+    late = Sources(*(df.join(late_keys, "property_number", "left_semi").checkpoint(eager=True)
+                     for df in (src.receiving, src.release, src.identification)))
+    early = Sources(late.receiving.filter(F.col("loaded_at") <= t), late.release.filter(F.col("loaded_at") <= t),
+                    late.identification)
+
+    after = age_fact(stay_records(late), start, end, as_of=as_of)
+    before = age_fact(stay_records(early), start, end, as_of=as_of)
     signed = after.withColumn("_n", F.lit(1)).unionByName(before.withColumn("_n", F.lit(-1)))
-    changed = (signed.groupBy(*after.columns).agg(F.sum("_n").alias("_d")).filter(F.col("_d") != 0)
-               .select("date").distinct())
-    late_counts = signed.groupBy("date").agg(F.count_if(F.col("_n") == 1).alias("_after_late"),
-                                             F.count_if(F.col("_n") == -1).alias("_before_late"))
+    per_row = signed.groupBy(*after.columns).agg(F.count_if(F.col("_n") == 1).alias("_a"),
+                                                 F.count_if(F.col("_n") == -1).alias("_b"))
+    changed = (per_row.groupBy("date")
+               .agg(F.max((F.col("_a") != F.col("_b")).cast("int")).alias("_changed"),
+                    F.sum("_a").alias("_after_late"), F.sum("_b").alias("_before_late"))
+               .filter(F.col("_changed") == 1))
     totals = age_fact(stay_records(src), start, end, as_of=as_of).groupBy("date").agg(
         F.count(F.lit(1)).alias("_after_all"))
-    out = changed.join(late_counts, "date", "left").join(totals, "date", "left")
+    out = changed.join(totals, "date", "left")
     after_rows = F.coalesce(F.col("_after_all"), F.lit(0))
     return out.select("date",
-                      (after_rows - F.coalesce(F.col("_after_late"), F.lit(0))
-                       + F.coalesce(F.col("_before_late"), F.lit(0))).cast("bigint").alias("before_rows"),
+                      (after_rows - F.col("_after_late") + F.col("_before_late")).cast("bigint").alias("before_rows"),
                       after_rows.cast("bigint").alias("after_rows"))
 
 
