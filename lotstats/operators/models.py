@@ -25,6 +25,7 @@ from pyspark.sql import functions as F
 from lotstats.functions.codes import category, is_small
 from lotstats.functions.dates import as_date
 from lotstats.operators.joins import broadcast_if_small
+from lotstats.session import checkpoint_root
 
 # Backoff levels of the dwell model, finest first.
 DWELL_LEVELS = (("category", "dirtbike", "tow_company_code"), ("category", "dirtbike"), ("category",), ())
@@ -46,14 +47,36 @@ def completed(features: DataFrame) -> DataFrame:
     return features.filter(~F.col("release_open") & (F.col("dwell_days") >= 1))
 
 
+def dwell_cells(features: DataFrame) -> DataFrame:
+    """Every backoff cell in one pass: the median dwell and number of completed stays per cell.
+
+    One ``rollup`` over (category, dirtbike, tow company) computes all levels of
+    ``DWELL_LEVELS`` as grouping sets of a single aggregation; ``level`` is the level's
+    index. Stays not yet completed add no dwell, but their profiles appear, with a count of
+    0. The median's buffer is a value-to-count map, so a huge cell stays small before the
+    shuffle. There is one row per cell, so the table is checkpointed for the lookups.
+    """
+    done = ~F.col("release_open") & (F.col("dwell_days") >= 1)
+    keys = DWELL_LEVELS[0]
+    gid = F.grouping_id(*keys)
+    cells = features.rollup(*keys).agg(F.median(F.when(done, F.col("dwell_days"))).alias("median_days"),
+                                       F.count_if(done).alias("stays"), gid.alias("_gid"))
+    # grouping_id sets one bit per rolled-up column, last column lowest.
+    level = F.when(F.col("_gid") == 0, 0).when(F.col("_gid") == 1, 1).when(F.col("_gid") == 3, 2).otherwise(3)
+    checkpoint_root(features.sparkSession)
+    return cells.select(*keys, "median_days", "stays", level.alias("level")).checkpoint(eager=True)
+
+
+def model_tables(cells: DataFrame) -> list[DataFrame]:
+    """The cells of :func:`dwell_cells` as one table per backoff level, finest first."""
+    return [cells.filter(F.col("level") == level)
+            .select(*keys, F.col("median_days").alias(f"_med{level}"), F.col("stays").alias(f"_n{level}"))
+            for level, keys in enumerate(DWELL_LEVELS)]
+
+
 def fit_dwell_model(training: DataFrame) -> list[DataFrame]:
     """One table per backoff level: cell keys, median dwell and the number of stays."""
-    tables = []
-    for level, keys in enumerate(DWELL_LEVELS):
-        stats = training.groupBy(*keys).agg(F.median("dwell_days").alias(f"_med{level}"),
-                                            F.count(F.lit(1)).alias(f"_n{level}"))
-        tables.append(stats)
-    return tables
+    return model_tables(dwell_cells(training))
 
 
 def predict_dwell(model: list[DataFrame], rows: DataFrame, min_support: int = MIN_SUPPORT) -> DataFrame:

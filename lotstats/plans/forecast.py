@@ -43,15 +43,12 @@ def dwell_time_model(spark: SparkSession, data_dir: str, as_of: date = AS_OF) ->
     the profile. A new arrival is scored by a join on the three columns, or with
     :func:`lotstats.operators.models.predict_dwell`.
     """
-    feats = _features(spark, data_dir, as_of)
-    training = M.completed(feats)
-    profiles = feats.select("category", "dirtbike", "tow_company_code").distinct()
-    support = training.groupBy("category", "dirtbike", "tow_company_code").agg(
-        F.count(F.lit(1)).alias("completed_stays"))
-    scored = M.predict_dwell(M.fit_dwell_model(training), profiles)
-    return (scored.join(support, ["category", "dirtbike", "tow_company_code"], "left")
-            .select("category", "dirtbike", "tow_company_code", "predicted_days", "model_level",
-                    F.coalesce("completed_stays", F.lit(0)).cast("bigint").alias("completed_stays")))
+    cells = M.dwell_cells(_features(spark, data_dir, as_of))
+    profiles = cells.filter(F.col("level") == 0).select(
+        "category", "dirtbike", "tow_company_code", F.col("stays").alias("completed_stays"))
+    scored = M.predict_dwell(M.model_tables(cells), profiles)
+    return scored.select("category", "dirtbike", "tow_company_code", "predicted_days", "model_level",
+                         F.col("completed_stays").cast("bigint"))
 
 
 def evaluate_dwell_model(spark: SparkSession, data_dir: str, cutoff: date = date(2025, 1, 1),
