@@ -47,17 +47,19 @@ def rolling_mean(spark, daily: DataFrame, start: date, end: date, value: str = "
                  days: int = 7) -> DataFrame:
     """Per date of ``[start, end]``: the value and its trailing ``days``-day mean, missing days as 0.
 
-    Each day's value is sent to the ``days`` dates whose trailing window contains it and
-    summed there: a distributed aggregation, where a window function without a partition
-    key would run in a single task.
+    Each day's value is sent, with its offset, to the ``days`` dates whose trailing window
+    contains it and summed there: a distributed aggregation, where a window function without
+    a partition key would run in a single task. The offset-0 copy is the day's own value, so
+    ``daily`` is read once.
     """
     start, end = as_date(start), as_date(end)
-    spread = daily.select(F.explode(F.sequence(F.col("date"), F.date_add("date", days - 1))).alias("date"),
+    spread = daily.select(F.posexplode(F.sequence(F.col("date"), F.date_add("date", days - 1))).alias("_k", "date"),
                           F.col(value).alias("_v"))
-    sums = spread.groupBy("date").agg(F.sum("_v").alias("_sum"))
+    sums = spread.groupBy("date").agg(F.sum("_v").alias("_sum"),
+                                      F.sum(F.when(F.col("_k") == 0, F.col("_v"))).alias("_own"))
     spine = date_spine(spark, start, end)
-    return (spine.join(daily.select("date", value), "date", "left").join(sums, "date", "left")
-            .select("date", F.coalesce(F.col(value), F.lit(0)).cast("bigint").alias(value),
+    return (spine.join(sums, "date", "left")
+            .select("date", F.coalesce(F.col("_own"), F.lit(0)).cast("bigint").alias(value),
                     (F.coalesce(F.col("_sum"), F.lit(0)) / F.lit(float(days))).alias(f"rolling_mean_{days}d")))
 
 
