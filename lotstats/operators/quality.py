@@ -10,6 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lotstats.functions.dates import is_zero, ntz
+from lotstats.session import checkpoint_root
 
 
 def duplicate_keys(df: DataFrame, table_name: str, key: str = "property_number") -> DataFrame:
@@ -72,17 +73,24 @@ def canonical_key(key: Column) -> Column:
 
 
 def key_whitespace(receiving: DataFrame, release: DataFrame) -> DataFrame:
-    """Arrival keys not in canonical form, and whether a release matches exactly or canonically."""
+    """Arrival keys not in canonical form, and whether a release matches exactly or canonically.
+
+    Any release that matches an odd key, exactly or canonically, has that key's canonical
+    form, so the release keys are first cut down by a semi join on the canonical forms of
+    the odd keys; only their distinct spellings are joined back, and one aggregation per
+    odd key settles both flags. The odd keys are checkpointed, since both steps read them.
+    """
+    checkpoint_root(receiving.sparkSession)
     odd = (receiving.select("property_number").distinct()
            .withColumn("normalized", canonical_key(F.col("property_number")))
-           .filter(F.col("property_number") != F.col("normalized")))
-    exact = release.select("property_number").distinct().withColumn("exact_release", F.lit(True))
-    canon = (release.select(canonical_key(F.col("property_number")).alias("normalized")).distinct()
-             .withColumn("normalized_release", F.lit(True)))
-    return (odd.join(exact, "property_number", "left").join(canon, "normalized", "left")
-            .select("property_number", "normalized",
-                    F.coalesce("exact_release", F.lit(False)).alias("exact_release"),
-                    F.coalesce("normalized_release", F.lit(False)).alias("normalized_release")))
+           .filter(F.col("property_number") != F.col("normalized"))).checkpoint(eager=True)
+    spellings = (release.select(F.col("property_number").alias("_release"),
+                                canonical_key(F.col("property_number")).alias("normalized"))
+                 .join(odd.select("normalized"), "normalized", "left_semi").distinct())
+    exact = F.coalesce(F.col("_release") == F.col("property_number"), F.lit(False))
+    return (odd.join(spellings, "normalized", "left").groupBy("property_number", "normalized")
+            .agg(F.max(exact).alias("exact_release"), F.max(F.col("_release").isNotNull()).alias("normalized_release"))
+            .select("property_number", "normalized", "exact_release", "normalized_release"))
 
 
 def release_corrections(release: DataFrame) -> DataFrame:
