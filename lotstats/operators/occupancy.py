@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from datetime import date, datetime, timedelta
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from lotstats.functions.codes import category, is_small
@@ -15,6 +15,20 @@ from lotstats.operators.intervals import date_spine
 AGE_BANDS = (("1-7", 1, 7), ("8-30", 8, 30), ("31-90", 31, 90), ("91-365", 91, 365), ("366+", 366, None))
 
 
+def released_within_raw(df: DataFrame, first: date, last: date) -> Column:
+    """Raw-timestamp bounds implied by a real release in ``[first, last]`` on or after the arrival.
+
+    Stated on the raw columns they reach both Parquet scans, so only those releases (and
+    arrivals before the end) are read and joined. Frames without the raw timestamps get no
+    extra test.
+    """
+    if not {"release_date_time", "receiving_date_time"} <= set(df.columns):
+        return F.lit(True)
+    after_last = ntz(as_date(last) + timedelta(days=1))
+    return ((F.col("release_date_time") >= ntz(as_date(first))) & (F.col("release_date_time") < after_last)
+            & (F.col("receiving_date_time") < after_last))
+
+
 def daily_on_lot(ages: DataFrame) -> DataFrame:
     """Distinct vehicles per date of daily age rows."""
     return ages.groupBy("date").agg(F.count_distinct("property_id").alias("on_lot"))
@@ -23,18 +37,12 @@ def daily_on_lot(ages: DataFrame) -> DataFrame:
 def daily_flows(spark, valid: DataFrame, ages: DataFrame, start: date, end: date) -> DataFrame:
     """Per date of ``[start, end]``: arrivals, releases and vehicles on the lot; quiet days are zeros.
 
-    ``valid`` are resolved, accepted stays with their raw timestamps (see
-    :func:`lotstats.operators.stays.resolve_stays`).
+    ``valid`` are resolved, accepted stays (see :func:`lotstats.operators.stays.resolve_stays`).
     """
     start, end = as_date(start), as_date(end)
-    after_end = ntz(end + timedelta(days=1))
     arrivals = (valid.filter(F.col("arrival_date").between(F.lit(start), F.lit(end)))
                 .groupBy(F.col("arrival_date").alias("date")).agg(F.count(F.lit(1)).alias("arrivals")))
-    # The bounds on the raw timestamps follow from the test on resolved dates; stated on the
-    # raw columns they reach both Parquet scans, so only the window's releases are joined.
-    raw_window = ((F.col("release_date_time") >= ntz(start)) & (F.col("release_date_time") < after_end)
-                  & (F.col("receiving_date_time") < after_end))
-    releases = (valid.filter(raw_window & ~F.col("release_open") & (F.col("release_date") >= F.col("arrival_date"))
+    releases = (valid.filter(released_within_raw(valid, start, end) & ~F.col("release_open") & (F.col("release_date") >= F.col("arrival_date"))
                              & F.col("release_date").between(F.lit(start), F.lit(end)))
                 .groupBy(F.col("release_date").alias("date")).agg(F.count(F.lit(1)).alias("releases")))
     spine = date_spine(spark, start, end)
@@ -104,7 +112,7 @@ def top_per_group(df: DataFrame, group: str, order: list, k: int, rank_name: str
 def dwell_population(valid: DataFrame, year: int) -> DataFrame:
     """Completed stays released in ``year``: dwell days (both ends counted) and final category."""
     first, last = date(year, 1, 1), date(year, 12, 31)
-    done = valid.filter(~F.col("release_open") & F.col("release_date").between(F.lit(first), F.lit(last))
+    done = valid.filter(released_within_raw(valid, first, last) & ~F.col("release_open") & F.col("release_date").between(F.lit(first), F.lit(last))
                         & (F.col("release_date") >= F.col("arrival_date")))
     return done.select(category(F.col("pickup_code")).alias("category"),
                        (F.datediff("release_date", "arrival_date") + 1).cast("int").alias("dwell_days"))
