@@ -99,3 +99,29 @@ def test_empty_supplied_rows(spark):
 
 def test_reversed_spine_is_empty(spark):
     assert I.date_spine(spark, date(2020, 1, 5), date(2020, 1, 1)).count() == 0
+
+
+def test_raw_release_bounds_keep_the_same_stays(spark):
+    from lotstats.operators import occupancy as O
+    # Made-up stays on every edge of the year 2025: releases at its first midnight, its last
+    # second and the next midnight, a zero release, a release before arrival, a late arrival.
+    zero = datetime(1899, 12, 30)
+    rows = [
+        ("A", datetime(2024, 12, 20, 9), datetime(2025, 1, 1, 0, 0, 0), "140"),
+        ("B", datetime(2025, 12, 30, 9), datetime(2025, 12, 31, 23, 59, 59), "112"),
+        ("C", datetime(2025, 12, 30, 9), datetime(2026, 1, 1, 0, 0, 0), "112"),
+        ("D", datetime(2025, 3, 1, 9), zero, "113"),
+        ("E", datetime(2025, 6, 10, 9), datetime(2025, 6, 1, 9), "140"),
+        ("F", datetime(2025, 12, 31, 23, 0), datetime(2025, 12, 31, 23, 30), "140"),
+        ("G", datetime(2024, 12, 31, 23, 59, 59), datetime(2024, 12, 31, 23, 59, 59), "140"),
+    ]
+    stays = spark.createDataFrame(
+        [(p, recv, rel, code, None, None, "CAR") for p, recv, rel, code in rows],
+        "property_number string, receiving_date_time timestamp_ntz, release_date_time timestamp_ntz, "
+        "pickup_code string, pickup_code_change_date timestamp_ntz, original_pickup_code string, "
+        "property_type string")
+    valid = S.accepted(S.resolve_stays(stays, date(2026, 1, 31)))
+    with_raw = O.dwell_population(valid, 2025)
+    without_raw = O.dwell_population(valid.drop("release_date_time", "receiving_date_time"), 2025)
+    assert _rows(with_raw) == _rows(without_raw)
+    assert with_raw.count() == 3
