@@ -9,6 +9,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import types as T
 
 Compute = Callable[..., list[pa.Array]]
+#: Rows computed at a time, which bounds what a worker holds besides the batch.
+ROWS = 1_000
 
 
 def append_columns(df: DataFrame, inputs: list[str], fields: list[T.StructField], start: Callable[[], Compute]) -> DataFrame:
@@ -26,7 +28,7 @@ def append_columns(df: DataFrame, inputs: list[str], fields: list[T.StructField]
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         compute = start()
-        for batch in batches:
+        for batch in (whole.slice(i, ROWS) for whole in batches for i in range(0, whole.num_rows, ROWS)):
             made = compute(*[batch.column(i) for i in take])
             yield pa.RecordBatch.from_arrays([batch.column(i) for i in keep] + made, names=schema.fieldNames())
 

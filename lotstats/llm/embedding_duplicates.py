@@ -1,10 +1,10 @@
 """Near-duplicate vectors, found through binary codes from iterative quantisation.
 
 A rotation of the principal axes is learned on a bounded sample so that the signs of the rotated
-coordinates lose as little as possible; the signs are a vector's code. Codes are cut into tables:
-two codes that differ in fewer bits than there are tables agree in at least one whole part, and
-with one differing bit allowed per part, in fewer than twice as many. Candidates from the tables
-are then compared by the cosine of the original vectors, in double precision.
+coordinates lose as little as possible; the signs are a vector's code. The code is cut into parts,
+with a table for each. A vector is entered under its part of the code and under those with one of
+its least certain bits turned, so two vectors meet if one part differs in up to two such bits.
+Candidates from the tables are then compared by the cosine of the original vectors.
 
 Equal vectors are compared once, and links are counted in blocks, so copies don't multiply.
 """
@@ -25,7 +25,11 @@ COSINE = 0.95
 #: Vectors that the rotation is learned on. All vectors are encoded and compared.
 SAMPLE = 20_000
 ITERATIONS = 50
+#: What a cosine in single precision may be off by.
+ROUNDING = 1e-5
 TABLES = 4
+#: Bits nearest to the other sign that are tried both ways in each table.
+TURNED = 4
 
 
 def learn_rotation(sample: np.ndarray, bits: int, iterations: int = ITERATIONS, seed: int = 0) -> tuple[np.ndarray, np.ndarray]:
@@ -48,30 +52,39 @@ def _unit(vectors: np.ndarray) -> np.ndarray:
     return vectors / np.linalg.norm(vectors, axis=1, keepdims=True)
 
 
-def _codes(vectors: DataFrame, centre: np.ndarray, projection: np.ndarray) -> DataFrame:
-    """Adds the packed vector, and its buckets: each table's part of the code, as it is and with one bit turned."""
-    bits = projection.shape[1]
-    tables = [t for t in np.array_split(np.arange(bits), min(TABLES, bits)) if len(t)]
+def learn_codes(sample: np.ndarray, table_bits: int) -> list[tuple[np.ndarray, np.ndarray]]:
+    """Centre and projection of each table. Where a vector has too few coordinates for all, further rotations are learned."""
+    size, tables = sample.shape[1], []
+    width = min(table_bits, size)
+    for seed in range(-(-TABLES // (size // width))):
+        centre, projection = learn_rotation(sample, size, seed=seed)
+        tables += [(centre, projection[:, i * width:(i + 1) * width]) for i in range(size // width)]
+    return tables[:TABLES]
 
+
+def _codes(vectors: DataFrame, tables: list[tuple[np.ndarray, np.ndarray]]) -> DataFrame:
+    """Adds the vector at length one, in double precision and as a smaller signature, and its buckets."""
     def start():
         def compute(column: pa.Array) -> list[pa.Array]:
             units = _unit(np.array(column.to_pylist(), np.float64))
-            signs = ((units - centre) @ projection >= 0).astype(np.int64)
             buckets = []
-            for number, table in enumerate(tables):
-                part = signs[:, table] @ (1 << np.arange(len(table)))
-                turned = np.stack([part, *(part ^ (1 << i) for i in range(len(table)))], 1)
-                buckets.append(turned | number << 40)
-            return [pa.array([u.tobytes() for u in units], pa.binary()), pa.array(np.concatenate(buckets, 1).tolist(), pa.list_(pa.int64()))]
+            for number, (centre, projection) in enumerate(tables):
+                values = (units - centre) @ projection
+                own = (values >= 0) @ (1 << np.arange(values.shape[1]))
+                unsure = np.argsort(np.abs(values), 1)[:, :TURNED]
+                buckets.append(np.concatenate([own[:, None], own[:, None] ^ (1 << unsure)], 1) | number << 58)
+            return [pa.array([u.tobytes() for u in units], pa.binary()), pa.array([u.astype(np.float32).tobytes() for u in units], pa.binary()),
+                    pa.array(np.concatenate(buckets, 1).tolist(), pa.list_(pa.int64()))]
         return compute
 
-    return append_columns(vectors, ["embedding"], [T.StructField("signature", T.BinaryType()), T.StructField("buckets", T.ArrayType(T.LongType()))], start)
+    return append_columns(vectors, ["embedding"], [T.StructField("unit", T.BinaryType()), T.StructField("signature", T.BinaryType()),
+                                                   T.StructField("buckets", T.ArrayType(T.LongType()))], start)
 
 
 def _alike(cosine: float, sure: float):
     def compare(left: np.ndarray, right: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        cosines = np.einsum("ij,ij->i", np.ascontiguousarray(left).view(np.float64), np.ascontiguousarray(right).view(np.float64))
-        return cosines >= cosine, cosines >= sure
+        cosines = np.einsum("ij,ij->i", np.ascontiguousarray(left).view(np.float32), np.ascontiguousarray(right).view(np.float32))
+        return cosines >= cosine - ROUNDING, cosines >= sure + ROUNDING
     return compare
 
 
@@ -103,12 +116,14 @@ def near_duplicate_vectors(vectors: DataFrame, cosine: float = COSINE, sample: i
     given = given.withColumn("usable", F.col("usable") & (F.size("embedding") == sizes["size"]))
     classes = given.filter("usable").groupBy("embedding").agg(F.min("vec_id").alias("id"), F.count(F.lit(1)).alias("weight")).checkpoint()
     seen = classes.orderBy(F.xxhash64("id"), "id").limit(sample).select("embedding").collect()
-    centre, projection = learn_rotation(_unit(np.array([r[0] for r in seen], np.float64)), sizes["size"])
-    rows = _codes(classes, centre, projection).select("id", "weight", "signature", "buckets").checkpoint()
+    # As many bits as tell this many vectors apart, so tables don't fill up as the input grows.
+    table_bits = min(56, max(8, int(sizes["count"]).bit_length()))
+    tables = learn_codes(_unit(np.array([r[0] for r in seen], np.float64)), table_bits)
+    rows = _codes(classes, tables).select("id", "weight", "unit", "signature", "buckets").checkpoint()
     # Angles add up at most: what is within an angle of a row that is within it of the leader is within twice of the leader.
     angle = np.arccos(cosine)
-    groups = loose_groups(rows, _alike(np.cos(2 * angle), cosine), _alike(np.cos(3 * angle), cosine))
-    linked = count_links(groups.join(rows.select("id", "weight", "signature"), "id"), _links(cosine), ["signature"])
+    groups = loose_groups(rows.select("id", "signature", "buckets"), _alike(np.cos(2 * angle), cosine))
+    linked = count_links(groups.join(rows.select("id", "weight", "unit"), "id"), _links(cosine), ["unit"])
     found = classes.join(linked, "id", "left").select(
         "embedding", F.coalesce("component", "id").alias("component_id"), (F.coalesce("n_links", F.lit(0)) + F.col("weight") - 1).alias("n_links"))
     alone = given.filter(~F.col("usable")).select("vec_id", F.lit(0).cast("bigint").alias("n_links"), F.col("vec_id").alias("component_id"))

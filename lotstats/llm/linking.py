@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from lotstats.operators.identity import connected_components
 from lotstats.session import checkpoint_root
 
-#: Rows of a bucket that one task takes. A larger bucket is dealt to several, whose leaders then meet.
+#: Rows of a bucket that one task takes. A larger bucket is dealt to several.
 BUCKET_ROWS = 20_000
 #: Rows on either side of a block of pairs.
 BLOCK_ROWS = 512
@@ -61,47 +61,48 @@ def signature_matrix(column: pa.ChunkedArray) -> np.ndarray:
     return np.frombuffer(b"".join(column.to_pylist()), np.uint8).reshape(len(column), -1)
 
 
-def _leader_pass(rows: DataFrame, compare: Compare, keep_alike: bool) -> DataFrame:
-    """Edges from rows to the leaders of their bucket, and each leader of a divided bucket as an edge to itself.
+def _leader_edges(rows: DataFrame, compare: Compare) -> DataFrame:
+    """``(a, b, bucket)``: rows with a leader of their bucket that they are loosely like.
 
     The first row of a bucket leads; rows surely like it are done, the others go on with a new
     leader. If x is like y and y was done under a leader, then x is at least loosely like that
-    leader, because one minus the similarity obeys the triangle inequality. So no link is lost.
+    leader, because dissimilarity obeys the triangle inequality. So no link is lost. A row gets no
+    second edge to leaders that already hang together. Leaders of a divided bucket come with the
+    bucket and no ``b``.
     """
     def run(batches):
         for table, begin in whole_groups(batches, ["bucket", "part"]):
             ids, signatures = table.column("id").to_numpy(), signature_matrix(table.column("signature"))
-            divided = table.column("divided").to_numpy()
+            buckets, divided = table.column("bucket").to_numpy(), table.column("divided").to_numpy()
             group = np.repeat(np.arange(len(begin)), np.diff([*begin, len(ids)]))
-            active = np.arange(len(ids))
+            active, together = np.arange(len(ids)), np.full(len(ids), -1)
             while len(active):
                 first = np.concatenate([[True], group[active][1:] != group[active][:-1]])
-                leader = active[np.flatnonzero(first)[np.cumsum(first) - 1]]
-                lead = active[first & divided[active]]
-                if len(lead):
-                    yield pa.RecordBatch.from_arrays([pa.array(ids[lead]), pa.array(ids[lead]), table.column("bucket").take(lead).combine_chunks(),
-                                                      table.column("signature").take(lead).combine_chunks()], names=["a", "b", "bucket", "signature"])
-                active, leader = active[~first], leader[~first]
-                if not len(active):
-                    break
+                lead = active[first]
+                together[lead] = np.where(together[lead] < 0, lead, together[lead])
+                leader, active = lead[np.cumsum(first) - 1][~first], active[~first]
+                lead = lead[divided[lead]]
                 loose, sure = np.zeros(len(active), bool), np.zeros(len(active), bool)
-                for i in range(0, len(active), 50_000):
-                    at = slice(i, i + 50_000)
+                for i in range(0, len(active), 20_000):
+                    at = slice(i, i + 20_000)
                     loose[at], sure[at] = compare(signatures[active[at]], signatures[leader[at]])
-                if loose.any():
-                    n = int(loose.sum())
-                    yield pa.RecordBatch.from_arrays([pa.array(ids[active[loose]]), pa.array(ids[leader[loose]]), pa.nulls(n, pa.int64()),
-                                                      pa.nulls(n, pa.binary())], names=["a", "b", "bucket", "signature"])
-                active = active[~sure] if keep_alike is False else active
+                new = loose & (together[active] != together[leader])
+                a, b = active[new], leader[new]
+                together[a] = np.where(together[a] < 0, together[b], together[a])
+                if len(a) + len(lead):
+                    yield pa.RecordBatch.from_arrays(
+                        [pa.array(np.concatenate([ids[a], ids[lead]])), pa.concat_arrays([pa.array(ids[b]), pa.nulls(len(lead), pa.int64())]),
+                         pa.concat_arrays([pa.nulls(len(a), pa.int64()), pa.array(buckets[lead])])], names=["a", "b", "bucket"])
+                active = active[~sure]
 
-    return (rows.repartition("bucket", "part").sortWithinPartitions("bucket", "part", "id")
-            .mapInArrow(run, "a long, b long, bucket long, signature binary"))
+    return rows.repartition("bucket", "part").sortWithinPartitions("bucket", "part", "id").mapInArrow(run, "a long, b long, bucket long")
 
 
-def loose_groups(rows: DataFrame, compare: Compare, compare_leaders: Compare, bucket_rows: int = BUCKET_ROWS) -> DataFrame:
+def loose_groups(rows: DataFrame, compare: Compare, bucket_rows: int = BUCKET_ROWS) -> DataFrame:
     """``(id, component)`` of the rows that are loosely alike, from ``(id, signature, buckets)``.
 
-    Rows that share none of their ``buckets`` with a row like them are left out.
+    Rows that share none of their ``buckets`` with a row like them are left out. The leaders of a
+    bucket that was divided are put into one group, whatever part of it they led.
     """
     checkpoint_root(rows.sparkSession)
     placed = rows.select("id", F.explode("buckets").alias("bucket"))
@@ -109,13 +110,10 @@ def loose_groups(rows: DataFrame, compare: Compare, compare_leaders: Compare, bu
     parts = F.ceil(F.col("n") / bucket_rows)
     shared = (placed.join(sizes, "bucket").select("id", "bucket", (parts > 1).alias("divided"), F.pmod(F.xxhash64("id"), parts).alias("part"))
               .join(rows.select("id", "signature"), "id"))
-    edges = _leader_pass(shared, compare, keep_alike=False).checkpoint()
-    leaders = edges.filter(F.col("bucket").isNotNull()).select(
-        F.col("a").alias("id"), "bucket", "signature", F.lit(0).cast("bigint").alias("part"), F.lit(False).alias("divided"))
-    links = edges.filter(F.col("bucket").isNull()).select("a", "b")
-    if not leaders.isEmpty():
-        links = links.unionByName(_leader_pass(leaders, compare_leaders, keep_alike=True).select("a", "b"))
-    return join_up(links.distinct())
+    edges = _leader_edges(shared, compare).checkpoint()
+    leaders = edges.filter("b is null")
+    heads = leaders.groupBy("bucket").agg(F.min("a").alias("b"))
+    return join_up(edges.filter("b is not null").select("a", "b").union(leaders.drop("b").join(heads, "bucket").select("a", "b")).distinct())
 
 
 def join_up(edges: DataFrame) -> DataFrame:

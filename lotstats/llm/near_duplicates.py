@@ -31,6 +31,8 @@ HASHES = 128
 #: Five values make a band: a pair at the threshold misses all 25 bands once in 20,000 times.
 BAND_VALUES = 5
 STEP = 32
+#: Similarity to a leader from which a text leaves the further search of a bucket to it.
+LED = 0.6
 TOLERANCE = 1e-4
 
 _rng = np.random.default_rng(7)
@@ -186,9 +188,8 @@ def near_duplicates(documents: DataFrame, similarity: float = SIMILARITY) -> Dat
     # The class's first document brings the signature; rows that repeat it whole are merged.
     rows = (signed.select(F.col("doc_id").alias("id"), "signature", "buckets").join(classes.drop("words_id"), "id")
             .dropDuplicates(["id"]).checkpoint())
-    # 1 - J is a distance: what is within d of a row that is within d of its leader is within 2 d of the leader.
-    apart = 1 - similarity
-    groups = loose_groups(rows, _alike(max(0.0, 1 - 2 * apart), similarity), _alike(max(0.0, 1 - 3 * apart), similarity))
+    # 1 - J is a distance: a row that links with one within LED of a leader is no further from the leader than both together.
+    groups = loose_groups(rows, _alike(max(0.0, LED - (1 - similarity)), LED))
     texts = documents.select(F.col("doc_id").alias("id"), "text").join(groups, "id").dropDuplicates(["id"])
     members = _with_ngrams(texts).join(rows.select("id", "weight", "signature"), "id")
     linked = count_links(members, _links(similarity), ["signature", "ngrams"])
