@@ -123,7 +123,7 @@ def near_duplicate_vectors(vectors: DataFrame, cosine: float = COSINE, sample: i
     # Angles add up at most: what is within an angle of a row that is within it of the leader is within twice of the leader.
     angle = np.arccos(cosine)
     groups = loose_groups(rows.select("id", "signature", "buckets"), _alike(np.cos(2 * angle), cosine))
-    linked = count_links(groups.join(rows.select("id", "weight", "unit"), "id"), _links(cosine), ["unit"])
+    linked = count_links(groups, rows.select("id", "weight", "unit"), _links(cosine), ["unit"])
     found = classes.join(linked, "id", "left").select(
         "embedding", F.coalesce("component", "id").alias("component_id"), (F.coalesce("n_links", F.lit(0)) + F.col("weight") - 1).alias("n_links"))
     alone = given.filter(~F.col("usable")).select("vec_id", F.lit(0).cast("bigint").alias("n_links"), F.col("vec_id").alias("component_id"))

@@ -122,14 +122,14 @@ def join_up(edges: DataFrame) -> DataFrame:
     return connected_components(members).withColumnRenamed("node", "id")
 
 
-def count_links(members: DataFrame, links: Links, payload: list[str], block_rows: int = BLOCK_ROWS) -> DataFrame:
-    """``(id, n_links, component)`` of the rows with links, from ``(id, component, weight, *payload)``.
+def count_links(groups: DataFrame, rows: DataFrame, links: Links, payload: list[str], block_rows: int = BLOCK_ROWS) -> DataFrame:
+    """``(id, n_links, component)`` of the linked rows, from ``groups (id, component)`` and ``rows (id, weight, *payload)``.
 
     ``n_links`` adds up the weights of the linked rows. Every pair of a component is compared once.
     """
-    sizes = members.groupBy("component").agg(F.ceil(F.count(F.lit(1)) / block_rows).alias("blocks"))
+    sizes = groups.groupBy("component").agg(F.ceil(F.count(F.lit(1)) / block_rows).alias("blocks"))
     own = F.pmod(F.xxhash64("id"), F.col("blocks"))
-    placed = (members.join(sizes, "component").withColumn("own", own)
+    placed = (groups.join(sizes, "component").withColumn("own", own).join(rows, "id")
               .withColumn("other", F.explode(F.sequence(F.lit(0).cast("bigint"), F.col("blocks") - 1)))
               .withColumns({"low": F.least("own", "other"), "high": F.greatest("own", "other")}))
 

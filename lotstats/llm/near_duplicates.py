@@ -190,9 +190,9 @@ def near_duplicates(documents: DataFrame, similarity: float = SIMILARITY) -> Dat
             .dropDuplicates(["id"]).checkpoint())
     # 1 - J is a distance: a row that links with one within LED of a leader is no further from the leader than both together.
     groups = loose_groups(rows, _alike(max(0.0, LED - (1 - similarity)), LED))
-    texts = documents.select(F.col("doc_id").alias("id"), "text").join(groups, "id").dropDuplicates(["id"])
+    texts = documents.select(F.col("doc_id").alias("id"), "text").join(groups.select("id"), "id").dropDuplicates(["id"])
     members = _with_ngrams(texts).join(rows.select("id", "weight", "signature"), "id")
-    linked = count_links(members, _links(similarity), ["signature", "ngrams"])
+    linked = count_links(groups, members, _links(similarity), ["signature", "ngrams"])
     found = classes.join(linked, "id", "left").select(
         "words_id", F.coalesce("component", "id").alias("class_id"), (F.coalesce("n_links", F.lit(0)) + F.col("weight") - 1).alias("n_links"))
     alone = signed.filter(~worded).select("doc_id", F.col("doc_id").alias("class_id"), F.lit(0).cast("bigint").alias("n_links"))
