@@ -23,7 +23,7 @@ from lotstats.llm.batches import append_columns
 
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 #: Pieces whose ids a worker remembers. When they are this many it starts anew; results are the same.
-REMEMBERED_PIECES = 400_000
+REMEMBERED_PIECES = 200_000
 
 
 def read_ranks(path: str) -> list[bytes]:

@@ -11,6 +11,10 @@ when a write has succeeded, in any store it can reach.
 
 from __future__ import annotations
 
+import os
+from itertools import chain
+from struct import pack
+
 import numpy as np
 import pyarrow as pa
 import regex
@@ -37,21 +41,21 @@ SHARD_SCHEMA = ("part int, shard int, first_token long, n_tokens long, doc_ids a
 
 def compress(ids: np.ndarray, last: np.ndarray, base: int) -> tuple[np.ndarray, np.ndarray]:
     """Rules and remaining symbols for ``ids``, all below ``base``. No rule reaches over a true ``last``."""
-    rules = np.empty((0, 2), np.int64)
-    symbols, last = ids.astype(np.int64), last.copy()
+    rules = np.empty((0, 2), np.uint32)
+    symbols, last = ids.astype(np.uint32), last.copy()
     while len(symbols) > 1 and base + len(rules) < SYMBOLS:
-        keys = (symbols[:-1] << 32 | symbols[1:])[~last[:-1]]
+        keys = (symbols[:-1] << 16 | symbols[1:])[~last[:-1]]
         keys.sort()
-        starts = np.flatnonzero(np.concatenate([[True], keys[1:] != keys[:-1]])) if len(keys) else np.empty(0, np.int64)
-        counts = np.diff([*starts, len(keys)])
+        bounds = np.concatenate([[0], np.flatnonzero(keys[1:] != keys[:-1]) + 1, [len(keys)]])
+        counts = np.diff(bounds)
         often = np.flatnonzero(counts >= MIN_PAIR_COUNT)
         often = often[np.argsort(-counts[often], kind="stable")][:min(PAIRS_A_PASS, SYMBOLS - base - len(rules))]
-        chosen = _without_overlaps(keys[starts[often]].tolist())
+        chosen = _without_overlaps(keys[bounds[often]].tolist())
         if not len(chosen):
             break
         before = len(symbols)
         symbols, last = _replace(symbols, last, chosen, base + len(rules))
-        rules = np.concatenate([rules, np.stack([chosen >> 32, chosen & 0xFFFFFFFF], 1)])
+        rules = np.concatenate([rules, np.stack([chosen >> 16, chosen & 0xFFFF], 1)])
         if before - len(symbols) < LEAST_SAVING * before:
             break
     return rules, symbols
@@ -62,21 +66,21 @@ def _without_overlaps(pairs: list[int]) -> np.ndarray:
     role: dict[int, int] = {}
     chosen = []
     for pair in pairs:
-        a, b = pair >> 32, pair & 0xFFFFFFFF
+        a, b = pair >> 16, pair & 0xFFFF
         if (a == b and a not in role) or (a != b and role.get(a, 1) == 1 and role.get(b, 2) == 2):
             role[a], role[b] = (3, 3) if a == b else (1, 2)
             chosen.append(pair)
-    return np.array(chosen, np.int64)
+    return np.array(chosen, np.uint32)
 
 
 def _replace(symbols: np.ndarray, last: np.ndarray, pairs: np.ndarray, first_new: int) -> tuple[np.ndarray, np.ndarray]:
     order = np.argsort(pairs)
     pairs = pairs[order]
     starts, ends = np.zeros(SYMBOLS, bool), np.zeros(SYMBOLS, bool)
-    starts[pairs >> 32] = True
-    ends[pairs & 0xFFFFFFFF] = True
+    starts[pairs >> 16] = True
+    ends[pairs & 0xFFFF] = True
     at = np.flatnonzero(starts[symbols[:-1]] & ends[symbols[1:]] & ~last[:-1])
-    keys = symbols[at] << 32 | symbols[at + 1]
+    keys = symbols[at] << 16 | symbols[at + 1]
     found = np.minimum(np.searchsorted(pairs, keys), len(pairs) - 1)
     hit = pairs[found] == keys
     at, found = at[hit], found[hit]
@@ -84,11 +88,10 @@ def _replace(symbols: np.ndarray, last: np.ndarray, pairs: np.ndarray, first_new
     begins = np.concatenate([[True], at[1:] != at[:-1] + 1])[:len(at)]
     even = (np.arange(len(at)) - np.flatnonzero(begins)[np.cumsum(begins) - 1]) % 2 == 0
     at, found = at[even], found[even]
-    out, last = symbols.copy(), last.copy()
-    out[at], last[at] = first_new + order[found], last[at + 1]
-    keep = np.ones(len(out), bool)
+    symbols[at], last[at] = first_new + order[found], last[at + 1]
+    keep = np.ones(len(symbols), bool)
     keep[at + 1] = False
-    return out[keep], last[keep]
+    return symbols[keep], last[keep]
 
 
 def expansion_lengths(rules: np.ndarray, base: int) -> np.ndarray:
@@ -132,6 +135,7 @@ class _Pieces(dict):
 
     def __init__(self, tokenizer: str, pattern: str):
         super().__init__()
+        os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark runs a task for each core already
         self.tokenizer, self.split = Tokenizer.from_str(tokenizer), regex.compile(pattern).findall
         self.tokenizer.encode_special_tokens = True
 
@@ -139,11 +143,11 @@ class _Pieces(dict):
         if len(self) > REMEMBERED_PIECES:
             self.clear()
         pieces = [self.split(t or "") for t in texts]
-        new = list({p for own in pieces for p in own if p not in self})
+        new = list(set(chain.from_iterable(pieces)).difference(self))
         for i in range(0, len(new), 10_000):
             part = new[i:i + 10_000]
             for piece, found in zip(part, self.tokenizer.encode_batch_fast(part, add_special_tokens=False)):
-                self[piece] = np.array(found.ids, "<u4").tobytes()
+                self[piece] = pack("<%dI" % len(found), *found.ids)
         return [b"".join(map(self.__getitem__, own)) for own in pieces]
 
 
