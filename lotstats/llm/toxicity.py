@@ -9,9 +9,10 @@ The two log-likelihoods are compared per word, over every run of twenty words, a
 toxic as its worst run: an insult in a long text isn't averaged away. A logistic curve, fitted on
 labelled texts that the models haven't seen, turns this evidence into a chance.
 
-Words are hashed to a fixed number of slots and pairs below a minimum count are left to the lower
-levels, so the model that goes to the workers stays small. A text counts each expression once, so
-one that repeats a line a thousand times doesn't outvote the others.
+The discount rises with the number of toxic texts: what only a few of many say is no evidence of
+what they are like. Words are hashed to a fixed number of slots and pairs below a minimum count
+are left to the lower levels, so the model that goes to the workers stays small. A text counts
+each expression once, so one that repeats a line a thousand times doesn't outvote the others.
 """
 
 from __future__ import annotations
@@ -29,18 +30,18 @@ from lotstats.llm.batches import append_columns
 from lotstats.llm.words import words
 
 #: Labelled rows to learn from at most; of more, a part chosen by a hash of the id is taken.
-MAX_LABELLED = 1_000_000
+MAX_LABELLED = 500_000
 WORD_BITS = 20
-MIN_PAIR_COUNT = 4
-DISCOUNT = 2
+MIN_PAIR_COUNT = 50
+MOST_DISCOUNT = 10
 #: Weight of the counts of both classes together in either model.
-SHARED = 0.9
+SHARED = 0.97
 #: Texts in which a word counts as seen before any was read.
 UNSEEN = 0.1
 RUN_WORDS = 20
 FOLDS = 5
 #: Width of the bins in which the evidence of the calibration texts is counted.
-BIN = 0.01
+BIN = 0.002
 
 
 class WordSlots(dict):
@@ -128,6 +129,8 @@ def _count_expressions(texts: DataFrame) -> DataFrame:
 def fit_models(texts: DataFrame) -> ToxicityModel:
     """Both models from ``(text, toxic)``. Without texts of both classes no word counts as evidence."""
     size = 1 << WORD_BITS
+    toxic_texts = texts.agg(F.sum("toxic")).first()[0] or 0
+    discount = min(MOST_DISCOUNT, max(1, round(toxic_texts**0.5 / 4)))
     context = F.shiftright("slot", WORD_BITS)
     at = lambda level, slot: F.struct(F.lit(level).alias("level"), slot.alias("slot"))
     levels = F.when(F.col("is_pair"), F.array(
@@ -136,7 +139,7 @@ def fit_models(texts: DataFrame) -> ToxicityModel:
     counts = (_count_expressions(texts).select("ordinary", "toxic", F.explode(levels).alias("at")).filter("at.slot is not null")
               .groupBy("at.level", "at.slot")
               .agg(F.sum("ordinary"), F.sum("toxic"),
-                   F.sum(F.least("ordinary", F.lit(DISCOUNT))), F.sum(F.least("toxic", F.lit(DISCOUNT))))).toArrow()
+                   F.sum(F.least("ordinary", F.lit(discount))), F.sum(F.least("toxic", F.lit(discount))))).toArrow()
     level, slot, *rest = (counts.column(i).to_numpy() for i in range(6))
     seen, cut = rest[:2], rest[2:]
 
@@ -150,7 +153,7 @@ def fit_models(texts: DataFrame) -> ToxicityModel:
         return ToxicityModel(np.empty(0, np.int64), np.empty(0), np.zeros(size), float(totals[1] > 0))
     shared = (spread("word", seen[0] + seen[1]) + UNSEEN) / (sum(totals) + UNSEEN * size)
     left = SHARED + (1 - SHARED) * max(c[level == "word"].sum() / t for c, t in zip(cut, totals))
-    words_of = [(1 - SHARED) * np.maximum(spread("word", n) - DISCOUNT, 0) / t + left * shared for n, t in zip(seen, totals)]
+    words_of = [(1 - SHARED) * np.maximum(spread("word", n) - discount, 0) / t + left * shared for n, t in zip(seen, totals)]
     pairs = np.sort(slot[level == "pair"])
     order = np.argsort(slot[level == "pair"])
     before, own = pairs >> WORD_BITS, pairs & (size - 1)
@@ -161,7 +164,7 @@ def fit_models(texts: DataFrame) -> ToxicityModel:
         """Discounted share of each pair after its first word, and what is left of it given to ``word``."""
         known = after[before] > 0
         total = np.where(known, after[before], 1)
-        return np.maximum(n - DISCOUNT, 0) / total + np.where(known, rest[before] / total, 1) * word[own]
+        return np.maximum(n - discount, 0) / total + np.where(known, rest[before] / total, 1) * word[own]
 
     common = SHARED * chance(sum(n), sum(after), sum(rest), shared)
     pairs_of = [(1 - SHARED) * chance(*own_class) + common for own_class in zip(n, after, rest, words_of)]
