@@ -10,13 +10,14 @@ before the shuffle.
 
 from __future__ import annotations
 
-from datetime import date
+from datetime import date, timedelta
+from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lotstats.functions.codes import category_name, category_ordinal
-from lotstats.operators.intervals import AGE_COLUMNS, expand_days, split_segments
+from lotstats.operators.intervals import AGE_COLUMNS, expand_days, expand_runs, split_segments
 from lotstats.operators.stays import accepted, resolve_stays, window_filter
 
 
@@ -64,10 +65,36 @@ def age_fact(stays: DataFrame, start: date | None, end: date | None, *, as_of: d
                                          cap_at_release=cap_at_release))
 
 
-def in_window(ages: DataFrame, start: date, end: date) -> DataFrame:
-    """Age rows dated inside ``[start, end]`` (pushed to a date-partitioned table's folders)."""
-    return ages.filter(F.col("date").between(F.lit(start), F.lit(end)))
+# Scans of the sources for an age table of separate days; each carries the bounds of its own days.
+MAX_SCANS = 6
 
 
-__all__ = ["AGE_COLUMNS", "age_fact", "in_window", "pick_one_per_key", "vehicle_ages",
+def consecutive_runs(days: list[date]) -> list[tuple[date, date]]:
+    """Distinct days as runs ``(first, last)`` without a gap, in order."""
+    runs: list[tuple[date, date]] = []
+    for day in sorted(set(days)):
+        if runs and day == runs[-1][1] + timedelta(days=1):
+            runs[-1] = (runs[-1][0], day)
+        else:
+            runs.append((day, day))
+    return runs
+
+
+def age_fact_on(stays: DataFrame, days: list[date], *, as_of: date, max_scans: int = MAX_SCANS) -> DataFrame:
+    """:func:`age_fact` of the given days alone, at least one.
+
+    Days are put into at most ``max_scans`` groups, divided at the widest gaps. Each group reads
+    only stays within its bounds, and only the given days are expanded.
+    """
+    runs = consecutive_runs(days)
+    gaps = sorted(range(1, len(runs)), key=lambda i: runs[i - 1][1] - runs[i][0])[:max_scans - 1]
+    cuts = [0, *sorted(gaps), len(runs)]
+    parts = []
+    for own in (runs[a:b] for a, b in zip(cuts, cuts[1:])):
+        picked = stays.filter(window_filter(own[0][0], own[-1][1], as_of=as_of))
+        parts.append(expand_runs(split_segments(accepted(resolve_stays(picked, as_of))), own))
+    return pick_one_per_key(reduce(DataFrame.unionByName, parts))
+
+
+__all__ = ["AGE_COLUMNS", "age_fact", "age_fact_on", "consecutive_runs", "pick_one_per_key", "vehicle_ages",
            "whole_stay_ages"]

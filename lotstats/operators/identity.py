@@ -20,8 +20,6 @@ from pyspark.sql import functions as F
 
 from lotstats.session import checkpoint_root
 
-MAX_ROUNDS = 64
-
 
 def link_keys(identification: DataFrame) -> DataFrame:
     """``(node, key)`` pairs: one per distinct property number and non-null VIN or plate."""
@@ -34,16 +32,15 @@ def link_keys(identification: DataFrame) -> DataFrame:
     return vin.unionByName(plate).distinct()
 
 
-def connected_components(members: DataFrame, max_rounds: int = MAX_ROUNDS) -> DataFrame:
+def connected_components(members: DataFrame) -> DataFrame:
     """``(node, component)`` for every node of ``members (node, key)``; component = smallest node.
 
-    Raises if the labels have not settled after ``max_rounds`` rounds rather than return
-    partial components.
+    Labels only ever fall, so the rounds end by themselves, however long a chain is.
     """
     checkpoint_root(members.sparkSession)
     members = members.checkpoint(eager=True)
     labelled = members.withColumn("label", F.col("node"))
-    for _ in range(max_rounds):
+    while True:
         group_min = labelled.groupBy("key").agg(F.min("label").alias("glabel"))
         # All rows of a node carry the same label, so its minimum is the node's label before the round.
         spread = (labelled.join(group_min, "key").groupBy("node")
@@ -55,7 +52,6 @@ def connected_components(members: DataFrame, max_rounds: int = MAX_ROUNDS) -> Da
         if new.filter(F.col("label") != F.col("_old")).limit(1).count() == 0:
             return new.select("node", F.col("label").alias("component"))
         labelled = members.join(new.select("node", "label"), "node")
-    raise RuntimeError(f"components did not settle within {max_rounds} rounds")
 
 
 def vehicle_clusters(identification: DataFrame) -> DataFrame:

@@ -64,6 +64,23 @@ def expand_days(segments: DataFrame, start: date | None = None, end: date | None
                        is_small(F.col("vehicle_type")).alias("dirtbike"),
                        lo.alias("lo"), hi.alias("hi"))
                .filter(F.col("lo") <= F.col("hi")))
+    return _each_day(clipped)
+
+
+def expand_runs(segments: DataFrame, runs: list[tuple[date, date]]) -> DataFrame:
+    """Like :func:`expand_days`, for the days of several runs ``(first, last)`` that don't overlap."""
+    s, e = F.col("start_date"), F.col("end_date")
+    literal = F.array(*[F.struct(F.lit(a).alias("first"), F.lit(b).alias("last")) for a, b in runs])
+    met = F.filter(literal, lambda r: (r["first"] <= e) & (r["last"] >= s))
+    clipped = (segments
+               .select("property_id", "start_date", "end_date", "days_offset",
+                       category(F.col("code")).alias("pickupcode"),
+                       is_small(F.col("vehicle_type")).alias("dirtbike"), F.explode(met).alias("_run"))
+               .withColumns({"lo": F.greatest(s, "_run.first"), "hi": F.least(e, "_run.last")}))
+    return _each_day(clipped)
+
+
+def _each_day(clipped: DataFrame) -> DataFrame:
     days = clipped.select("*", F.explode(F.sequence("lo", "hi")).alias("date"))
     return days.select(
         "date", "property_id",

@@ -3,10 +3,10 @@
 The age table is a Parquet table partitioned by ``date``. A backfill works out the dates
 of its window that the table lacks, computes the age rows of all of them in one Spark job,
 and merges them in by ``(date, property_id)``: matching rows are updated, others inserted,
-nothing deleted. Each date folder is committed whole when the job succeeds, so an
-interrupted run leaves every date either as it was or fully written, and running again
-with the same arguments picks up exactly the dates still missing. The number of Spark jobs
-does not grow with the number of dates.
+nothing deleted. Running again after an interruption first completes a commit that was cut off,
+then picks up the dates still missing. Only pending dates are expanded and merged, so a daily run
+over a long window costs what its few new days cost. The number of Spark jobs does not grow with
+the number of dates.
 
 The window bounds are always recomputed: populated dates are only looked for strictly
 inside the window, which refreshes the newest day on every run.
@@ -20,21 +20,17 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lotstats.functions.dates import as_date
-from lotstats.operators.ages import age_fact, pick_one_per_key, vehicle_ages
+from lotstats.operators.ages import age_fact, age_fact_on, pick_one_per_key, vehicle_ages
 from lotstats.operators.intervals import AGE_COLUMNS, date_spine
 from lotstats.operators.stays import stay_records
 from lotstats.operators.summaries import SUMMARY_COLUMNS, daily_summary
 from lotstats.plans.params import AS_OF, BACKFILL_END, BACKFILL_START, MONTH_END, MONTH_START
-from lotstats.session import run_folder
-from lotstats.sinks.files import read_or_empty, upsert_partitioned, write_partitioned
+from lotstats.session import checkpoint_root, run_folder
+from lotstats.sinks.files import finish_commits, read_or_empty, replace_dates, upsert_partitioned, write_partitioned
 from lotstats.sources.tables import SCHEMAS, load_sources, read_table
 
 AGE_SCHEMA = SCHEMAS["prior_ages"]
 
-# Pending dates are broadcast to the join with the new rows. Their number is bounded by
-# the window length; past this many a shuffle join is used instead.
-BROADCAST_DATES_LIMIT = 200_000
-
 # Window of a backfill run without start and day count: from this day to the day before as_of.
 DEFAULT_FIRST_DAY = date(2000, 1, 1)
 
@@ -72,15 +68,6 @@ def _by_date_desc():
     return Window.orderBy(F.col("date").desc())
 
 
-def _window_days(start: date, end: date) -> int:
-    return max((as_date(end) - as_date(start)).days + 1, 0)
-
-
-def _on_dates(rows: DataFrame, dates: DataFrame, n_dates: int) -> DataFrame:
-    dates = F.broadcast(dates) if n_dates <= BROADCAST_DATES_LIMIT else dates
-    return rows.join(dates, "date", "left_semi")
-
-
 def fresh_rows(spark: SparkSession, stays: DataFrame, target: DataFrame, start: date, end: date, *,
                as_of: date, force: bool = False, stop_at_empty: bool = False,
                only_dates: list[date] | None = None) -> DataFrame:
@@ -90,18 +77,18 @@ def fresh_rows(spark: SparkSession, stays: DataFrame, target: DataFrame, start:
     vehicles: only pending dates after the latest empty one are kept. ``only_dates`` limits the
     run to those pending dates (the others are left for a later run).
     """
-    start, end = as_date(start), as_date(end)
-    pending = pending_dates(spark, target, start, end, force)
+    # At most one row per day of the window.
+    days = [r[0] for r in pending_dates(spark, target, start, end, force).collect()]
     if only_dates is not None:
-        wanted = spark.createDataFrame([(as_date(d),) for d in only_dates], "date date")
-        pending = pending.join(wanted, "date", "left_semi")
-    rows = _on_dates(age_fact(stays, start, end, as_of=as_of), pending, _window_days(start, end))
+        days = sorted(set(days) & {as_date(d) for d in only_dates})
+    if not days:
+        return spark.createDataFrame([], AGE_SCHEMA)
+    rows = age_fact_on(stays, days, as_of=as_of)
     if not stop_at_empty:
         return rows
     rows = rows.checkpoint(eager=True)
-    empty = pending.join(rows.select("date").distinct(), "date", "left_anti")
-    cutoff = empty.agg(F.max("date")).first()[0]
-    return rows if cutoff is None else rows.filter(F.col("date") > F.lit(cutoff))
+    empty = set(days) - {r[0] for r in rows.select("date").distinct().collect()}
+    return rows.filter(F.col("date") > F.lit(max(empty))) if empty else rows
 
 
 def run_backfill(spark: SparkSession, stays: DataFrame, target_path: str, start: date, end: date, *,
@@ -112,8 +99,8 @@ def run_backfill(spark: SparkSession, stays: DataFrame, target_path: str, start:
     Restart-safe: dates committed by an interrupted run are populated and are skipped
     next time, and re-merging the same rows changes nothing.
     """
-    from lotstats.session import checkpoint_root
     checkpoint_root(spark)
+    finish_commits(spark, target_path, AGE_SCHEMA)
     target = read_or_empty(spark, target_path, AGE_SCHEMA)
     rows = fresh_rows(spark, stays, target, start, end, as_of=as_of, force=force,
                       stop_at_empty=stop_at_empty, only_dates=only_dates)
@@ -152,7 +139,7 @@ def start_target(spark: SparkSession, data_dir: str, target: str | None = None)
 
 
 def _read_target(spark: SparkSession, path: str) -> DataFrame:
-    return spark.read.parquet(path).select(*AGE_COLUMNS)
+    return read_or_empty(spark, path, AGE_SCHEMA).select(*AGE_COLUMNS)
 
 
 def _stays(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -229,7 +216,8 @@ def partitioned_write(spark: SparkSession, data_dir: str, start: date = MONTH_ST
                       end: date = MONTH_END, as_of: date = AS_OF, target: str | None = None) -> DataFrame:
     """Replace whole dates of the age table with freshly computed rows; other dates stay."""
     path = start_target(spark, data_dir, target)
-    write_partitioned(age_fact(_stays(spark, data_dir), start, end, as_of=as_of), path)
+    finish_commits(spark, path, AGE_SCHEMA)
+    replace_dates(age_fact(_stays(spark, data_dir), start, end, as_of=as_of), path)
     return _read_target(spark, path)
 
 
@@ -247,7 +235,8 @@ def summary_backfill(spark: SparkSession, data_dir: str, start: date = BACKFILL_
     window_rows = _read_target(spark, path).filter(F.col("date").between(F.lit(as_date(start)),
                                                                          F.lit(as_date(end))))
     summary_path = summary_target or run_folder(spark, "daily_summary")
-    write_partitioned(daily_summary(window_rows), summary_path)
-    return (spark.read.parquet(summary_path)
+    summary = daily_summary(window_rows)
+    write_partitioned(summary, summary_path)
+    return (read_or_empty(spark, summary_path, summary.schema)
             .filter(F.col("date").between(F.lit(as_date(start)), F.lit(as_date(end))))
             .select(*SUMMARY_COLUMNS))

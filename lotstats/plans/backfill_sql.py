@@ -25,10 +25,14 @@ def merged_sql(new_rows: str) -> str:
     """The age table after merging ``new_rows`` (one row per key) by date and vehicle."""
     return f"""
 WITH new AS ({new_rows})
-SELECT date, property_id, vehicle_age, pickupcode, dirtbike FROM prior_ages p
-WHERE NOT EXISTS (SELECT 1 FROM new n WHERE n.date = p.date AND n.property_id = p.property_id)
+SELECT p.date, p.property_id,
+       CASE WHEN n.date IS NULL THEN p.vehicle_age ELSE n.vehicle_age END AS vehicle_age,
+       CASE WHEN n.date IS NULL THEN p.pickupcode ELSE n.pickupcode END AS pickupcode,
+       CASE WHEN n.date IS NULL THEN p.dirtbike ELSE n.dirtbike END AS dirtbike
+FROM prior_ages p LEFT JOIN new n ON n.date = p.date AND n.property_id = p.property_id
 UNION ALL
-SELECT date, property_id, vehicle_age, pickupcode, dirtbike FROM new
+SELECT date, property_id, vehicle_age, pickupcode, dirtbike FROM new n
+WHERE NOT EXISTS (SELECT 1 FROM prior_ages p WHERE n.date = p.date AND n.property_id = p.property_id)
 """
 
 

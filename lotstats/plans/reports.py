@@ -13,7 +13,7 @@ from lotstats.operators import rosters as R
 from lotstats.operators import stays as S
 from lotstats.operators import summaries as M
 from lotstats.plans.params import AS_OF, QUARTER_END, QUARTER_START
-from lotstats.sinks.files import write_partitioned
+from lotstats.sinks.files import read_or_empty, write_partitioned
 from lotstats.session import run_folder
 from lotstats.sources.tables import load_sources
 
@@ -67,7 +67,7 @@ def rejected_stays(spark: SparkSession, data_dir: str, strict: bool = False,
     rejects = S.rejected_stays(_stays(spark, data_dir), strict=strict)
     output = output or run_folder(spark, "rejected_stays")
     rejects.write.mode("overwrite").parquet(output)
-    return spark.read.parquet(output)
+    return spark.read.schema(rejects.schema).parquet(output)
 
 
 def stay_segments(spark: SparkSession, data_dir: str, as_of: date = AS_OF) -> DataFrame:
@@ -110,7 +110,7 @@ def daily_summary(spark: SparkSession, data_dir: str, start: date = QUARTER_STAR
     summary = M.daily_summary(A.age_fact(_stays(spark, data_dir), start, end, as_of=as_of))
     output = output or run_folder(spark, "daily_summary")
     write_partitioned(summary, output)
-    return spark.read.parquet(output).select(*M.SUMMARY_COLUMNS)
+    return read_or_empty(spark, output, summary.schema).select(*M.SUMMARY_COLUMNS)
 
 
 def daily_summary_frame(spark: SparkSession, data_dir: str, start: date = QUARTER_START,

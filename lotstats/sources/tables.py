@@ -59,18 +59,21 @@ def table_path(folder: str, name: str) -> str:
 
 
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
-    """Read one table and return its declared columns, by name and with declared types.
+    """One table with its declared columns and types; a column that the files lack is an error.
 
-    Parquet files written with the declared types pass through unchanged (the casts are
-    no-ops that Catalyst removes), so filters and column pruning still reach the scan.
+    Files that hold other types are cast, and values that don't fit become null;
+    :func:`scan_with_rejects` sets such rows aside instead.
     """
-    raw = spark.read.parquet(table_path(folder, name))
-    return conform(raw, SCHEMAS[name]).select(*SCHEMAS[name].fieldNames())
+    path, schema = table_path(folder, name), SCHEMAS[name]
+    raw = spark.read.parquet(path)
+    if {f.name: f.dataType for f in raw.schema.fields if f.name in schema.fieldNames()} == {f.name: f.dataType for f in schema.fields}:
+        return spark.read.schema(schema).parquet(path)
+    return conform(raw, schema)
 
 
 def _cast(raw: DataFrame, field: StructField) -> Column:
     if field.name not in raw.columns:
-        return F.lit(None).cast(field.dataType).alias(field.name)
+        raise ValueError(f"the table has no column {field.name}; it has {', '.join(raw.columns)}")
     if raw.schema[field.name].dataType == field.dataType:
         return F.col(field.name)
     return F.col(field.name).try_cast(field.dataType).alias(field.name)
@@ -94,12 +97,11 @@ def scan_with_rejects(spark: SparkSession, folder: str, name: str) -> tuple[Data
     casts = [_cast(raw, f) for f in schema.fields]
     broken = []
     for f in schema.fields:
-        if f.name in raw.columns and raw.schema[f.name].dataType != f.dataType:
+        if raw.schema[f.name].dataType != f.dataType:
             broken.append(F.when(F.col(f.name).isNotNull() & F.col(f.name).try_cast(f.dataType).isNull(),
                                  F.lit(f"bad_{f.name}")))
     key = KEYS[name]
-    key_missing = (F.col(key).isNull() if key in raw.columns else F.lit(True))
-    reason = F.coalesce(F.when(key_missing, F.lit(f"missing_{key}")), *broken, F.lit(None).cast("string"))
+    reason = F.coalesce(F.when(F.col(key).isNull(), F.lit(f"missing_{key}")), *broken, F.lit(None).cast("string"))
     tagged = raw.withColumn("_reason", reason)
     good = tagged.filter(F.col("_reason").isNull()).select(*casts)
     rejects = tagged.filter(F.col("_reason").isNotNull()).select(
@@ -117,9 +119,12 @@ class Sources:
     identification: DataFrame
 
 
-def load_sources(spark: SparkSession, folder: str) -> Sources:
-    """The three source tables from ``folder``."""
-    return Sources(*(read_table(spark, folder, n) for n in SOURCE_TABLES))
+def load_sources(spark: SparkSession, folder: str | Sources) -> Sources:
+    """The three source tables from ``folder``, or as given where they came from elsewhere.
+
+    So any job also takes ``Sources`` in place of a folder, for example of tables read over JDBC.
+    """
+    return folder if isinstance(folder, Sources) else Sources(*(read_table(spark, folder, n) for n in SOURCE_TABLES))
 
 
 def union_all(frames: list[DataFrame]) -> DataFrame:
