@@ -6,11 +6,10 @@ joined to the rows to score.
 
 * **Dwell time.** The predicted stay of a newly arrived vehicle is the median dwell of
   completed stays that looked the same at arrival: same category of the arrival code,
-  same small-vehicle flag, same tow company. Cells with too few stays back off to the
-  coarser cell (category and flag, then category, then all stays).
-* **Occupancy.** For each category, the mean daily count of the most recent two weeks,
-  moved along the linear trend of the whole history window (``regr_slope``), plus a
-  weekday effect, projected over the forecast horizon. The weekday effects are the mean
+  same small-vehicle flag, same tow company. Each cell is blended with the coarser one (category
+  and flag, then category, then all stays) by its number of stays, so every stay counts.
+* **Occupancy.** For each category, a level, a linear trend and a weekday effect from all loaded
+  days, with weights that fall with a day's age, projected over the forecast horizon. The weekday effects are the mean
   residual of each weekday, centred so that they sum to zero over a week: they shape the
   week but leave the level to the recent days.
 """
@@ -29,8 +28,8 @@ from lotstats.session import checkpoint_root
 
 # Backoff levels of the dwell model, finest first.
 DWELL_LEVELS = (("category", "dirtbike", "tow_company_code"), ("category", "dirtbike"), ("category",), ())
-# Fewest completed stays a cell needs before its own median is trusted over a coarser one.
-MIN_SUPPORT = 400
+# Completed stays at which a cell's own median weighs as much as the coarser cell's prediction.
+EVEN_STAYS = 100
 
 
 def arrival_features(valid_with_company: DataFrame) -> DataFrame:
@@ -79,23 +78,18 @@ def fit_dwell_model(training: DataFrame) -> list[DataFrame]:
     return model_tables(dwell_cells(training))
 
 
-def predict_dwell(model: list[DataFrame], rows: DataFrame, min_support: int = MIN_SUPPORT) -> DataFrame:
-    """``rows`` with ``predicted_days`` and the backoff ``model_level`` used (0 is finest)."""
+def predict_dwell(model: list[DataFrame], rows: DataFrame, even_stays: float = EVEN_STAYS) -> DataFrame:
+    """``rows`` with ``predicted_days``: from the coarsest cell to the finest, each blended in by its stays."""
+    *finer, coarsest = model
+    overall = coarsest.first()
+    predicted = F.lit(overall[0] if overall else None).cast("double")
     scored = rows
-    for level, (keys, table) in enumerate(zip(DWELL_LEVELS, model)):
-        if keys:
-            scored = scored.join(broadcast_if_small(table), list(keys), "left")
-        else:
-            overall = table.first()
-            scored = scored.withColumn(f"_med{level}", F.lit(overall[0] if overall else None).cast("double"))
-            scored = scored.withColumn(f"_n{level}", F.lit(overall[1] if overall else 0).cast("bigint"))
-    pick_med = F.coalesce(*[F.when(F.col(f"_n{i}") >= min_support, F.col(f"_med{i}")) for i in range(len(model))],
-                          F.col(f"_med{len(model) - 1}"))
-    pick_level = F.coalesce(*[F.when(F.col(f"_n{i}") >= min_support, F.lit(i)) for i in range(len(model))],
-                            F.lit(len(model) - 1))
-    helper = [c for i in range(len(model)) for c in (f"_med{i}", f"_n{i}")]
-    return scored.withColumn("predicted_days", pick_med.cast("double")).withColumn(
-        "model_level", pick_level.cast("int")).drop(*helper)
+    for level, (keys, table) in enumerate(zip(DWELL_LEVELS, finer)):
+        scored = scored.join(broadcast_if_small(table), list(keys), "left")
+    for level in reversed(range(len(finer))):
+        median, stays = F.col(f"_med{level}"), F.col(f"_n{level}")
+        predicted = F.coalesce((stays * median + even_stays * predicted) / (stays + even_stays), predicted)
+    return scored.withColumn("predicted_days", predicted).drop(*[c for i in range(len(finer)) for c in (f"_med{i}", f"_n{i}")])
 
 
 def daily_counts(ages: DataFrame) -> DataFrame:
@@ -103,42 +97,42 @@ def daily_counts(ages: DataFrame) -> DataFrame:
     return ages.groupBy("date", "pickupcode").agg(F.count(F.lit(1)).alias("quantity"))
 
 
-# Days at the end of the history whose mean count is the starting level of a forecast.
-RECENT_DAYS = 14
+# Days after which a past day weighs half as much for the level, and for the trend and the weekdays.
+LEVEL_HALF_LIFE = 7
+TREND_HALF_LIFE = 90
 
 
-def fit_occupancy(counts: DataFrame, first_day: date, last_day: date,
-                  recent_days: int = RECENT_DAYS) -> tuple[DataFrame, DataFrame]:
+def fit_occupancy(counts: DataFrame, last_day: date, level_half_life: float = LEVEL_HALF_LIFE,
+                  trend_half_life: float = TREND_HALF_LIFE) -> tuple[DataFrame, DataFrame]:
     """Per category level and slope, and per (category, weekday) residual.
 
-    ``counts`` holds every (date, category) of ``[first_day, last_day]``, zeros included.
-    The level is the mean of the last ``recent_days``, anchored at their middle day.
+    ``counts`` holds every (date, category) of the history up to ``last_day``, zeros included.
+    Days are counted from ``last_day``; the level is that of the day ``anchor``.
     """
-    first_day, last_day = as_date(first_day), as_date(last_day)
-    t = F.datediff("date", F.lit(first_day)).cast("double")
-    indexed = counts.withColumn("t", t).withColumn("y", F.col("quantity").cast("double"))
-    recent_from = last_day - timedelta(days=recent_days - 1)
-    recent = F.col("date") >= F.lit(recent_from)
+    t = F.datediff("date", F.lit(as_date(last_day))).cast("double")
+    indexed = counts.select("date", "pickupcode", t.alias("t"), F.col("quantity").cast("double").alias("y"),
+                            F.pow(F.lit(2.0), t / level_half_life).alias("recent"), F.pow(F.lit(2.0), t / trend_half_life).alias("w"))
+    total = lambda x: F.sum(F.col("w") * x)
+    w, wt, wy = F.sum("w"), total(F.col("t")), total(F.col("y"))
+    slope = F.try_divide(w * total(F.col("t") * F.col("y")) - wt * wy, w * total(F.col("t") * F.col("t")) - wt * wt)
     trend = indexed.groupBy("pickupcode").agg(
-        F.coalesce(F.regr_slope("y", "t"), F.lit(0.0)).alias("slope"),
-        F.avg(F.when(recent, F.col("y"))).alias("level"),
-        F.avg(F.when(recent, F.col("t"))).alias("anchor"))
+        F.coalesce(slope, F.lit(0.0)).alias("slope"), (F.sum(F.col("recent") * F.col("y")) / F.sum("recent")).alias("level"),
+        (F.sum(F.col("recent") * F.col("t")) / F.sum("recent")).alias("anchor"))
     fitted = F.col("level") + F.col("slope") * (F.col("t") - F.col("anchor"))
     resid = (indexed.join(trend, "pickupcode").withColumn("r", F.col("y") - fitted)
-             .groupBy("pickupcode", F.dayofweek("date").alias("dow")).agg(F.avg("r").alias("_effect")))
+             .groupBy("pickupcode", F.dayofweek("date").alias("dow")).agg((F.sum(F.col("w") * F.col("r")) / F.sum("w")).alias("_effect")))
     # At most seven rows per category reach this window.
     week_mean = F.avg("_effect").over(Window.partitionBy("pickupcode"))
     weekday = resid.select("pickupcode", "dow", (F.col("_effect") - week_mean).alias("weekday_effect"))
     return trend, weekday
 
 
-def forecast_occupancy(trend: DataFrame, weekday: DataFrame, first_day: date, last_day: date,
-                       horizon_days: int) -> DataFrame:
+def forecast_occupancy(trend: DataFrame, weekday: DataFrame, last_day: date, horizon_days: int) -> DataFrame:
     """Forecast per category for each of ``horizon_days`` days after ``last_day``, never below zero."""
     last_day = as_date(last_day)
     future = trend.select("*", F.explode(F.sequence(F.lit(last_day + timedelta(days=1)),
                                                     F.lit(last_day + timedelta(days=horizon_days)))).alias("date"))
-    t = F.datediff(future["date"], F.lit(as_date(first_day))).cast("double")
+    t = F.datediff(future["date"], F.lit(last_day)).cast("double")
     joined = future.join(weekday, (future["pickupcode"] == weekday["pickupcode"])
                          & (F.dayofweek(future["date"]) == weekday["dow"]), "left")
     value = (future["level"] + future["slope"] * (t - future["anchor"])

@@ -38,16 +38,15 @@ def dwell_time_model(spark: SparkSession, data_dir: str, as_of: date = AS_OF) ->
     """The fitted dwell model: predicted days on the lot for every arrival profile.
 
     One row per (category of the arrival code, small-vehicle flag, tow company) seen among
-    valid stays, with the predicted dwell of a vehicle arriving with that profile, the
-    backoff level it comes from (0 is the profile itself) and the completed stays behind
-    the profile. A new arrival is scored by a join on the three columns, or with
+    valid stays, with the predicted dwell of a vehicle arriving with that profile and the
+    completed stays behind the profile. A new arrival is scored by a join on the three columns, or with
     :func:`lotstats.operators.models.predict_dwell`.
     """
     cells = M.dwell_cells(_features(spark, data_dir, as_of))
     profiles = cells.filter(F.col("level") == 0).select(
         "category", "dirtbike", "tow_company_code", F.col("stays").alias("completed_stays"))
     scored = M.predict_dwell(M.model_tables(cells), profiles)
-    return scored.select("category", "dirtbike", "tow_company_code", "predicted_days", "model_level",
+    return scored.select("category", "dirtbike", "tow_company_code", "predicted_days",
                          F.col("completed_stays").cast("bigint"))
 
 
@@ -62,14 +61,14 @@ def evaluate_dwell_model(spark: SparkSession, data_dir: str, cutoff: date = date
                       F.count(F.lit(1)).alias("stays"))
 
 
-def last_loaded_day(src: Sources) -> date:
-    """The last lot day the extract covers: the latest real arrival date.
+def loaded_days(src: Sources) -> tuple[date, date]:
+    """The first and last lot day the extract covers: those of the earliest and latest real arrival.
 
     Rows loaded later than that only correct earlier days, so they do not move the day.
     """
     recv = F.col("receiving_date_time")
     real = src.receiving.filter(~is_zero(recv))
-    return real.agg(F.max(F.to_date(recv))).first()[0]
+    return tuple(real.agg(F.min(F.to_date(recv)), F.max(F.to_date(recv))).first())
 
 
 def history_counts(spark: SparkSession, stays: DataFrame, start: date, end: date) -> DataFrame:
@@ -87,30 +86,29 @@ def history_counts(spark: SparkSession, stays: DataFrame, start: date, end: date
             .select("date", "pickupcode", F.coalesce("quantity", F.lit(0)).alias("quantity")))
 
 
-def occupancy_forecast(spark: SparkSession, data_dir: str, history_days: int = 182,
-                       horizon_days: int = 28, last_day: date | None = None) -> DataFrame:
+def occupancy_forecast(spark: SparkSession, data_dir: str, horizon_days: int = 28, last_day: date | None = None) -> DataFrame:
     """Daily vehicle counts per category forecast for ``horizon_days`` after the last loaded day."""
     src = load_sources(spark, data_dir)
-    last_day = last_day or last_loaded_day(src)
-    first_day = last_day - timedelta(days=history_days - 1)
+    first_day, loaded = loaded_days(src)
+    last_day = last_day or loaded
     counts = history_counts(spark, stay_records(src), first_day, last_day)
-    trend, weekday = M.fit_occupancy(counts, first_day, last_day)
-    return M.forecast_occupancy(trend, weekday, first_day, last_day, horizon_days)
+    trend, weekday = M.fit_occupancy(counts, last_day)
+    return M.forecast_occupancy(trend, weekday, last_day, horizon_days)
 
 
-def backtest_occupancy(spark: SparkSession, data_dir: str, history_days: int = 182, horizon_days: int = 28,
+def backtest_occupancy(spark: SparkSession, data_dir: str, horizon_days: int = 28,
                        last_day: date | None = None) -> DataFrame:
     """Held-out accuracy of the forecast over its last ``horizon_days``, against a flat last-value forecast."""
     src = load_sources(spark, data_dir)
-    last_day = last_day or last_loaded_day(src)
+    first_day, loaded = loaded_days(src)
+    last_day = last_day or loaded
     cut = last_day - timedelta(days=horizon_days)
-    first_day = cut - timedelta(days=history_days - 1)
     stays = stay_records(src)
     train = history_counts(spark, stays, first_day, cut)
     actual = (M.daily_counts(age_fact(stays, cut + timedelta(days=1), last_day, as_of=last_day))
               .withColumnRenamed("quantity", "actual"))
-    trend, weekday = M.fit_occupancy(train, first_day, cut)
-    fc = M.forecast_occupancy(trend, weekday, first_day, cut, horizon_days)
+    trend, weekday = M.fit_occupancy(train, cut)
+    fc = M.forecast_occupancy(trend, weekday, cut, horizon_days)
     last_value = train.filter(F.col("date") == F.lit(cut)).select("pickupcode", F.col("quantity").alias("naive"))
     joined = fc.join(actual, ["date", "pickupcode"], "left").join(last_value, "pickupcode", "left")
     a = F.coalesce("actual", F.lit(0))

@@ -31,13 +31,17 @@ def test_dwell_model_beats_overall_median_on_held_out_stays(spark):
     errs = scored.agg(F.avg(F.abs(F.col("predicted_days") - F.col("dwell_days"))).alias("m"),
                       F.avg(F.abs(F.lit(overall) - F.col("dwell_days"))).alias("b")).first()
     assert errs.m < 0.25 * errs.b
-    assert scored.filter(F.col("model_level") != 0).count() == 0
 
 
-def test_sparse_cells_back_off(spark):
-    train = _stays(spark, 50, 3)
-    scored = M.predict_dwell(M.fit_dwell_model(M.completed(train)), train)
-    assert {r.model_level for r in scored.select("model_level").distinct().collect()} == {3}
+def test_cells_count_by_their_stays(spark):
+    """Made-up stays: one code with 3 stays of 10 days, another with 1 of 50; company and size are alike."""
+    rows = [(f"P{i}", date(2024, 1, 1), date(2024, 1, n), False, "TC01", None, c, c, "CAR") for i, (c, n) in
+            enumerate([("140", 10)] * 3)] + [("Q", date(2024, 1, 1), date(2024, 2, 19), False, "TC01", None, "112", "112", "CAR")]
+    train = M.arrival_features(spark.createDataFrame(rows, VALID_SCHEMA))
+    scored = M.predict_dwell(M.fit_dwell_model(M.completed(train)), train, even_stays=1)
+    got = {r.category: r.predicted_days for r in scored.collect()}
+    # The overall median is 10; the lone stay pulls its three nested cells to 30, 40 and 45 days.
+    assert got == {"impound": 10.0, "accident": 45.0}
 
 
 def test_forecast_follows_trend_and_weekday(spark):
@@ -50,8 +54,8 @@ def test_forecast_follows_trend_and_weekday(spark):
         d += timedelta(days=1)
     counts = spark.createDataFrame(rows, "date date, pickupcode string, quantity double")
     history = counts.filter(F.col("date") <= F.lit(last))
-    trend, weekday = M.fit_occupancy(history, first, last)
-    fc = M.forecast_occupancy(trend, weekday, first, last, 28)
+    trend, weekday = M.fit_occupancy(history, last)
+    fc = M.forecast_occupancy(trend, weekday, last, 28)
     truth = counts.filter(F.col("date") > F.lit(last)).withColumnRenamed("quantity", "actual")
     err = fc.join(truth, ["date", "pickupcode"]).agg(F.max(F.abs(F.col("forecast_quantity") - F.col("actual")))).first()[0]
     assert fc.count() == 28
@@ -68,7 +72,7 @@ def test_forecast_beats_last_value_on_held_out_days(spark, data_root):
 def test_weekday_effects_sum_to_zero(spark):
     rows = [(date(2025, 1, 1) + timedelta(days=i), "impound", float(10 + (i % 7) * 3)) for i in range(84)]
     counts = spark.createDataFrame(rows, "date date, pickupcode string, quantity double")
-    _, weekday = M.fit_occupancy(counts, date(2025, 1, 1), date(2025, 3, 25))
+    _, weekday = M.fit_occupancy(counts, date(2025, 3, 25))
     total = weekday.agg(F.sum("weekday_effect")).first()[0]
     assert weekday.count() == 7
     assert abs(total) < 1e-9
