@@ -30,6 +30,9 @@ def vehicle_ages(stays: DataFrame, start: date | None, end: date | None, *, as_o
     clipped to the window and expanded. ``start``/``end`` of None leave that side open.
     """
     picked = stays.filter(window_filter(start, end, as_of=as_of, boundary=boundary))
+    if cap_at_release:
+        # A capped segment has no day in the window unless its stay does; the scans can use these bounds.
+        picked = picked.filter(window_filter(start, end, as_of=as_of))
     segments = split_segments(accepted(resolve_stays(picked, as_of)), cap_at_release=cap_at_release)
     return expand_days(segments, start, end)
 
@@ -96,5 +99,22 @@ def age_fact_on(stays: DataFrame, days: list[date], *, as_of: date, max_scans: i
     return pick_one_per_key(reduce(DataFrame.unionByName, parts))
 
 
-__all__ = ["AGE_COLUMNS", "age_fact", "age_fact_on", "consecutive_runs", "pick_one_per_key", "vehicle_ages",
+def audit_ages(stored: DataFrame, computed: DataFrame) -> DataFrame:
+    """Keys on which a stored age table and freshly computed rows differ, with both rows' values.
+
+    ``status`` is ``repeated`` for a key that is stored more than once, else ``missing`` (only
+    computed), ``stale`` (only stored) or ``changed``.
+    """
+    values = {"vehicle_age": "age", "pickupcode": "pickupcode", "dirtbike": "dirtbike"}
+    kept = stored.groupBy("date", "property_id").agg(F.count(F.lit(1)).alias("_n"), *[F.first(c).alias(f"stored_{n}") for c, n in values.items()])
+    fresh = computed.select("date", "property_id", F.lit(True).alias("_fresh"), *[F.col(c).alias(f"computed_{n}") for c, n in values.items()])
+    equal = reduce(lambda a, b: a & b, [F.col(f"stored_{n}").eqNullSafe(F.col(f"computed_{n}")) for n in values.values()])
+    status = (F.when(F.col("_n") > 1, "repeated").when(F.col("_n").isNull(), "missing").when(F.col("_fresh").isNull(), "stale").when(~equal, "changed"))
+    single = F.col("status") != "repeated"
+    return (kept.join(fresh, ["date", "property_id"], "full").withColumn("status", status).filter("status is not null")
+            .select("date", "property_id", "status",
+                    *[x for n in values.values() for x in (F.when(single, F.col(f"stored_{n}")).alias(f"stored_{n}"), F.col(f"computed_{n}"))]))
+
+
+__all__ = ["AGE_COLUMNS", "age_fact", "age_fact_on", "audit_ages", "consecutive_runs", "pick_one_per_key", "vehicle_ages",
            "whole_stay_ages"]

@@ -182,6 +182,19 @@ def lot_occupancy(ages: DataFrame, receiving: DataFrame, lots: DataFrame) -> Dat
                     (F.col("on_lot") / F.col("capacity")).cast("double").alias("utilization")))
 
 
+def over_capacity(on_lots: DataFrame, sections: DataFrame, percent: int = 90) -> DataFrame:
+    """Lot days of ``on_lots (date, lot_code, on_lot)`` above a share of the spaces usable that day.
+
+    A lot without a usable section has no spaces, so any vehicle on it is too many.
+    """
+    usable = ((F.col("s.lot_code") == F.col("o.lot_code")) & (F.col("usable_from") <= F.col("date"))
+              & (F.col("usable_to").isNull() | (F.col("usable_to") >= F.col("date"))))
+    spaces = (on_lots.alias("o").join(sections.alias("s"), usable, "left").groupBy("date", "o.lot_code", "on_lot")
+              .agg(F.coalesce(F.sum("spaces"), F.lit(0)).cast("bigint").alias("capacity")))
+    return (spaces.filter(F.col("on_lot") * 100 > F.col("capacity") * percent)
+            .select("date", "lot_code", "on_lot", "capacity", F.try_divide("on_lot", "capacity").cast("double").alias("utilization")))
+
+
 def overdue(ages_on_day: DataFrame, valid: DataFrame, year: int, q: float = 0.9) -> DataFrame:
     """Vehicles on the lot whose age exceeds the ``q`` quantile of completed stays of their category.
 

@@ -16,10 +16,11 @@ from lotstats.session import checkpoint_root
 def duplicate_keys(df: DataFrame, table_name: str, key: str = "property_number") -> DataFrame:
     """Keys with more than one row: row count and number of distinct whole rows.
 
-    Rows are first grouped on all their columns (nulls compare equal in grouping), then the
-    groups are counted per key: two aggregations and no join.
+    Keys are counted first, so only the few rows that share one are compared whole, long texts
+    included. Nulls compare equal in grouping.
     """
-    whole = df.groupBy(*df.columns).agg(F.count(F.lit(1)).alias("_copies"))
+    again = df.groupBy(key).agg(F.count(F.lit(1)).alias("_n")).filter("_n > 1").select(key)
+    whole = df.join(again, key, "left_semi").groupBy(*df.columns).agg(F.count(F.lit(1)).alias("_copies"))
     return (whole.groupBy(key).agg(F.sum("_copies").alias("rows"), F.count(F.lit(1)).alias("distinct_rows"))
             .filter(F.col("rows") > 1)
             .select(F.lit(table_name).alias("table_name"), F.col(key).alias("property_number"),

@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lotstats.functions.dates import as_date
-from lotstats.operators.ages import age_fact, age_fact_on, pick_one_per_key, vehicle_ages
+from lotstats.operators.ages import age_fact, age_fact_on, audit_ages, pick_one_per_key, vehicle_ages
 from lotstats.operators.intervals import AGE_COLUMNS, date_spine
 from lotstats.operators.stays import stay_records
 from lotstats.operators.summaries import SUMMARY_COLUMNS, daily_summary
@@ -240,3 +240,13 @@ def summary_backfill(spark: SparkSession, data_dir: str, start: date = BACKFILL_
     return (read_or_empty(spark, summary_path, summary.schema)
             .filter(F.col("date").between(F.lit(as_date(start)), F.lit(as_date(end))))
             .select(*SUMMARY_COLUMNS))
+
+
+def age_table_audit(spark: SparkSession, data_dir: str, start: date = date(2025, 7, 1), end: date = BACKFILL_END,
+                    as_of: date = AS_OF) -> DataFrame:
+    """Missing, stale, changed and repeated rows on the dates that the age table holds in the window."""
+    stored = read_table(spark, data_dir, "prior_ages").filter(F.col("date").between(F.lit(start), F.lit(end)))
+    # At most one date per day of the window.
+    days = [r[0] for r in stored.select("date").distinct().collect()]
+    computed = age_fact_on(_stays(spark, data_dir), days, as_of=as_of) if days else spark.createDataFrame([], AGE_SCHEMA)
+    return audit_ages(stored, computed)

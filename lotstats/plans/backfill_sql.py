@@ -83,3 +83,17 @@ STORED_DAILY_SUMMARY_SQL = summary_sql("SELECT * FROM prior_ages")
 SUMMARY_BACKFILL_SQL = summary_sql(
     f"SELECT * FROM ({BACKFILL_INCREMENTAL_SQL}) b "
     f"WHERE date BETWEEN DATE '{BACKFILL_START}' AND DATE '{BACKFILL_END}'")
+
+AGE_TABLE_AUDIT_SQL = f"""
+WITH old AS (SELECT * FROM prior_ages WHERE date BETWEEN DATE '2025-07-01' AND DATE '2025-12-31'),
+new AS (SELECT * FROM ({age_fact_sql("2025-07-01", "2025-12-31", AS_OF)}) f WHERE date IN (SELECT date FROM old)),
+once AS (SELECT date, property_id, count(*) AS n, any_value(vehicle_age) AS a, any_value(pickupcode) AS p, any_value(dirtbike) AS d FROM old GROUP BY ALL),
+both_sides AS (SELECT COALESCE(o.date, f.date) AS date, COALESCE(o.property_id, f.property_id) AS property_id,
+  CASE WHEN n > 1 THEN 'repeated' WHEN n IS NULL THEN 'missing' WHEN f.date IS NULL THEN 'stale'
+       WHEN (a, p, d) IS DISTINCT FROM (vehicle_age, f.pickupcode, f.dirtbike) THEN 'changed' END AS status, a, p, d, vehicle_age, pickupcode, dirtbike
+  FROM once o FULL JOIN new f ON o.date = f.date AND o.property_id = f.property_id)
+SELECT date, property_id, status, CASE WHEN status <> 'repeated' THEN a END AS stored_age, vehicle_age AS computed_age,
+       CASE WHEN status <> 'repeated' THEN p END AS stored_pickupcode, pickupcode AS computed_pickupcode,
+       CASE WHEN status <> 'repeated' THEN d END AS stored_dirtbike, dirtbike AS computed_dirtbike
+FROM both_sides WHERE status IS NOT NULL
+"""

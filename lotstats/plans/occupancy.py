@@ -106,6 +106,13 @@ def lot_occupancy(spark: SparkSession, data_dir: str, start: date = QUARTER_STAR
     return O.lot_occupancy(facts, src.receiving, lots)
 
 
+def lot_capacity_alerts(spark: SparkSession, data_dir: str, start: date = YEAR_START, end: date = YEAR_END,
+                        as_of: date = AS_OF, percent: int = 90) -> DataFrame:
+    """Lot days on which the vehicles exceed a share of the spaces usable that day."""
+    on_lots = lot_occupancy(spark, data_dir, start, end, as_of).select("date", "lot_code", "on_lot")
+    return O.over_capacity(on_lots, read_table(spark, data_dir, "lot_sections"), percent)
+
+
 def late_row_dates(spark: SparkSession, data_dir: str, cutoff: datetime = datetime(2025, 12, 1),
                    start: date = date(2025, 9, 1), end: date = QUARTER_END, as_of: date = AS_OF) -> DataFrame:
     """Window dates whose daily ages change once rows loaded after ``cutoff`` are taken in.

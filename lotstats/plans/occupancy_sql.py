@@ -94,6 +94,16 @@ GROUP BY f.date, l.lot_code
 """
 
 
+LOT_CAPACITY_ALERTS_SQL = f"""
+WITH lot_of AS (SELECT property_number AS property_id, min(lot_code) AS lot_code FROM vehicle_receiving GROUP BY 1),
+lots AS (SELECT f.date, l.lot_code, count(DISTINCT f.property_id) AS on_lot
+         FROM ({age_fact_sql("2025-01-01", "2025-12-31", AS_OF)}) f JOIN lot_of l USING (property_id) GROUP BY ALL),
+spaces AS (SELECT *, COALESCE((SELECT sum(spaces) FROM lot_sections s WHERE s.lot_code = lots.lot_code AND usable_from <= lots.date
+                               AND (usable_to IS NULL OR usable_to >= lots.date)), 0)::BIGINT AS capacity FROM lots)
+SELECT date, lot_code, on_lot, capacity, on_lot / NULLIF(capacity, 0) AS utilization FROM spaces WHERE on_lot * 10 > capacity * 9
+"""
+
+
 def _early(table: str) -> str:
     return f"(SELECT * FROM {table} WHERE loaded_at <= TIMESTAMP '2025-12-01 00:00:00')"
 

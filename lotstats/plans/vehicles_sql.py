@@ -6,7 +6,7 @@ from the label rounds of the DataFrame code.
 """
 
 from lotstats.plans.params import AS_OF
-from lotstats.plans.reports_sql import resolved_sql
+from lotstats.plans.reports_sql import category_sql, resolved_sql
 
 _CLUSTERS = """
 WITH RECURSIVE nodes AS (SELECT DISTINCT property_number AS node FROM vehicle_identification),
@@ -47,3 +47,24 @@ SELECT property_number, min(arrival_date) AS episode_start, max(release_date) AS
        count(*) AS stays
 FROM f GROUP BY property_number, ep
 """
+
+
+_RECORD = ("property_number, receiving_date_time, release_date_time, pickup_code, pickup_code_change_date, "
+           "original_pickup_code, property_type, lot_code")
+
+STAY_VERSIONS_SQL = f"""
+WITH log AS (SELECT *, row({_RECORD}) AS record FROM (SELECT DISTINCT ON (change_seq) * FROM stay_changes)),
+steps AS (SELECT *, lag(op) OVER w AS op_before, lag(record) OVER w AS before FROM log WINDOW w AS (PARTITION BY receipt_id ORDER BY change_seq)),
+kept AS (SELECT *, lead(changed_at) OVER (PARTITION BY receipt_id ORDER BY change_seq) AS valid_to FROM steps
+         WHERE op = 'D' OR op_before IS NULL OR op_before = 'D' OR record IS DISTINCT FROM before)
+SELECT receipt_id, change_seq, changed_at AS valid_from, valid_to, {_RECORD} FROM kept WHERE op <> 'D'
+"""
+
+STAY_SURVIVAL_SQL = f"""
+WITH stays AS (SELECT {category_sql('CASE WHEN change_date > arrival_date THEN original_pickup_code ELSE pickup_code END')} AS category,
+                      date_diff('day', arrival_date, release_date) + 1 AS days, release_open
+               FROM ({resolved_sql(AS_OF)}) r WHERE reject_reason IS NULL AND release_date >= arrival_date),
+ends AS (SELECT category, days, count(*) AS ended FROM stays WHERE NOT release_open GROUP BY ALL),
+risks AS (SELECT e.category, e.days, e.ended, (SELECT count(*) FROM stays s WHERE s.category = e.category AND s.days >= e.days) AS at_risk FROM ends e)
+SELECT category, days, at_risk, ended, product(1 - ended / at_risk) OVER (PARTITION BY category ORDER BY days) AS still_there FROM risks
+"""

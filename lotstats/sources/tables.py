@@ -39,6 +39,10 @@ SCHEMAS: dict[str, StructType] = {
         ("lot_code", S), ("lot_name", S), ("capacity", I), ("opened_on", D), ("closed_on", D)),
     "prior_ages": _schema(
         ("date", D), ("property_id", S), ("vehicle_age", I), ("pickupcode", S), ("dirtbike", B)),
+    "lot_sections": _schema(("section_id", L), ("lot_code", S), ("spaces", I), ("usable_from", D), ("usable_to", D)),
+    "stay_changes": _schema(
+        ("change_seq", L), ("op", S), ("receipt_id", L), ("property_number", S), ("receiving_date_time", TS), ("release_date_time", TS),
+        ("pickup_code", S), ("pickup_code_change_date", TS), ("original_pickup_code", S), ("property_type", S), ("lot_code", S), ("changed_at", TS)),
 }
 
 # Key column of each table; a row without it cannot be joined and is quarantined.
@@ -49,6 +53,8 @@ KEYS = {
     "tow_companies": "tow_company_code",
     "storage_lots": "lot_code",
     "prior_ages": "property_id",
+    "lot_sections": "section_id",
+    "stay_changes": "receipt_id",
 }
 
 SOURCE_TABLES = ("vehicle_receiving", "vehicle_release", "vehicle_identification")

@@ -9,7 +9,7 @@ from collections import Counter
 import duckdb
 
 TABLES = ("vehicle_receiving", "vehicle_release", "vehicle_identification", "tow_companies",
-          "storage_lots", "prior_ages")
+          "storage_lots", "prior_ages", "lot_sections", "stay_changes")
 
 
 def duck(folder: str) -> duckdb.DuckDBPyConnection:
