@@ -1,12 +1,13 @@
 """Backfill and upsert cases on hand-made age tables."""
 
+import re
 from datetime import date
 
 import pytest
 
 from lotstats.operators import stays as S
 from lotstats.plans import backfill as B
-from lotstats.sinks.files import read_or_empty, upsert_partitioned, write_partitioned
+from lotstats.sinks.files import finish_commits, merge_rows, read_or_empty, upsert_partitioned, write_partitioned
 from tests.fixtures import EDGE_AS_OF, EDGE_STAYS, sources_from_stays
 
 D = [date(2020, 1, d) for d in range(1, 6)]
@@ -108,3 +109,60 @@ def test_partition_write_replaces_only_written_dates(spark, scratch):
     assert _content(spark, path) == [(D[0], "A", 1, "accident", False), (D[1], "C", 3, "impound", False)]
     assert sorted(p.name for p in __import__("pathlib").Path(path).glob("date=*")) == ["date=2020-01-01",
                                                                                       "date=2020-01-02"]
+
+
+def test_merge_updates_every_row_of_a_repeated_key(spark):
+    old = _table(spark, [(D[0], "A", 1, "accident", False), (D[0], "A", 7, "nocode", True), (D[0], "B", 5, "impound", False)])
+    merged = merge_rows(old, _table(spark, [(D[0], "A", 2, None, False), (D[0], "C", 1, "nocode", False)]))
+    assert sorted(map(tuple, merged.collect()), key=str) == sorted(
+        [(D[0], "A", 2, None, False)] * 2 + [(D[0], "B", 5, "impound", False), (D[0], "C", 1, "nocode", False)], key=str)
+
+
+def test_merge_reads_only_touched_dates(spark, scratch, monkeypatch):
+    path, seen = f"{scratch}/ages", []
+    write_partitioned(_table(spark, [(d, "A", 1, "accident", False) for d in D]), path)
+    monkeypatch.setattr("lotstats.sinks.files.merge_rows", lambda old, new, keys: seen.append(old) or merge_rows(old, new, keys))
+    upsert_partitioned(spark, path, _table(spark, [(D[2], "A", 9, "accident", False)]), B.AGE_SCHEMA)
+    plan = seen[0]._jdf.queryExecution().executedPlan().toString()
+    assert re.search(r"PartitionFilters: \[[^\]]*2020-01-03", plan)
+    assert _content(spark, path)[2] == (D[2], "A", 9, "accident", False)
+
+
+def test_staged_rows_do_not_stay(spark, scratch):
+    import pathlib
+    path = f"{scratch}/ages"
+    upsert_partitioned(spark, path, _table(spark, [(D[0], "A", 1, "accident", False)]), B.AGE_SCHEMA)
+    assert list(pathlib.Path(path, "_commits").iterdir()) == []
+
+
+def test_backfill_after_a_first_run_without_vehicles(spark, scratch):
+    stays = S.stay_records(sources_from_stays(spark, EDGE_STAYS))
+    path = f"{scratch}/ages"
+    B.run_backfill(spark, stays, path, date(2001, 1, 1), date(2001, 1, 3), as_of=EDGE_AS_OF)
+    assert read_or_empty(spark, path, B.AGE_SCHEMA).count() == 0
+    B.run_backfill(spark, stays, path, D[0], D[4], as_of=EDGE_AS_OF)
+    assert len(_content(spark, path)) == 26
+
+
+def test_only_pending_days_are_expanded(spark, data_root):
+    """Two days are pending in ten years, as on a daily run over the default window."""
+    stays = S.stay_records(B.load_sources(spark, f"{data_root}/sf0.001"))
+    first, last = date(2016, 1, 1), date(2025, 12, 31)
+    held = B.date_spine(spark, first, last).selectExpr("date", "'X' property_id", "1 vehicle_age", "'nocode' pickupcode", "false dirtbike")
+    rows = B.fresh_rows(spark, stays, held, first, last, as_of=date(2026, 1, 31))
+    plan = rows._jdf.queryExecution().optimizedPlan().toString()
+    assert "2025-12-31" in plan and "2016-01-02" in plan  # each scan has the bounds of its own day
+    assert {r[0] for r in rows.select("date").distinct().collect()} <= {first, last}
+
+
+def test_commit_cut_off_half_way_is_completed(spark, scratch):
+    """Made-up state of a run that ended after it removed an old date and before it placed the new one."""
+    path = f"{scratch}/ages"
+    write_partitioned(_table(spark, [(D[1], "B", 2, "accident", False)]), path)
+    _table(spark, [(D[0], "A", 3, "impound", False), (D[0], "OLD", 9, "nocode", False)]).write.partitionBy("date").parquet(f"{path}/_commits/one")
+    _table(spark, [(D[3], "Z", 1, "impound", False)]).write.partitionBy("date").parquet(f"{path}/_commits/two")
+    __import__("pathlib").Path(path, "_commits/two/_SUCCESS").unlink()  # was never staged whole
+    assert len(_content(spark, path)) == 1
+    for _ in range(2):
+        finish_commits(spark, path, B.AGE_SCHEMA)
+        assert _content(spark, path) == [(D[0], "A", 3, "impound", False), (D[0], "OLD", 9, "nocode", False), (D[1], "B", 2, "accident", False)]

@@ -1,6 +1,6 @@
 """Hand-derived stays through the whole pipeline: selection, validation, split, expansion."""
 
-from datetime import date, datetime, timedelta
+from datetime import date, datetime
 
 from pyspark.sql import functions as F
 
@@ -56,28 +56,24 @@ def test_summary_example(spark):
     assert (date(2020, 1, 2), 3, 12.666667, 4.0) in rows
 
 
-def test_same_day_stay_has_age_one(spark):
-    today = datetime(2021, 6, 1, 10)
-    stays = S.stay_records(sources_from_stays(spark, [("P1", today, today, "111", Z, "111", "ATV")]))
-    got = A.vehicle_ages(stays, today.date(), today.date(), as_of=today.date())
-    assert _rows(got) == [(today.date(), "P1", 1, "police_action", True)]
+def test_stay_of_a_few_hours_counts_one_day(spark):
+    stays = S.stay_records(sources_from_stays(spark, [("H7", "2022-03-09 07:15", "2022-03-09 11:40", "125", Z, "125", "SCOT")]))
+    got = A.vehicle_ages(stays, date(2022, 3, 1), date(2022, 3, 31), as_of=date(2022, 4, 1))
+    assert _rows(got) == [(date(2022, 3, 9), "H7", 1, "scofflaw", True)]
 
 
-def test_segments_expand_and_roster(spark):
+def test_segment_days_fill_their_bucket(spark):
+    # Made-up segments over the end of a leap February; the second has spent 12 days under another code.
     seg = spark.createDataFrame(
-        [("P1", date(2020, 1, 1), date(2020, 2, 1), "111", "VAN", 0),
-         ("P2", date(2020, 1, 1), date(2020, 2, 1), "111", "VAN", 30),
-         ("P3", date(2020, 1, 1), date(2020, 2, 1), "111", "ATV", 0)],
+        [("L1", date(2024, 2, 27), date(2024, 3, 2), "113", "SUV", 0), ("L2", date(2024, 3, 1), date(2024, 3, 1), "113", "SUV", 12),
+         ("L3", date(2024, 2, 29), date(2024, 3, 1), "140", "DB", 0)],
         "property_id string, start_date date, end_date date, code string, vehicle_type string, days_offset int")
     days = I.expand_days(seg)
-    assert days.select("date").distinct().count() == 32
-    ages = {r.property_id: (r.lo, r.hi) for r in
-            days.groupBy("property_id").agg(F.min("vehicle_age").alias("lo"), F.max("vehicle_age").alias("hi")).collect()}
-    assert ages == {"P1": (1, 32), "P2": (31, 62), "P3": (1, 32)}
-    first = R.rosters_wide(days).filter(F.col("date") == date(2020, 1, 1)).first()
-    assert [tuple(p) for p in first["police_action"]] == [(1, "P1"), (31, "P2")]
-    assert [tuple(p) for p in first["police_action_db"]] == [(1, "P3")]
-    assert first["accident"] == [] and first["nocode_db"] == []
+    assert [r.vehicle_age for r in days.filter("property_id = 'L1'").orderBy("date").collect()] == [1, 2, 3, 4, 5]
+    march = R.rosters_wide(days).filter(F.col("date") == date(2024, 3, 1)).first()
+    assert [tuple(p) for p in march["abandoned"]] == [(4, "L1"), (13, "L2")]
+    assert [tuple(p) for p in march["impound_db"]] == [(2, "L3")]
+    assert march["abandoned_db"] == [] and march["accident"] == []
 
 
 def test_flatten_round_trip(spark):
@@ -86,10 +82,12 @@ def test_flatten_round_trip(spark):
     assert _rows(back.select(*I.AGE_COLUMNS)) == _rows(ages)
 
 
-def test_window_output_dates(spark):
-    got = A.vehicle_ages(_stays(spark), date(2020, 1, 1), date(2020, 1, 3), as_of=EDGE_AS_OF)
-    assert {r.date for r in got.select("date").distinct().collect()} == {
-        date(2020, 1, 1) + timedelta(days=i) for i in range(3)}
+def test_separate_days_equal_the_whole_window(spark):
+    wanted = [date(2020, 1, 5), date(2020, 1, 1), date(2020, 1, 2)]
+    whole = A.age_fact(_stays(spark), *EDGE_WINDOW, as_of=EDGE_AS_OF)
+    for scans in (1, 2, 6):
+        some = A.age_fact_on(_stays(spark), wanted, as_of=EDGE_AS_OF, max_scans=scans)
+        assert _rows(some) == _rows(whole.filter(F.col("date").isin(wanted)))
 
 
 def test_empty_supplied_rows(spark):
