@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from lotstats.functions.codes import category, is_small
-from lotstats.functions.dates import as_date, ntz
+from lotstats.functions.dates import as_date, is_zero, ntz
 from lotstats.operators.intervals import date_spine
 
 # Age bands of the lot report: (label, first day, last day or None), bounds inclusive.
@@ -34,21 +34,25 @@ def daily_on_lot(ages: DataFrame) -> DataFrame:
     return ages.groupBy("date").agg(F.count_distinct("property_id").alias("on_lot"))
 
 
-def daily_flows(spark, valid: DataFrame, ages: DataFrame, start: date, end: date) -> DataFrame:
+def daily_flows(spark, valid: DataFrame, start: date, end: date) -> DataFrame:
     """Per date of ``[start, end]``: arrivals, releases and vehicles on the lot; quiet days are zeros.
 
-    ``valid`` are resolved, accepted stays (see :func:`lotstats.operators.stays.resolve_stays`).
+    ``valid`` are resolved, accepted stays (see :func:`lotstats.operators.stays.resolve_stays`). Each
+    stay is read once and gives a row for its arrival day and for every day on the lot, which
+    serve all three counts.
     """
-    start, end = as_date(start), as_date(end)
-    arrivals = (valid.filter(F.col("arrival_date").between(F.lit(start), F.lit(end)))
-                .groupBy(F.col("arrival_date").alias("date")).agg(F.count(F.lit(1)).alias("arrivals")))
-    releases = (valid.filter(released_within_raw(valid, start, end) & ~F.col("release_open") & (F.col("release_date") >= F.col("arrival_date"))
-                             & F.col("release_date").between(F.lit(start), F.lit(end)))
-                .groupBy(F.col("release_date").alias("date")).agg(F.count(F.lit(1)).alias("releases")))
-    spine = date_spine(spark, start, end)
-    out = spine.join(arrivals, "date", "left").join(releases, "date", "left").join(daily_on_lot(ages), "date", "left")
-    return out.select("date", *[F.coalesce(F.col(c), F.lit(0)).cast("bigint").alias(c)
-                                for c in ("arrivals", "releases", "on_lot")])
+    first, last = F.lit(as_date(start)), F.lit(as_date(end))
+    arrival, release, day = F.col("arrival_date"), F.col("release_date"), F.col("date")
+    stayed = (release >= arrival) & (release >= first)
+    lot_days = F.when(stayed, F.sequence(F.greatest(arrival, first), F.least(release, last))).otherwise(F.array(arrival))
+    days = (valid.filter((arrival <= last) & (stayed | (arrival >= first)))
+            .select("property_number", arrival, release, "release_open", F.explode(lot_days).alias("date")))
+    counts = days.groupBy("date").agg(
+        F.count_if(day == arrival).alias("arrivals"),
+        F.count_if((day == release) & ~F.col("release_open")).alias("releases"),
+        F.count_distinct(F.when(release >= arrival, F.col("property_number"))).alias("on_lot"))
+    return (date_spine(spark, start, end).join(counts, "date", "left")
+            .select("date", *[F.coalesce(F.col(c), F.lit(0)).cast("bigint").alias(c) for c in ("arrivals", "releases", "on_lot")]))
 
 
 def rolling_mean(spark, daily: DataFrame, start: date, end: date, value: str = "on_lot",
@@ -155,7 +159,8 @@ def occupancy_at(valid: DataFrame, instant: datetime) -> DataFrame:
     """Distinct vehicles on the lot at ``instant`` per category of the code then in force."""
     t = ntz(instant)
     recv, change = F.col("receiving_date_time"), F.col("pickup_code_change_date")
-    present = valid.filter((recv <= t) & (t < F.col("release_ts")))
+    raw = F.col("release_date_time")  # tested too, for the scan can't see the resolved time
+    present = valid.filter((recv <= t) & (is_zero(raw) | (raw > t)) & (t < F.col("release_ts")))
     in_force = F.when(F.col("change_date").isNull() | (change <= t), F.col("pickup_code")).otherwise(
         F.col("original_pickup_code"))
     return (present.groupBy(category(in_force).alias("category"), is_small(F.col("property_type")).alias("dirtbike"))

@@ -34,13 +34,12 @@ def bucket_name():
 def rosters_wide(ages: DataFrame) -> DataFrame:
     """One row per date with any vehicle and one sorted list column per bucket.
 
-    First one list per (date, bucket), built with a single ``collect_list`` per row; then
-    the at most 18 lists of a date are turned into columns. An unused bucket is an empty
-    list, never null. The rows are shuffled by date alone, which serves both groupings, so
-    the finished lists never cross the network.
+    First one list per (date, bucket), so a large day is built by as many tasks as it has buckets;
+    then the at most 18 lists of a date are turned into columns. An unused bucket is an empty
+    list, never null.
     """
     tagged = ages.select("date", bucket_name().alias("bucket"), _pair().alias("pair"))
-    lists = (tagged.repartition("date").groupBy("date", "bucket")
+    lists = (tagged.repartition("date", "bucket").groupBy("date", "bucket")
              .agg(F.sort_array(F.collect_list("pair")).alias("pairs")))
     empty = F.array().cast("array<struct<vehicle_age:int,property_id:string>>")
     wide = lists.groupBy("date").agg(

@@ -7,6 +7,7 @@ from datetime import date, datetime, timedelta
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from lotstats.functions.dates import start_of_day
 from lotstats.operators import occupancy as O
 from lotstats.operators.ages import age_fact
 from lotstats.operators.stays import accepted, resolve_stays, stay_records
@@ -29,9 +30,8 @@ def _valid(spark, data_dir, as_of) -> DataFrame:
 def daily_flows(spark: SparkSession, data_dir: str, start: date = QUARTER_START, end: date = QUARTER_END,
                 as_of: date = AS_OF) -> DataFrame:
     """Per day: arrivals, releases and vehicles on the lot."""
-    stays = _stays(spark, data_dir)
-    valid = accepted(resolve_stays(stays, as_of))
-    return O.daily_flows(spark, valid, age_fact(stays, start, end, as_of=as_of), start, end)
+    stays = _stays(spark, data_dir).filter(F.col("receiving_date_time") < start_of_day(end + timedelta(days=1)))
+    return O.daily_flows(spark, accepted(resolve_stays(stays, as_of)), start, end)
 
 
 def rolling_occupancy_7d(spark: SparkSession, data_dir: str, start: date = QUARTER_START,
