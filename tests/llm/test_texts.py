@@ -3,7 +3,6 @@
 import os
 import random
 import re
-from hashlib import sha256
 
 import numpy as np
 import pytest
