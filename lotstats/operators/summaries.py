@@ -1,9 +1,8 @@
 """Aggregates of daily age rows: counts, mean and exact median age per day and group.
 
-The exact median is Spark's ``median`` (a percentile with linear interpolation, so the
-mean of the two middle values for an even count). Its partial buffer is a map from age to
-count, bounded by the number of distinct ages, so partial aggregation keeps a hot group
-small before the shuffle.
+Rows are first counted per day, group and age, which a code-generated aggregate does before the
+shuffle. Mean and median then come from the few counts. The exact median is a percentile with
+linear interpolation, so the mean of the two middle values for an even count.
 """
 
 from __future__ import annotations
@@ -18,15 +17,21 @@ from lotstats.functions.dates import as_date
 SUMMARY_COLUMNS = ["date", "pickupcode", "dirtbike", "quantity", "average", "medianage"]
 
 
+def _age_counts(ages: DataFrame) -> DataFrame:
+    return ages.groupBy("date", "pickupcode", "dirtbike", "vehicle_age").agg(F.count(F.lit(1)).alias("n"))
+
+
 def _stats(quantity_type: str = "int") -> list:
-    return [F.count(F.lit(1)).cast(quantity_type).alias("quantity"),
-            F.avg("vehicle_age").cast("double").alias("average"),
-            F.median("vehicle_age").cast("double").alias("medianage")]
+    """Quantity, mean and median age of the rows behind :func:`_age_counts`."""
+    age, n = F.col("vehicle_age"), F.col("n")
+    return [F.sum(n).cast(quantity_type).alias("quantity"),
+            (F.sum(age * n) / F.sum(F.when(age.isNotNull(), n))).cast("double").alias("average"),
+            F.percentile(age, 0.5, n).cast("double").alias("medianage")]
 
 
 def daily_summary(ages: DataFrame) -> DataFrame:
     """One row per ``(date, pickupcode, dirtbike)`` with rows: quantity, mean and median age."""
-    return ages.groupBy("date", "pickupcode", "dirtbike").agg(*_stats()).select(*SUMMARY_COLUMNS)
+    return _age_counts(ages).groupBy("date", "pickupcode", "dirtbike").agg(*_stats()).select(*SUMMARY_COLUMNS)
 
 
 def summary_rollup(ages: DataFrame) -> DataFrame:
@@ -35,7 +40,7 @@ def summary_rollup(ages: DataFrame) -> DataFrame:
     One ``rollup`` aggregate; the grand total is left out.
     """
     gid = F.grouping_id("date", "pickupcode", "dirtbike")
-    rolled = ages.rollup("date", "pickupcode", "dirtbike").agg(*_stats("bigint"), gid.alias("_g"))
+    rolled = _age_counts(ages).rollup("date", "pickupcode", "dirtbike").agg(*_stats("bigint"), gid.alias("_g"))
     level = F.when(F.col("_g") == 0, 2).when(F.col("_g") == 1, 1).when(F.col("_g") == 3, 0)
     return (rolled.filter(F.col("_g") != 7)
             .select(level.cast("int").alias("level"), "date", "pickupcode", "dirtbike",
