@@ -5,8 +5,8 @@ components are found with a recursive query that walks every link, a different m
 from the label rounds of the DataFrame code.
 """
 
-from lotstats.plans.params import AS_OF
-from lotstats.plans.reports_sql import category_sql, resolved_sql
+from lotstats.plans.params import AS_OF, YEAR_END, YEAR_START
+from lotstats.plans.reports_sql import STAY_RECORDS_SQL, age_fact_sql, category_sql, resolved_sql
 
 _CLUSTERS = """
 WITH RECURSIVE nodes AS (SELECT DISTINCT property_number AS node FROM vehicle_identification),
@@ -68,3 +68,10 @@ ends AS (SELECT category, days, count(*) AS ended FROM stays WHERE NOT release_o
 risks AS (SELECT e.category, e.days, e.ended, (SELECT count(*) FROM stays s WHERE s.category = e.category AND s.days >= e.days) AS at_risk FROM ends e)
 SELECT category, days, at_risk, ended, product(1 - ended / at_risk) OVER (PARTITION BY category ORDER BY days) AS still_there FROM risks
 """
+
+_LOGGED_STAYS = f"""
+SELECT {_RECORD} FROM (SELECT DISTINCT ON (receipt_id) * FROM stay_changes ORDER BY receipt_id, change_seq DESC)
+WHERE op <> 'D' AND property_number IS NOT NULL
+"""
+
+AGE_TABLE_STREAM_SQL = age_fact_sql(YEAR_START, YEAR_END).replace(STAY_RECORDS_SQL, _LOGGED_STAYS)
