@@ -13,7 +13,6 @@ from __future__ import annotations
 
 import os
 from itertools import chain
-from struct import pack
 
 import numpy as np
 import pyarrow as pa
@@ -34,6 +33,8 @@ LEAST_SAVING = 0.01
 PAIRS_A_PASS = 4096
 #: Symbols are stored in 16 bits, so rules end where these do.
 SYMBOLS = 1 << 16
+#: New pieces of text that are encoded in one call.
+PIECES_A_CALL = 1_000
 
 SHARD_SCHEMA = ("part int, shard int, first_token long, n_tokens long, doc_ids array<long>, doc_tokens array<long>, "
                 "base int, rules binary, lengths binary, symbols binary")
@@ -144,10 +145,13 @@ class _Pieces(dict):
             self.clear()
         pieces = [self.split(t or "") for t in texts]
         new = list(set(chain.from_iterable(pieces)).difference(self))
-        for i in range(0, len(new), 10_000):
-            part = new[i:i + 10_000]
-            for piece, found in zip(part, self.tokenizer.encode_batch_fast(part, add_special_tokens=False)):
-                self[piece] = pack("<%dI" % len(found), *found.ids)
+        for i in range(0, len(new), PIECES_A_CALL):
+            part = new[i:i + PIECES_A_CALL]
+            # One call for them all as the words of one text: a result for each would cost as much again.
+            found = self.tokenizer.encode_batch([part], is_pretokenized=True, add_special_tokens=False)[0]
+            ends = (4 * np.cumsum(np.bincount(found.word_ids, minlength=len(part)))).tolist()
+            packed = np.array(found.ids, "<u4").tobytes()
+            self.update(zip(part, map(packed.__getitem__, map(slice, [0, *ends], ends))))
         return [b"".join(map(self.__getitem__, own)) for own in pieces]
 
 
