@@ -13,9 +13,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lotstats.llm.byte_bpe import encode_texts
-from lotstats.llm.decontamination import find_leaks
+from lotstats.llm.decontamination import WINDOW_WORDS, find_leaks
 from lotstats.llm.near_duplicates import near_duplicates
 from lotstats.llm.toxicity import learn_toxicity, score_toxicity
+from lotstats.llm.words import PATTERN
 from lotstats.session import run_folder
 
 
@@ -32,8 +33,12 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, folder: str) -> D
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Documents without a ten-word passage of the benchmark."""
-    return find_leaks(docs, spark.read.parquet(f"{folder}/benchmark.parquet")).filter(F.size("leaked_spans") == 0).select(*docs.columns)
+    """Documents without a ten-word passage of the benchmark.
+
+    Items with fewer words, such as the answer "yes", are no passage: many clean documents hold them.
+    """
+    passages = spark.read.parquet(f"{folder}/benchmark.parquet").filter(F.regexp_count("text", F.lit(PATTERN)) >= WINDOW_WORDS)
+    return find_leaks(docs, passages).filter(F.size("leaked_spans") == 0).select(*docs.columns)
 
 
 def encode(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

@@ -13,6 +13,8 @@ def _fold(byte: int) -> int:
     return 0x20
 
 
+#: A word as a regular expression over the original text.
+PATTERN = r"[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+"
 FOLDED = bytes(_fold(b) for b in range(256))
 
 

@@ -9,6 +9,7 @@ import pytest
 import tiktoken
 from tokenizers import Tokenizer
 
+import corpus_pipeline
 from lotstats.llm import byte_bpe, decontamination, licenses, near_duplicates, token_store, toxicity
 from lotstats.llm.words import words
 
@@ -60,6 +61,14 @@ def test_no_benchmark_no_leaks(spark):
     assert decontamination.find_leaks(documents(spark, []), empty).count() == 0
 
 
+def test_short_benchmark_items_drop_no_document(spark, scratch):
+    passage = "one two three four five six seven eight nine Ten"
+    items = [("1", "Paris"), ("2", "yes"), ("3", passage), ("4", None)]
+    spark.createDataFrame(items, "item_id string, text string").write.parquet(f"{scratch}/benchmark.parquet")
+    docs = documents(spark, ["Yes, Paris is a city", "yes " * 12, f"so {passage.upper()}!", "one two three", None])
+    assert sorted(r.doc_id for r in corpus_pipeline.drop_benchmark_leaks(spark, docs, scratch).collect()) == [0, 1, 3, 4]
+
+
 def test_bpe_equals_the_library_and_round_trips(spark):
     path = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_multi_50k.tiktoken")
     own = {t: i for i, t in enumerate(byte_bpe.read_ranks(path))}
