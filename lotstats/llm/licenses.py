@@ -4,10 +4,14 @@ Words that occur once in both the template and a stretch of text are anchors. Th
 sequence of anchors in the same order in both is kept, and the gaps between them are aligned in
 the same way. The part of the template's words that found their place is its coverage, so a notice
 with another name, year or line break still counts.
+
+Neighbouring licences differ in a word or two, which coverage hardly shows. So the words that name a
+licence, its variant and its version must all be there, and no word of another variant between them.
 """
 
 from __future__ import annotations
 
+import re
 from bisect import bisect_left
 from collections import Counter
 
@@ -21,7 +25,22 @@ from lotstats.llm.words import fold, words
 
 COVERAGE = 0.8
 
+_BSD = "Redistribution and use in source and binary forms, with or without modification, are permitted provided that the following "
+_BSD_TWO = ("conditions are met: Redistributions of source code must retain the above copyright notice, this list of conditions and the following "
+            "disclaimer. Redistributions in binary form must reproduce the above copyright notice, this list of conditions and the following disclaimer "
+            "in the documentation and/or other materials provided with the distribution. ")
+_BSD_NAMES = ("Neither the name of the copyright holder nor the names of its contributors may be used to endorse or promote products derived from this "
+              "software without specific prior written permission.")
+
+#: Words that name a licence. A template with one of them needs all its words of these three kinds.
+NAMES = {b"mit", b"bsd", b"apache", b"gnu", b"cc", b"creative"}
+#: Words that make another licence of the one named.
+VARIANTS = {b"lesser", b"library", b"affero", b"documentation", b"attribution", b"sharealike", b"noncommercial", b"noderivatives", b"noderivs", b"sa", b"nc",
+            b"nd", b"share", b"alike", b"commercial", b"derivatives", b"derivs"}
+_VERSION = re.compile(rb"v?\d{1,2}")
+
 #: Public licence notices by SPDX identifier: the line that names the licence, and the customary longer notice.
+#: Notices that leave the version or variant open have a ``LicenseRef``.
 TEMPLATES = {
     "MIT": ["Released under the MIT License.",
             "Permission is hereby granted, free of charge, to any person obtaining a copy of this software and associated documentation files "
@@ -32,18 +51,35 @@ TEMPLATES = {
     "Apache-2.0": ["Licensed under the Apache License, Version 2.0.",
                    "Licensed under the Apache License, Version 2.0 (the \"License\"); you may not use this file except in compliance with the License. "
                    "You may obtain a copy of the License at http://www.apache.org/licenses/LICENSE-2.0"],
-    "GPL-3.0": ["This work is licensed under the GNU General Public License, version 3.",
-                "This program is free software: you can redistribute it and/or modify it under the terms of the GNU General Public License as "
-                "published by the Free Software Foundation, either version 3 of the License, or (at your option) any later version."],
-    "CC-BY-NC-4.0": ["Licensed under CC BY-NC 4.0.",
-                     "This work is licensed under a Creative Commons Attribution-NonCommercial 4.0 International License."],
-    "CC-BY-4.0": ["This work is licensed under a Creative Commons Attribution 4.0 International License."],
-    "BSD-3-Clause": ["Redistribution and use in source and binary forms, with or without modification, are permitted provided that the following "
-                     "conditions are met"],
+    "LicenseRef-BSD": ["Released under the BSD License.", _BSD + "conditions are met"],
+    "BSD-2-Clause": ["Released under the BSD 2-Clause License.", "Released under the 2-Clause BSD License.", _BSD + _BSD_TWO],
+    "BSD-3-Clause": ["Released under the BSD 3-Clause License.", "Released under the 3-Clause BSD License.", _BSD + _BSD_TWO + _BSD_NAMES],
+    "BSD-4-Clause": ["Released under the BSD 4-Clause License.", "Released under the 4-Clause BSD License.",
+                     _BSD + _BSD_TWO + "All advertising materials mentioning features or use of this software must display the following acknowledgement: "
+                     "This product includes software developed by the organization. " + _BSD_NAMES],
     "ISC": ["Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is hereby granted, provided that "
             "the above copyright notice and this permission notice appear in all copies."],
 }
 
+for _name, _title, _version in [("GPL-1.0", "General", "1"), ("GPL-2.0", "General", "2"), ("GPL-3.0", "General", "3"), ("LGPL-2.0", "Library General", "2"),
+                                ("LGPL-2.1", "Lesser General", "2.1"), ("LGPL-3.0", "Lesser General", "3"), ("AGPL-3.0", "Affero General", "3")]:
+    _gnu = f"the GNU {_title} Public License"
+    _free = "This program is free software: you can redistribute it and/or modify it under the terms of"
+    TEMPLATES[_name] = [f"This work is licensed under {_gnu}, version {_version}.", f"This work is licensed under {_gnu} v{_version}.",
+                        f"This work is licensed under version {_version} of {_gnu}.",
+                        f"{_free} {_gnu} version {_version} as published by the Free Software Foundation.",
+                        f"{_free} {_gnu} as published by the Free Software Foundation, either version {_version} of the License, or (at your option) "
+                        "any later version."]
+TEMPLATES["LicenseRef-GPL"] = ["This work is licensed under the GNU General Public License."]
+
+for _version, _scope in [("4.0", "International"), ("3.0", "Unported"), ("2.5", "Generic"), ("2.0", "Generic"), ("1.0", "Generic")]:
+    _fixed = "NoDerivatives" if _version == "4.0" else "NoDerivs"
+    for _kind, _title in [("BY", "Attribution"), ("BY-SA", "Attribution-ShareAlike"), ("BY-NC", "Attribution-NonCommercial"), ("BY-ND", f"Attribution-{_fixed}"),
+                          ("BY-NC-SA", "Attribution-NonCommercial-ShareAlike"), ("BY-NC-ND", f"Attribution-NonCommercial-{_fixed}")]:
+        _spaced = re.sub(r"(?<=[a-z])(?=[A-Z])", "-", _title)
+        TEMPLATES[f"CC-{_kind}-{_version}"] = [f"Licensed under CC {_kind} {_version}."] + [
+            f"This work is licensed under a Creative Commons {t} {_version} {_scope} License." for t in dict.fromkeys([_title, _spaced])]
+
 _FOUND = T.StructType([T.StructField("license", T.StringType()), T.StructField("start", T.IntegerType()),
                        T.StructField("end", T.IntegerType()), T.StructField("coverage", T.DoubleType())])
 
@@ -108,11 +144,38 @@ def _common(template: list, text: list, a: int, b: int, c: int, d: int) -> list[
     return out
 
 
+def naming_words(template: list[bytes]) -> list[int]:
+    """Places of the words that tell the template's licence from its neighbours."""
+    if NAMES.isdisjoint(template):
+        return []
+    return [i for i, w in enumerate(template) if w in NAMES or w in VARIANTS or _VERSION.fullmatch(w)]
+
+
+def tighten(pairs: list[tuple[int, int]], text: list[bytes], core: int) -> list[tuple[int, int]]:
+    """The same words of the template, each at its place in ``text`` that is nearest to the pair at ``core``."""
+    places = [j for _, j in pairs]
+    for n in range(core + 1, len(pairs)):
+        places[n] = text.index(text[places[n]], places[n - 1] + 1)
+    for n in range(core - 1, -1, -1):
+        places[n] = next(j for j in range(places[n + 1] - 1, -1, -1) if text[j] == text[places[n]])
+    return [(i, j) for (i, _), j in zip(pairs, places)]
+
+
+def same_licence(pairs: list[tuple[int, int]], template: list[bytes], text: list[bytes], naming: list[int]) -> bool:
+    """Whether all naming words found their place, versions right after their word, and no other variant is named among them."""
+    at = dict(pairs)
+    if any(i not in at or _VERSION.fullmatch(template[i]) and i and at.get(i - 1) != at[i] - 1 for i in naming):
+        return False
+    end = next((j for i, j in pairs if i > naming[-1]), at[naming[-1]])
+    own = set(at.values())
+    return not any(text[j] in VARIANTS and j not in own for j in range(at[naming[0]], end))
+
+
 class LicenseScanner:
     def __init__(self, templates: dict[str, list[str]], coverage: float):
-        self.templates = [(name, words(t)) for name, texts in templates.items() for t in texts if words(t)]
+        self.templates = [(name, words(t), naming_words(words(t))) for name, texts in templates.items() for t in texts if words(t)]
         self.coverage = coverage
-        self.known = {w for _, t in self.templates for w in t}
+        self.known = {w for _, t, _ in self.templates for w in t}
 
     def scan(self, text: str | None) -> list[tuple[str, int, int, float]]:
         """``(license, start, end, coverage)`` of each notice, with character offsets; notices don't overlap."""
@@ -121,9 +184,9 @@ class LicenseScanner:
         places = [i for i, w in enumerate(own) if w in self.known]
         present = {own[i] for i in places}
         found = []
-        for name, template in self.templates:
-            if sum(w in present for w in template) >= self.coverage * len(template):
-                found += [(score, len(template), -a, -b, name) for a, b, score in self._places(template, own, places)]
+        for name, template, naming in self.templates:
+            if all(template[i] in present for i in naming) and sum(w in present for w in template) >= self.coverage * len(template):
+                found += [(score, len(template), -a, -b, name) for a, b, score in self._places(template, naming, own, places)]
         taken, out = np.zeros(len(own), bool), []
         for score, size, a, b, name in sorted(found, key=lambda f: (f[0] * f[1], f), reverse=True):
             if not taken[-a:-b].any():
@@ -136,7 +199,7 @@ class LicenseScanner:
         chars = np.concatenate([[0], np.cumsum((np.frombuffer(text.encode("utf-8", "replace"), np.uint8) & 0xC0) != 0x80)])
         return [(name, int(chars[edges[2 * a]]), int(chars[edges[2 * b - 1]]), score) for a, b, name, score in sorted(out)]
 
-    def _places(self, template: list[bytes], own: list[bytes], places: list[int]) -> list[tuple[int, int, float]]:
+    def _places(self, template: list[bytes], naming: list[int], own: list[bytes], places: list[int]) -> list[tuple[int, int, float]]:
         """Stretches of text that cover enough of the template. Each lies whole in one of the overlapping windows."""
         size, wanted = len(template), set(template)
         hits = np.array([i for i in places if own[i] in wanted], np.int64)
@@ -148,6 +211,10 @@ class LicenseScanner:
             if (Counter(window) & Counter(template)).total() < self.coverage * size:
                 continue
             pairs = align(template, window)
+            if naming:
+                core = next((n for n, (i, _) in enumerate(pairs) if i == naming[0]), None)
+                if core is None or not same_licence(pairs := tighten(pairs, window, core), template, window, naming):
+                    continue
             if len(pairs) >= self.coverage * size:
                 out.append((start + pairs[0][1], start + pairs[-1][1] + 1, len(pairs) / size))
         return out
@@ -157,7 +224,8 @@ def find_licenses(documents: DataFrame, templates: dict[str, list[str]] | None =
     """``documents`` plus ``licenses``: the notices in each whole ``text``, in order, as
     ``(license, start, end, coverage)`` with character offsets.
 
-    A notice counts if at least ``coverage`` of a template's words find their place. Null and empty
+    A notice counts if at least ``coverage`` of a template's words find their place, among them all
+    that name the licence. Null and empty
     texts have none. A column ``licenses`` is replaced; other columns and all rows stay.
     """
     scanner = LicenseScanner(TEMPLATES if templates is None else templates, coverage)

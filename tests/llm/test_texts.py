@@ -140,6 +140,23 @@ def test_patience_alignment_finds_edited_notices(spark):
     assert all(found[i] == [] for i in range(2, len(texts)))
 
 
+def test_neighbouring_licences_are_told_apart():
+    scanner = licenses.LicenseScanner(licenses.TEMPLATES, licenses.COVERAGE)
+    gnu, work = "GNU General Public License", "This work is licensed under"
+    for text, names in {
+        "Released under the BSD License.": ["LicenseRef-BSD"], "Released under the Foo License.": [], "Released under the MIT No Attribution License.": [],
+        "Available under the MIT License or the BSD license": ["MIT"], "Licensed under the Apache License, Version 1.1.": [],
+        "Licensed under CC BY 4.0.": ["CC-BY-4.0"], "Licensed under CC BY-SA 4.0": ["CC-BY-SA-4.0"], "Licensed under CC BY-NC 3.0": ["CC-BY-NC-3.0"],
+        f"{work} a Creative Commons Attribution-ShareAlike 4.0 International License.": ["CC-BY-SA-4.0"],
+        f"{work} a Creative Commons Attribution-Non-Commercial 4.0 International License.": ["CC-BY-NC-4.0"],
+        f"{work} the {gnu}, version 2. See section 3.": ["GPL-2.0"], f"{work} the {gnu} v3.0": ["GPL-3.0"], f"{work} the {gnu}.": ["LicenseRef-GPL"],
+        f"{work} the GNU Lesser General Public License, version 2.1": ["LGPL-2.1"], f"{work} version 3 of the {gnu}": ["GPL-3.0"],
+    }.items():
+        assert [n for n, *_ in scanner.scan(text)] == names, text
+    for name, texts in licenses.TEMPLATES.items():
+        assert [[n for n, *_ in scanner.scan(f"Some words. {t} More words.")] for t in texts] == [[name]] * len(texts)
+
+
 def test_toxicity_is_learned_and_held_out(spark):
     """Made-up insults in one text of five; labels exist for all texts."""
     rng = random.Random(6)
