@@ -27,7 +27,9 @@ SAMPLE = 20_000
 ITERATIONS = 50
 #: What a cosine in single precision may be off by.
 ROUNDING = 1e-5
+#: Tables at least. Longer codes get as many as find this part of the pairs that just reach the wanted cosine.
 TABLES = 4
+RECALL = 0.99
 #: Bits nearest to the other sign that are tried both ways in each table.
 TURNED = 4
 
@@ -52,14 +54,30 @@ def _unit(vectors: np.ndarray) -> np.ndarray:
     return vectors / np.linalg.norm(vectors, axis=1, keepdims=True)
 
 
-def learn_codes(sample: np.ndarray, table_bits: int) -> list[tuple[np.ndarray, np.ndarray]]:
+def tables_needed(bits: int, cosine: float, recall: float = RECALL, pairs: int = 20_000) -> int:
+    """Tables of ``bits`` bits in which pairs at ``cosine`` meet at least once with the chance ``recall``, by trial on random pairs."""
+    left, noise = np.random.default_rng(0).normal(size=(2, pairs, bits))
+    right = cosine * left + (1 - cosine**2) ** 0.5 * noise
+    differs = (left >= 0) != (right >= 0)
+    turned = [np.zeros((pairs, bits), bool) for _ in range(2)]
+    for side, values in zip(turned, (left, right)):
+        np.put_along_axis(side, np.argsort(np.abs(values), 1)[:, :TURNED], True, 1)
+    one, other = (differs & side for side in turned)
+    # One bit may be turned on each side: two bits that differ need one of them on either side.
+    apart, a, b, both = differs.sum(1), one.sum(1), other.sum(1), (one | other).sum(1)
+    meet = np.mean((apart == 0) | (apart == 1) & (both == 1) | (apart == 2) & (both == 2) & (a > 0) & (b > 0))
+    return max(TABLES, int(np.ceil(np.log(1 - recall) / np.log(1 - np.clip(meet, 1 / pairs, 1 - 1e-9)))))
+
+
+def learn_codes(sample: np.ndarray, table_bits: int, cosine: float = COSINE) -> list[tuple[np.ndarray, np.ndarray]]:
     """Centre and projection of each table. Where a vector has too few coordinates for all, further rotations are learned."""
     size, tables = sample.shape[1], []
     width = min(table_bits, size)
-    for seed in range(-(-TABLES // (size // width))):
+    wanted = tables_needed(width, cosine)
+    for seed in range(-(-wanted // (size // width))):
         centre, projection = learn_rotation(sample, size, seed=seed)
         tables += [(centre, projection[:, i * width:(i + 1) * width]) for i in range(size // width)]
-    return tables[:TABLES]
+    return tables[:wanted]
 
 
 def _codes(vectors: DataFrame, tables: list[tuple[np.ndarray, np.ndarray]]) -> DataFrame:
@@ -72,7 +90,7 @@ def _codes(vectors: DataFrame, tables: list[tuple[np.ndarray, np.ndarray]]) -> D
                 values = (units - centre) @ projection
                 own = (values >= 0) @ (1 << np.arange(values.shape[1]))
                 unsure = np.argsort(np.abs(values), 1)[:, :TURNED]
-                buckets.append(np.concatenate([own[:, None], own[:, None] ^ (1 << unsure)], 1) | number << 58)
+                buckets.append(np.concatenate([own[:, None], own[:, None] ^ (1 << unsure)], 1) | number << values.shape[1])
             return [pa.array([u.tobytes() for u in units], pa.binary()), pa.array([u.astype(np.float32).tobytes() for u in units], pa.binary()),
                     pa.array(np.concatenate(buckets, 1).tolist(), pa.list_(pa.int64()))]
         return compute
@@ -118,7 +136,7 @@ def near_duplicate_vectors(vectors: DataFrame, cosine: float = COSINE, sample: i
     seen = classes.orderBy(F.xxhash64("id"), "id").limit(sample).select("embedding").collect()
     # As many bits as tell this many vectors apart, so tables don't fill up as the input grows.
     table_bits = min(56, max(8, int(sizes["count"]).bit_length()))
-    tables = learn_codes(_unit(np.array([r[0] for r in seen], np.float64)), table_bits)
+    tables = learn_codes(_unit(np.array([r[0] for r in seen], np.float64)), table_bits, cosine)
     rows = _codes(classes, tables).select("id", "weight", "unit", "signature", "buckets").checkpoint()
     # Angles add up at most: what is within an angle of a row that is within it of the leader is within twice of the leader.
     angle = np.arccos(cosine)
