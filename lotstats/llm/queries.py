@@ -11,8 +11,8 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lotstats.llm import (byte_bpe, chat_format, decontamination, embedding_duplicates, html_text, licenses, near_duplicates, token_store,
-                          toxicity, url_filter)
+from lotstats.llm import (byte_bpe, chat_format, decontamination, embedding_duplicates, html_text, importance, licenses, near_duplicates,
+                          periodic_runs, secrets, token_store, toxicity, url_filter)
 from lotstats.session import run_folder
 
 #: Rules for page addresses: host with its subdomains, beginning of the path, verdict.
@@ -107,3 +107,28 @@ def chat_digests(conversations: DataFrame) -> DataFrame:
     loss = F.array_join("loss_texts", "")
     return chats.select("conv_id", F.size("turns").cast("bigint").alias("n_turns"), F.sha2(turns.cast("binary"), 256).alias("turns_sha256"),
                         F.length(loss).cast("bigint").alias("loss_chars"), F.sha2(loss.cast("binary"), 256).alias("loss_sha256"), "formatted_chars")
+
+
+def periodic_run_digests(documents: DataFrame) -> DataFrame:
+    """Each document's runs of repeated words: how many, the strongest, and digests of all and of the text without the repeats."""
+    found = periodic_runs.find_periodic_runs(documents.select("doc_id", "text"))
+    lines = F.array_join(F.transform("word_runs", lambda r: F.concat(F.concat_ws(",", r["start"], r["length"], r["period"]), F.lit("\n"))), "")
+    return found.select("doc_id", F.size("word_runs").cast("bigint").alias("n_runs"), "strongest_run.*",
+                        F.expr("1000 * strongest_run.length div strongest_run.period").alias("exponent_milli"),
+                        F.sha2(lines.cast("binary"), 256).alias("runs_sha256"), F.sha2(F.col("collapsed").cast("binary"), 256).alias("collapsed_sha256"))
+
+
+def document_secrets(spark: SparkSession, folder: str) -> DataFrame:
+    """Secrets of each document, and how many there are of the kinds that have no checksum."""
+    found = secrets.find_secrets(_table(spark, folder, "documents").select("doc_id", "text"))
+    unchecked = ["assign", "access", "hex"]
+    joined = lambda spans: F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
+    of_kind = lambda *kinds: F.filter("secrets", lambda s: s["kind"].isin(*kinds))
+    return found.select("doc_id", *[F.size(of_kind(kind)).cast("bigint").alias(f"n_{kind}") for kind in unchecked],
+                        F.sha2(joined(of_kind(*unchecked)).cast("binary"), 256).alias("base_sha256"), joined(F.col("secrets")).alias("spans"))
+
+
+def benchmark_like_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Documents drawn by how much their words are like the benchmark's, with weight, score and rank."""
+    found = importance.resample(_table(spark, folder, "documents").select("doc_id", "text"), _table(spark, folder, "benchmark"))
+    return found.select("doc_id", "n_features", "weight", "score", "rank")
