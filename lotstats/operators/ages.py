@@ -3,21 +3,20 @@
 The age fact keeps one row per ``(date, property_id)``. Where several stays of the same
 property number cover a day, the row that the load of the source system would have left
 last wins: the category latest in report order, then a full-size vehicle over a small
-one, then the greatest age. The choice is made with a ``max`` over a struct, which Spark
-aggregates map-side, so even a property number with a third of all rows is reduced
-before the shuffle.
+one, then the greatest age. The choice is made among the stays' segments, before they are
+expanded to days (see :mod:`lotstats.operators.spans`).
 """
 
 from __future__ import annotations
 
-from datetime import date, timedelta
+from datetime import date
 from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from lotstats.functions.codes import category_name, category_ordinal
-from lotstats.operators.intervals import AGE_COLUMNS, expand_days, expand_runs, split_segments
+from lotstats.operators.intervals import AGE_COLUMNS, expand_days, split_segments
+from lotstats.operators.spans import DaySet, age_spans, clipped_segments, resolve_overlaps, span_days
 from lotstats.operators.stays import accepted, resolve_stays, window_filter
 
 
@@ -43,60 +42,30 @@ def whole_stay_ages(stays: DataFrame, *, as_of: date, cap_at_release: bool = Tru
     return expand_days(segments)
 
 
-def pick_one_per_key(ages: DataFrame) -> DataFrame:
-    """One age row per ``(date, property_id)``: latest category, full-size first, oldest.
-
-    The three tie-breaks are packed into one ``bigint`` (category ordinal, full-size bit,
-    age shifted to be non-negative) so the choice is a plain ``max`` that Spark runs as a
-    code-generated hash aggregate with map-side partial aggregation.
-    """
-    packed = (F.shiftleft(category_ordinal(F.col("pickupcode")).cast("bigint"), 40)
-              + F.shiftleft((~F.col("dirtbike")).cast("bigint"), 32)
-              + (F.col("vehicle_age").cast("bigint") + F.lit(1 << 31)))
-    w = F.col("w")
-    return (ages.groupBy("date", "property_id").agg(F.max(packed).alias("w"))
-            .select("date", "property_id",
-                    ((w.bitwiseAND(F.lit((1 << 32) - 1))) - F.lit(1 << 31)).cast("int").alias("vehicle_age"),
-                    category_name(F.shiftright(w, 40).cast("int")).alias("pickupcode"),
-                    (F.shiftright(w, 32).bitwiseAND(F.lit(1)) == 0).alias("dirtbike")))
-
-
 def age_fact(stays: DataFrame, start: date | None, end: date | None, *, as_of: date,
              boundary: str = "day", cap_at_release: bool = True) -> DataFrame:
-    """The stored daily age table for a window: :func:`vehicle_ages` reduced to one row per key."""
-    return pick_one_per_key(vehicle_ages(stays, start, end, as_of=as_of, boundary=boundary,
-                                         cap_at_release=cap_at_release))
+    """The stored daily age table for a window: what :func:`vehicle_ages` has, with one row per key."""
+    return span_days(age_spans(stays, start, end, as_of=as_of, boundary=boundary, cap_at_release=cap_at_release))
 
 
 # Scans of the sources for an age table of separate days; each carries the bounds of its own days.
 MAX_SCANS = 6
 
 
-def consecutive_runs(days: list[date]) -> list[tuple[date, date]]:
-    """Distinct days as runs ``(first, last)`` without a gap, in order."""
-    runs: list[tuple[date, date]] = []
-    for day in sorted(set(days)):
-        if runs and day == runs[-1][1] + timedelta(days=1):
-            runs[-1] = (runs[-1][0], day)
-        else:
-            runs.append((day, day))
-    return runs
-
-
 def age_fact_on(stays: DataFrame, days: list[date], *, as_of: date, max_scans: int = MAX_SCANS) -> DataFrame:
     """:func:`age_fact` of the given days alone, at least one.
 
     Days are put into at most ``max_scans`` groups, divided at the widest gaps. Each group reads
     only stays within its bounds, and only the given days are expanded.
     """
-    runs = consecutive_runs(days)
-    gaps = sorted(range(1, len(runs)), key=lambda i: runs[i - 1][1] - runs[i][0])[:max_scans - 1]
-    cuts = [0, *sorted(gaps), len(runs)]
+    days = sorted(set(days))
+    gaps = sorted(range(1, len(days)), key=lambda i: days[i - 1] - days[i])
+    cuts = [0, *sorted(i for i in gaps[:max_scans - 1] if (days[i] - days[i - 1]).days > 1), len(days)]
     parts = []
-    for own in (runs[a:b] for a, b in zip(cuts, cuts[1:])):
-        picked = stays.filter(window_filter(own[0][0], own[-1][1], as_of=as_of))
-        parts.append(expand_runs(split_segments(accepted(resolve_stays(picked, as_of))), own))
-    return pick_one_per_key(reduce(DataFrame.unionByName, parts))
+    for own in (DaySet(days[a:b]) for a, b in zip(cuts, cuts[1:])):
+        segments = clipped_segments(stays, own.first, own.last, as_of=as_of).filter(own.count(F.col("first_date"), F.col("last_date")) > 0)
+        parts.append(span_days(resolve_overlaps(segments), own))
+    return reduce(DataFrame.unionByName, parts)
 
 
 def audit_ages(stored: DataFrame, computed: DataFrame) -> DataFrame:
@@ -116,5 +85,4 @@ def audit_ages(stored: DataFrame, computed: DataFrame) -> DataFrame:
                     *[x for n in values.values() for x in (F.when(single, F.col(f"stored_{n}")).alias(f"stored_{n}"), F.col(f"computed_{n}"))]))
 
 
-__all__ = ["AGE_COLUMNS", "age_fact", "age_fact_on", "audit_ages", "consecutive_runs", "pick_one_per_key", "vehicle_ages",
-           "whole_stay_ages"]
+__all__ = ["AGE_COLUMNS", "age_fact", "age_fact_on", "audit_ages", "vehicle_ages", "whole_stay_ages"]

@@ -21,12 +21,12 @@ SEGMENT_COLUMNS = ["property_id", "start_date", "end_date", "code", "vehicle_typ
 AGE_COLUMNS = ["date", "property_id", "vehicle_age", "pickupcode", "dirtbike"]
 
 
-def split_segments(valid: DataFrame, cap_at_release: bool = True) -> DataFrame:
+def split_segments(valid: DataFrame, cap_at_release: bool = True, keep: tuple[str, ...] = ()) -> DataFrame:
     """One or two segments per valid stay, in one pass (no union, no second scan).
 
     ``cap_at_release`` ends the first segment at the release when the change comes later;
     without it the first segment runs to the day before the change, as the source's report
-    does.
+    does. Columns named in ``keep`` are carried along.
     """
     a, r, c = F.col("arrival_date"), F.col("release_date"), F.col("change_date")
     first_end = F.date_sub(c, 1)
@@ -44,8 +44,8 @@ def split_segments(valid: DataFrame, cap_at_release: bool = True) -> DataFrame:
                      lambda s: s.isNotNull() & (s["end_date"] >= s["start_date"]))
     return (valid.select(F.col("property_number").alias("property_id"),
                          F.col("property_type").alias("vehicle_type"),
-                         F.inline(parts))
-            .select(*SEGMENT_COLUMNS))
+                         *keep, F.inline(parts))
+            .select(*SEGMENT_COLUMNS, *keep))
 
 
 def expand_days(segments: DataFrame, start: date | None = None, end: date | None = None) -> DataFrame:
@@ -64,23 +64,6 @@ def expand_days(segments: DataFrame, start: date | None = None, end: date | None
                        is_small(F.col("vehicle_type")).alias("dirtbike"),
                        lo.alias("lo"), hi.alias("hi"))
                .filter(F.col("lo") <= F.col("hi")))
-    return _each_day(clipped)
-
-
-def expand_runs(segments: DataFrame, runs: list[tuple[date, date]]) -> DataFrame:
-    """Like :func:`expand_days`, for the days of several runs ``(first, last)`` that don't overlap."""
-    s, e = F.col("start_date"), F.col("end_date")
-    literal = F.array(*[F.struct(F.lit(a).alias("first"), F.lit(b).alias("last")) for a, b in runs])
-    met = F.filter(literal, lambda r: (r["first"] <= e) & (r["last"] >= s))
-    clipped = (segments
-               .select("property_id", "start_date", "end_date", "days_offset",
-                       category(F.col("code")).alias("pickupcode"),
-                       is_small(F.col("vehicle_type")).alias("dirtbike"), F.explode(met).alias("_run"))
-               .withColumns({"lo": F.greatest(s, "_run.first"), "hi": F.least(e, "_run.last")}))
-    return _each_day(clipped)
-
-
-def _each_day(clipped: DataFrame) -> DataFrame:
     days = clipped.select("*", F.explode(F.sequence("lo", "hi")).alias("date"))
     return days.select(
         "date", "property_id",

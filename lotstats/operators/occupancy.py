@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from lotstats.functions.codes import category, is_small
 from lotstats.functions.dates import as_date, is_zero, ntz
 from lotstats.operators.intervals import date_spine
+from lotstats.operators.spans import counts_per_day, month_parts
 
 # Age bands of the lot report: (label, first day, last day or None), bounds inclusive.
 AGE_BANDS = (("1-7", 1, 7), ("8-30", 8, 30), ("31-90", 31, 90), ("91-365", 91, 365), ("366+", 366, None))
@@ -29,30 +30,33 @@ def released_within_raw(df: DataFrame, first: date, last: date) -> Column:
             & (F.col("receiving_date_time") < after_last))
 
 
-def daily_on_lot(ages: DataFrame) -> DataFrame:
-    """Distinct vehicles per date of daily age rows."""
-    return ages.groupBy("date").agg(F.count_distinct("property_id").alias("on_lot"))
-
-
 def daily_flows(spark, valid: DataFrame, start: date, end: date) -> DataFrame:
     """Per date of ``[start, end]``: arrivals, releases and vehicles on the lot; quiet days are zeros.
 
-    ``valid`` are resolved, accepted stays (see :func:`lotstats.operators.stays.resolve_stays`). Each
-    stay is read once and gives a row for its arrival day and for every day on the lot, which
-    serve all three counts.
+    ``valid`` are resolved, accepted stays (see :func:`lotstats.operators.stays.resolve_stays`). A stay
+    gives a row for its arrival and its release, and one more for each end of the days that no earlier
+    stay of the vehicle covers. The vehicles on the lot are these changes added up along the calendar,
+    so no stay is written out by day.
     """
     first, last = F.lit(as_date(start)), F.lit(as_date(end))
-    arrival, release, day = F.col("arrival_date"), F.col("release_date"), F.col("date")
-    stayed = (release >= arrival) & (release >= first)
-    lot_days = F.when(stayed, F.sequence(F.greatest(arrival, first), F.least(release, last))).otherwise(F.array(arrival))
-    days = (valid.filter((arrival <= last) & (stayed | (arrival >= first)))
-            .select("property_number", arrival, release, "release_open", F.explode(lot_days).alias("date")))
-    counts = days.groupBy("date").agg(
-        F.count_if(day == arrival).alias("arrivals"),
-        F.count_if((day == release) & ~F.col("release_open")).alias("releases"),
-        F.count_distinct(F.when(release >= arrival, F.col("property_number"))).alias("on_lot"))
-    return (date_spine(spark, start, end).join(counts, "date", "left")
-            .select("date", *[F.coalesce(F.col(c), F.lit(0)).cast("bigint").alias(c) for c in ("arrivals", "releases", "on_lot")]))
+    arrival, release = F.col("arrival_date"), F.col("release_date")
+    stays = (valid.filter((arrival <= last) & ((release >= first) | (arrival >= first)))
+             .groupBy("property_number", "arrival_date", "release_date", "release_open").agg(F.count(F.lit(1)).alias("n")))
+    earlier = Window.partitionBy("property_number").orderBy("arrival_date", "release_date").rowsBetween(Window.unboundedPreceding, -1)
+    # greatest passes over nulls. A release before the arrival covers no day.
+    stays = stays.withColumn("free", F.greatest(arrival, first, F.date_add(F.max(F.when(release >= arrival, release)).over(earlier), 1)))
+    event = lambda when, day, **values: F.struct(F.when(when, day).alias("date"), *[
+        F.coalesce(values.get(c, F.lit(None)), F.lit(0)).cast("bigint").alias(c) for c in ("arrivals", "releases", "change")])
+    covers = (F.col("free") <= release) & (release >= arrival)
+    events = F.array(event(F.lit(True), arrival, arrivals=F.col("n")), event(~F.col("release_open") & (release >= arrival), release, releases=F.col("n")),
+                     event(covers, F.col("free"), change=F.lit(1)), event(covers, F.date_add(release, 1), change=F.lit(-1)))
+    daily = (stays.select(F.inline(events)).filter(F.col("date").between(first, last)).groupBy("date")
+             .agg(*[F.sum(c).alias(c) for c in ("arrivals", "releases", "change")]))
+    count = lambda c: F.coalesce(F.col(c), F.lit(0))
+    # One row per day of the window.
+    return date_spine(spark, start, end).join(daily, "date", "left").select(
+        "date", count("arrivals").alias("arrivals"), count("releases").alias("releases"),
+        F.sum(count("change")).over(Window.orderBy("date")).alias("on_lot"))
 
 
 def rolling_mean(spark, daily: DataFrame, start: date, end: date, value: str = "on_lot",
@@ -75,15 +79,14 @@ def rolling_mean(spark, daily: DataFrame, start: date, end: date, value: str = "
                     (F.coalesce(F.col("_sum"), F.lit(0)) / F.lit(float(days))).alias(f"rolling_mean_{days}d")))
 
 
-def category_share(ages: DataFrame) -> DataFrame:
-    """Per date and category: rows and their share of the date's rows.
+def category_share(spark, spans: DataFrame, start: date, end: date) -> DataFrame:
+    """Per date and category with vehicles: their number and their share of the date's vehicles.
 
-    The window runs over the per-(date, category) counts, at most nine rows per date.
+    ``spans`` are those of the age table. The share's window runs over the counts, at most nine rows per date.
     """
-    counts = ages.groupBy("date", "pickupcode").agg(F.count(F.lit(1)).alias("quantity"))
+    counts = counts_per_day(spark, spans, start, end, ("pickupcode",)).filter("quantity > 0")
     total = F.sum("quantity").over(Window.partitionBy("date"))
-    return counts.select("date", "pickupcode", F.col("quantity").cast("bigint").alias("quantity"),
-                         (F.col("quantity") / total).cast("double").alias("share"))
+    return counts.select("date", "pickupcode", "quantity", (F.col("quantity") / total).cast("double").alias("share"))
 
 
 def age_band():
@@ -167,24 +170,27 @@ def occupancy_at(valid: DataFrame, instant: datetime) -> DataFrame:
             .agg(F.count_distinct("property_number").cast("bigint").alias("vehicles")))
 
 
-def monthly_distinct_approx(ages: DataFrame, rsd: float = 0.01) -> DataFrame:
-    """Per month: an estimate of distinct vehicles (HyperLogLog++) and exact vehicle-days."""
-    return (ages.groupBy(F.trunc("date", "month").alias("month"))
+def monthly_distinct_approx(spans: DataFrame, rsd: float = 0.01) -> DataFrame:
+    """Per month: an estimate of distinct vehicles (HyperLogLog++) and exact vehicle-days, from the age table's spans."""
+    return (month_parts(spans).groupBy("month")
             .agg(F.approx_count_distinct("property_id", rsd).cast("double").alias("approx_vehicles"),
-                 F.count(F.lit(1)).cast("bigint").alias("vehicle_days")))
+                 F.sum("days").cast("bigint").alias("vehicle_days")))
 
 
-def lot_occupancy(ages: DataFrame, receiving: DataFrame, lots: DataFrame) -> DataFrame:
-    """Per date and storage lot: distinct vehicles, the lot's capacity and utilization.
+def vehicles_per_lot(spark, spans: DataFrame, receiving: DataFrame, start: date, end: date) -> DataFrame:
+    """``(date, lot_code, on_lot)`` of the storage lots with vehicles, from the age table's spans.
 
     A vehicle's lot is the smallest lot code among its arrival rows.
     """
     lot_of = receiving.groupBy(F.col("property_number").alias("property_id")).agg(F.min("lot_code").alias("lot_code"))
-    per_lot = (ages.join(lot_of, "property_id", "left").groupBy("date", "lot_code")
-               .agg(F.count_distinct("property_id").alias("on_lot")))
-    return (per_lot.join(lots.select("lot_code", "capacity"), "lot_code", "left")
-            .select("date", "lot_code", F.col("on_lot").cast("bigint"), "capacity",
-                    (F.col("on_lot") / F.col("capacity")).cast("double").alias("utilization")))
+    placed = spans.select("property_id", "first_date", "last_date").join(lot_of, "property_id", "left")
+    return counts_per_day(spark, placed, start, end, ("lot_code",), "on_lot").filter("on_lot > 0").select("date", "lot_code", "on_lot")
+
+
+def lot_occupancy(on_lots: DataFrame, lots: DataFrame) -> DataFrame:
+    """``on_lots (date, lot_code, on_lot)`` with each lot's capacity and utilization."""
+    return (on_lots.join(lots.select("lot_code", "capacity"), "lot_code", "left")
+            .select("date", "lot_code", "on_lot", "capacity", (F.col("on_lot") / F.col("capacity")).cast("double").alias("utilization")))
 
 
 def over_capacity(on_lots: DataFrame, sections: DataFrame, percent: int = 90) -> DataFrame:

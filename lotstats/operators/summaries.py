@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lotstats.functions.dates import as_date
+from lotstats.operators.spans import month_parts
 
 SUMMARY_COLUMNS = ["date", "pickupcode", "dirtbike", "quantity", "average", "medianage"]
 
@@ -47,18 +48,18 @@ def summary_rollup(ages: DataFrame) -> DataFrame:
                     "quantity", "average", "medianage"))
 
 
-def monthly_summary(ages: DataFrame, start: date, end: date) -> DataFrame:
+def monthly_summary(spans: DataFrame, start: date, end: date) -> DataFrame:
     """Per month, category and flag: vehicle-days, distinct vehicles, mean daily count, mean age.
 
-    The daily count is averaged over every calendar day of the month inside
-    ``[start, end]``, days without vehicles included.
+    ``spans`` are those of the age table, so there is one row per vehicle and month to add up, not one
+    per day. The daily count is averaged over every calendar day of the month inside ``[start, end]``,
+    days without vehicles included.
     """
     start, end = as_date(start), as_date(end)
-    month = F.trunc("date", "month")
-    grouped = ages.groupBy(month.alias("month"), "pickupcode", "dirtbike").agg(
-        F.count(F.lit(1)).alias("vehicle_days"),
+    grouped = month_parts(spans).groupBy("month", "pickupcode", "dirtbike").agg(
+        F.sum("days").cast("bigint").alias("vehicle_days"),
         F.count_distinct("property_id").alias("distinct_vehicles"),
-        F.avg("vehicle_age").alias("mean_age"))
+        (F.sum("age_sum") / F.sum("days")).alias("mean_age"))
     month_end = F.last_day("month")
     days = (F.datediff(F.least(month_end, F.lit(end)), F.greatest(F.col("month"), F.lit(start))) + 1)
     return grouped.select("month", "pickupcode", "dirtbike", "vehicle_days", "distinct_vehicles",

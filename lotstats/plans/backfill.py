@@ -20,13 +20,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lotstats.functions.dates import as_date
-from lotstats.operators.ages import age_fact, age_fact_on, audit_ages, pick_one_per_key, vehicle_ages
+from lotstats.operators.ages import age_fact, age_fact_on, audit_ages
 from lotstats.operators.intervals import AGE_COLUMNS, date_spine
 from lotstats.operators.stays import stay_records
-from lotstats.operators.summaries import SUMMARY_COLUMNS, daily_summary
+from lotstats.operators.summaries import daily_summary
 from lotstats.plans.params import AS_OF, BACKFILL_END, BACKFILL_START, MONTH_END, MONTH_START
 from lotstats.session import checkpoint_root, run_folder
-from lotstats.sinks.files import finish_commits, read_or_empty, replace_dates, upsert_partitioned, write_partitioned
+from lotstats.sinks.files import finish_commits, read_or_empty, replace_window, upsert_dates, write_partitioned
 from lotstats.sources.tables import SCHEMAS, load_sources, read_table
 
 AGE_SCHEMA = SCHEMAS["prior_ages"]
@@ -68,27 +68,11 @@ def _by_date_desc():
     return Window.orderBy(F.col("date").desc())
 
 
-def fresh_rows(spark: SparkSession, stays: DataFrame, target: DataFrame, start: date, end: date, *,
-               as_of: date, force: bool = False, stop_at_empty: bool = False,
-               only_dates: list[date] | None = None) -> DataFrame:
-    """Age-table rows of the pending dates of ``[start, end]``, one per key.
-
-    ``stop_at_empty`` processes pending dates newest first and stops at the first one with no
-    vehicles: only pending dates after the latest empty one are kept. ``only_dates`` limits the
-    run to those pending dates (the others are left for a later run).
-    """
-    # At most one row per day of the window.
-    days = [r[0] for r in pending_dates(spark, target, start, end, force).collect()]
-    if only_dates is not None:
-        days = sorted(set(days) & {as_date(d) for d in only_dates})
-    if not days:
-        return spark.createDataFrame([], AGE_SCHEMA)
-    rows = age_fact_on(stays, days, as_of=as_of)
-    if not stop_at_empty:
-        return rows
+def stop_at_first_empty(rows: DataFrame, days: list[date]) -> tuple[DataFrame, list[date]]:
+    """What a run over ``days``, newest first, has when it stops at the first day without a row."""
     rows = rows.checkpoint(eager=True)
     empty = set(days) - {r[0] for r in rows.select("date").distinct().collect()}
-    return rows.filter(F.col("date") > F.lit(max(empty))) if empty else rows
+    return rows, [d for d in days if not empty or d > max(empty)]
 
 
 def run_backfill(spark: SparkSession, stays: DataFrame, target_path: str, start: date, end: date, *,
@@ -96,15 +80,23 @@ def run_backfill(spark: SparkSession, stays: DataFrame, target_path: str, start:
                  only_dates: list[date] | None = None) -> None:
     """Merge the pending dates of ``[start, end]`` into the age table at ``target_path``.
 
-    Restart-safe: dates committed by an interrupted run are populated and are skipped
-    next time, and re-merging the same rows changes nothing.
+    ``stop_at_empty`` processes pending dates newest first and stops at the first one with no
+    vehicles. ``only_dates`` limits the run to those pending dates (the others are left for a later
+    run). Restart-safe: dates committed by an interrupted run are populated and are skipped next
+    time, and re-merging the same rows changes nothing.
     """
     checkpoint_root(spark)
     finish_commits(spark, target_path, AGE_SCHEMA)
     target = read_or_empty(spark, target_path, AGE_SCHEMA)
-    rows = fresh_rows(spark, stays, target, start, end, as_of=as_of, force=force,
-                      stop_at_empty=stop_at_empty, only_dates=only_dates)
-    upsert_partitioned(spark, target_path, rows, AGE_SCHEMA)
+    # At most one row per day of the window.
+    days = [r[0] for r in pending_dates(spark, target, start, end, force).collect()]
+    if only_dates is not None:
+        days = sorted(set(days) & {as_date(d) for d in only_dates})
+    rows_on = lambda some: age_fact_on(stays, some, as_of=as_of)
+    if stop_at_empty and days:
+        rows, days = stop_at_first_empty(rows_on(days), days)
+        rows_on = lambda some: rows.filter(F.col("date").isin(some))
+    upsert_dates(spark, target_path, rows_on, days, AGE_SCHEMA)
 
 
 def backfill_window(start: date | None = None, n_days: int | None = None, *,
@@ -203,12 +195,12 @@ def upsert_ages(spark: SparkSession, data_dir: str, start: date = MONTH_START, e
                 as_of: date = AS_OF, target: str | None = None) -> DataFrame:
     """Merge the daily ages of a window into the age table by date and vehicle.
 
-    The batch is the window's daily ages with duplicates; one row per key wins, as in the
-    age table, before the merge.
+    The batch is the window's age table, with one row per key.
     """
     path = start_target(spark, data_dir, target)
-    batch = pick_one_per_key(vehicle_ages(_stays(spark, data_dir), start, end, as_of=as_of))
-    upsert_partitioned(spark, path, batch, AGE_SCHEMA)
+    finish_commits(spark, path, AGE_SCHEMA)
+    stays, days = _stays(spark, data_dir), [start + timedelta(days=i) for i in range((end - start).days + 1)]
+    upsert_dates(spark, path, lambda some: age_fact_on(stays, some, as_of=as_of), days, AGE_SCHEMA)
     return _read_target(spark, path)
 
 
@@ -217,7 +209,7 @@ def partitioned_write(spark: SparkSession, data_dir: str, start: date = MONTH_ST
     """Replace whole dates of the age table with freshly computed rows; other dates stay."""
     path = start_target(spark, data_dir, target)
     finish_commits(spark, path, AGE_SCHEMA)
-    replace_dates(age_fact(_stays(spark, data_dir), start, end, as_of=as_of), path)
+    write_partitioned(age_fact(_stays(spark, data_dir), start, end, as_of=as_of), path)
     return _read_target(spark, path)
 
 
@@ -234,12 +226,7 @@ def summary_backfill(spark: SparkSession, data_dir: str, start: date = BACKFILL_
     run_backfill(spark, _stays(spark, data_dir), path, start, end, as_of=as_of)
     window_rows = _read_target(spark, path).filter(F.col("date").between(F.lit(as_date(start)),
                                                                          F.lit(as_date(end))))
-    summary_path = summary_target or run_folder(spark, "daily_summary")
-    summary = daily_summary(window_rows)
-    write_partitioned(summary, summary_path)
-    return (read_or_empty(spark, summary_path, summary.schema)
-            .filter(F.col("date").between(F.lit(as_date(start)), F.lit(as_date(end))))
-            .select(*SUMMARY_COLUMNS))
+    return replace_window(daily_summary(window_rows), summary_target or run_folder(spark, "daily_summary"), start, end)
 
 
 def age_table_audit(spark: SparkSession, data_dir: str, start: date = date(2025, 7, 1), end: date = BACKFILL_END,

@@ -10,7 +10,9 @@ from pyspark.sql import functions as F
 from lotstats.functions.dates import start_of_day
 from lotstats.operators import occupancy as O
 from lotstats.operators.ages import age_fact
-from lotstats.operators.stays import accepted, resolve_stays, stay_records
+from lotstats.operators.joins import broadcast_if_small
+from lotstats.operators.spans import age_spans
+from lotstats.operators.stays import accepted, resolve_stays, stay_records, window_filter
 from lotstats.plans.params import AS_OF, QUARTER_END, QUARTER_START, REPORT_DAY, YEAR_END, YEAR_START
 from lotstats.sources.tables import Sources, load_sources, read_table
 
@@ -23,6 +25,10 @@ def _facts(spark, data_dir, start, end, as_of) -> DataFrame:
     return age_fact(_stays(spark, data_dir), start, end, as_of=as_of)
 
 
+def _spans(spark, data_dir, start, end, as_of) -> DataFrame:
+    return age_spans(_stays(spark, data_dir), start, end, as_of=as_of)
+
+
 def _valid(spark, data_dir, as_of) -> DataFrame:
     return accepted(resolve_stays(_stays(spark, data_dir), as_of))
 
@@ -38,14 +44,15 @@ def rolling_occupancy_7d(spark: SparkSession, data_dir: str, start: date = QUART
                          end: date = QUARTER_END, as_of: date = AS_OF) -> DataFrame:
     """Vehicles on the lot per day with the trailing seven-day mean."""
     lead_in = start - timedelta(days=6)
-    daily = O.daily_on_lot(_facts(spark, data_dir, lead_in, end, as_of))
+    stays = _stays(spark, data_dir).filter(window_filter(lead_in, end, as_of=as_of))
+    daily = O.daily_flows(spark, accepted(resolve_stays(stays, as_of)), lead_in, end).select("date", "on_lot")
     return O.rolling_mean(spark, daily, start, end, "on_lot", 7)
 
 
 def category_share(spark: SparkSession, data_dir: str, start: date = QUARTER_START, end: date = QUARTER_END,
                    as_of: date = AS_OF) -> DataFrame:
     """Each category's share of the vehicles on the lot per day."""
-    return O.category_share(_facts(spark, data_dir, start, end, as_of))
+    return O.category_share(spark, _spans(spark, data_dir, start, end, as_of), start, end)
 
 
 def age_band_counts(spark: SparkSession, data_dir: str, start: date = QUARTER_START, end: date = QUARTER_END,
@@ -93,24 +100,25 @@ def occupancy_at_instant(spark: SparkSession, data_dir: str, instant: datetime =
 def distinct_vehicles_approx(spark: SparkSession, data_dir: str, start: date = YEAR_START,
                              end: date = YEAR_END, as_of: date = AS_OF) -> DataFrame:
     """Approximate distinct vehicles on the lot per month, with exact vehicle-days."""
-    return O.monthly_distinct_approx(_facts(spark, data_dir, start, end, as_of))
+    return O.monthly_distinct_approx(_spans(spark, data_dir, start, end, as_of))
 
 
 def lot_occupancy(spark: SparkSession, data_dir: str, start: date = QUARTER_START, end: date = QUARTER_END,
                   as_of: date = AS_OF) -> DataFrame:
     """Vehicles on each storage lot per day against the lot's capacity."""
-    from lotstats.operators.joins import broadcast_if_small
-    src = load_sources(spark, data_dir)
     lots = broadcast_if_small(read_table(spark, data_dir, "storage_lots"))
-    facts = age_fact(stay_records(src), start, end, as_of=as_of)
-    return O.lot_occupancy(facts, src.receiving, lots)
+    return O.lot_occupancy(_per_lot(spark, data_dir, start, end, as_of), lots)
+
+
+def _per_lot(spark, data_dir, start, end, as_of) -> DataFrame:
+    src = load_sources(spark, data_dir)
+    return O.vehicles_per_lot(spark, age_spans(stay_records(src), start, end, as_of=as_of), src.receiving, start, end)
 
 
 def lot_capacity_alerts(spark: SparkSession, data_dir: str, start: date = YEAR_START, end: date = YEAR_END,
                         as_of: date = AS_OF, percent: int = 90) -> DataFrame:
     """Lot days on which the vehicles exceed a share of the spaces usable that day."""
-    on_lots = lot_occupancy(spark, data_dir, start, end, as_of).select("date", "lot_code", "on_lot")
-    return O.over_capacity(on_lots, read_table(spark, data_dir, "lot_sections"), percent)
+    return O.over_capacity(_per_lot(spark, data_dir, start, end, as_of), read_table(spark, data_dir, "lot_sections"), percent)
 
 
 def late_row_dates(spark: SparkSession, data_dir: str, cutoff: datetime = datetime(2025, 12, 1),

@@ -12,8 +12,9 @@ from lotstats.operators import intervals as I
 from lotstats.operators import rosters as R
 from lotstats.operators import stays as S
 from lotstats.operators import summaries as M
+from lotstats.operators.spans import age_spans
 from lotstats.plans.params import AS_OF, QUARTER_END, QUARTER_START
-from lotstats.sinks.files import read_or_empty, write_partitioned
+from lotstats.sinks.files import replace_window
 from lotstats.session import run_folder
 from lotstats.sources.tables import load_sources
 
@@ -106,11 +107,12 @@ def age_fact(spark: SparkSession, data_dir: str, start: date = QUARTER_START,
 
 def daily_summary(spark: SparkSession, data_dir: str, start: date = QUARTER_START,
                   end: date = QUARTER_END, as_of: date = AS_OF, output: str | None = None) -> DataFrame:
-    """Per day, category and flag: count, mean and median age; written partitioned by date."""
+    """Per day, category and flag: count, mean and median age; written partitioned by date.
+
+    In an ``output`` table that has other dates, those stay, and aren't returned.
+    """
     summary = M.daily_summary(A.age_fact(_stays(spark, data_dir), start, end, as_of=as_of))
-    output = output or run_folder(spark, "daily_summary")
-    write_partitioned(summary, output)
-    return read_or_empty(spark, output, summary.schema).select(*M.SUMMARY_COLUMNS)
+    return replace_window(summary, output or run_folder(spark, "daily_summary"), start, end)
 
 
 def daily_summary_frame(spark: SparkSession, data_dir: str, start: date = QUARTER_START,
@@ -128,8 +130,7 @@ def summary_rollup(spark: SparkSession, data_dir: str, start: date = QUARTER_STA
 def monthly_summary(spark: SparkSession, data_dir: str, start: date = date(2025, 1, 1),
                     end: date = date(2025, 12, 31), as_of: date = AS_OF) -> DataFrame:
     """Monthly vehicle-days, distinct vehicles, mean daily count and mean age."""
-    ages = A.age_fact(_stays(spark, data_dir), start, end, as_of=as_of)
-    return M.monthly_summary(ages, start, end)
+    return M.monthly_summary(age_spans(_stays(spark, data_dir), start, end, as_of=as_of), start, end)
 
 
 def daily_rosters(spark: SparkSession, data_dir: str, start: date = QUARTER_START,

@@ -1,10 +1,12 @@
 """Backfill and upsert cases on hand-made age tables."""
 
 import re
-from datetime import date
+from datetime import date, timedelta
 
 import pytest
+from pyspark.sql import functions as F
 
+from lotstats.operators.ages import age_fact, age_fact_on
 from lotstats.operators import stays as S
 from lotstats.plans import backfill as B
 from lotstats.sinks.files import finish_commits, merge_rows, read_or_empty, upsert_partitioned, write_partitioned
@@ -132,7 +134,16 @@ def test_staged_rows_do_not_stay(spark, scratch):
     import pathlib
     path = f"{scratch}/ages"
     upsert_partitioned(spark, path, _table(spark, [(D[0], "A", 1, "accident", False)]), B.AGE_SCHEMA)
-    assert list(pathlib.Path(path, "_commits").iterdir()) == []
+    assert [p.name for p in pathlib.Path(path).iterdir()] == ["date=2020-01-01"]
+
+
+def test_merged_rows_are_written_once(spark, scratch, monkeypatch):
+    """A backfill over dates that the table has and lacks is a single write."""
+    path, writes = f"{scratch}/ages", []
+    write_partitioned(_table(spark, [(D[4], "OLD", 9, "nocode", False)]), path)
+    monkeypatch.setattr("lotstats.sinks.files.write_partitioned", lambda df, *a: writes.append(df) or write_partitioned(df, *a))
+    B.run_backfill(spark, S.stay_records(sources_from_stays(spark, EDGE_STAYS)), path, D[0], D[4], as_of=EDGE_AS_OF)
+    assert len(writes) == 1 and len(_content(spark, path)) == 27
 
 
 def test_backfill_after_a_first_run_without_vehicles(spark, scratch):
@@ -149,19 +160,31 @@ def test_only_pending_days_are_expanded(spark, data_root):
     stays = S.stay_records(B.load_sources(spark, f"{data_root}/sf0.001"))
     first, last = date(2016, 1, 1), date(2025, 12, 31)
     held = B.date_spine(spark, first, last).selectExpr("date", "'X' property_id", "1 vehicle_age", "'nocode' pickupcode", "false dirtbike")
-    rows = B.fresh_rows(spark, stays, held, first, last, as_of=date(2026, 1, 31))
+    days = [r.date for r in B.pending_dates(spark, held, first, last).collect()]
+    rows = age_fact_on(stays, days, as_of=date(2026, 1, 31))
     plan = rows._jdf.queryExecution().optimizedPlan().toString()
     assert "2025-12-31" in plan and "2016-01-02" in plan  # each scan has the bounds of its own day
     assert {r[0] for r in rows.select("date").distinct().collect()} <= {first, last}
 
 
+def test_scattered_days_equal_the_window(spark, data_root):
+    """Every other day of five years: a thousand separate days, in a query no longer than for one run."""
+    stays = S.stay_records(B.load_sources(spark, f"{data_root}/sf0.001"))
+    first, as_of = date(2021, 1, 1), date(2026, 1, 31)
+    days = [first + timedelta(days=i) for i in range(0, 1800, 2)]
+    some = age_fact_on(stays, days, as_of=as_of)
+    whole = age_fact(stays, first, days[-1], as_of=as_of)
+    assert len(some._jdf.queryExecution().logical().toString()) < 200_000
+    assert sorted(map(tuple, some.collect())) == sorted(map(tuple, whole.filter(F.datediff("date", F.lit(first)) % 2 == 0).collect()))
+
+
 def test_commit_cut_off_half_way_is_completed(spark, scratch):
     """Made-up state of a run that ended after it removed an old date and before it placed the new one."""
     path = f"{scratch}/ages"
     write_partitioned(_table(spark, [(D[1], "B", 2, "accident", False)]), path)
-    _table(spark, [(D[0], "A", 3, "impound", False), (D[0], "OLD", 9, "nocode", False)]).write.partitionBy("date").parquet(f"{path}/_commits/one")
-    _table(spark, [(D[3], "Z", 1, "impound", False)]).write.partitionBy("date").parquet(f"{path}/_commits/two")
-    __import__("pathlib").Path(path, "_commits/two/_SUCCESS").unlink()  # was never staged whole
+    _table(spark, [(D[0], "A", 3, "impound", False), (D[0], "OLD", 9, "nocode", False)]).write.partitionBy("date").parquet(f"{path}/.spark-staging-one")
+    _table(spark, [(D[3], "Z", 1, "impound", False)]).write.partitionBy("date").parquet(f"{path}/.spark-staging-two")
+    __import__("pathlib").Path(path, ".spark-staging-two/_SUCCESS").unlink()  # was never staged whole
     assert len(_content(spark, path)) == 1
     for _ in range(2):
         finish_commits(spark, path, B.AGE_SCHEMA)

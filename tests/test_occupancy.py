@@ -5,6 +5,7 @@ from datetime import date
 from lotstats.operators import ages as A
 from lotstats.operators import occupancy as O
 from lotstats.operators import stays as S
+from lotstats.operators.spans import age_spans
 from lotstats.sources import SCHEMAS
 from tests.fixtures import EDGE_AS_OF, EDGE_STAYS, EDGE_WINDOW, sources_from_stays
 
@@ -25,9 +26,9 @@ def test_rolling_mean_counts_missing_days_as_zero(spark):
 
 def test_vehicles_per_lot_and_full_lots(spark):
     src = sources_from_stays(spark, EDGE_STAYS)
-    facts = A.age_fact(S.stay_records(src), *EDGE_WINDOW, as_of=EDGE_AS_OF)
+    spans = age_spans(S.stay_records(src), *EDGE_WINDOW, as_of=EDGE_AS_OF)
     lots = spark.createDataFrame([("LOT-A", "A", 10, None, None)], SCHEMAS["storage_lots"])
-    on_lots = O.lot_occupancy(facts, src.receiving, lots)
+    on_lots = O.lot_occupancy(O.vehicles_per_lot(spark, spans, src.receiving, *EDGE_WINDOW), lots)
     assert {(r.date, r.on_lot, r.utilization) for r in on_lots.collect()} == set(zip(DAYS, [5, 8, 5, 4, 4], [0.5, 0.8, 0.5, 0.4, 0.4]))
     # 5 spaces until the third, 5 more on the second alone, none after: 5 of 5 and of 0 are too many, 8 of 10 are not.
     sections = [(1, "LOT-A", 5, date(2019, 1, 1), DAYS[2]), (2, "LOT-A", 5, DAYS[1], DAYS[1]), (3, "LOT-B", 99, date(2019, 1, 1), None)]

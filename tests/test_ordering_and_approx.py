@@ -43,8 +43,9 @@ def test_quantiles_within_rank_error(spark):
 def test_distinct_estimate_within_five_percent(spark):
     rows = [(date(2025, 1 + (i % 3), 1 + (i % 28)), f"P{i % 4000}") for i in range(60000)]
     ages = spark.createDataFrame(rows, "date date, property_id string")
+    spans = ages.selectExpr("property_id", "date first_date", "date last_date", "date_sub(date, 1) day_zero", "'nocode' pickupcode", "false dirtbike")
     exact = {r.m: r.n for r in ages.groupBy(F.trunc("date", "month").alias("m"))
              .agg(F.count_distinct("property_id").alias("n")).collect()}
-    for r in O.monthly_distinct_approx(ages).collect():
+    for r in O.monthly_distinct_approx(spans).collect():
         assert abs(r.approx_vehicles - exact[r.month]) <= 0.05 * exact[r.month]
         assert r.vehicle_days == 20000
