@@ -5,6 +5,9 @@ key linking every property number that carries it. Pairs are never listed: each
 reduced to its smallest label, so a key shared by a third of all rows costs one partial
 aggregate, not a quadratic number of edges.
 
+A key with very many members is divided first: each part gets a key of its own, and the parts' smallest
+nodes share one more. The components are the same, and no task gets all members of one key.
+
 Labels start as the node itself. Each round takes, per group key, the minimum label of its
 members, gives every node the minimum over its groups, and then lets each node jump to its
 label's own label (pointer jumping), which shortens long chains geometrically. Each node
@@ -18,8 +21,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from lotstats.operators.joins import broadcast_if_small
 from lotstats.session import checkpoint_root
 
+#: Members of a key from which it is divided, and which its parts have on average.
+KEY_MEMBERS = 10_000
+
 
 def link_keys(identification: DataFrame) -> DataFrame:
     """``(node, key)`` pairs: one per distinct property number and non-null VIN or plate."""
@@ -32,13 +39,24 @@ def link_keys(identification: DataFrame) -> DataFrame:
     return vin.unionByName(plate).distinct()
 
 
-def connected_components(members: DataFrame) -> DataFrame:
+def divide_large_keys(members: DataFrame, most: int) -> DataFrame:
+    """``members (node, key)`` with the same components, in which no key has many more than ``most`` nodes."""
+    large = members.groupBy("key").agg(F.ceil(F.count(F.lit(1)) / most).alias("parts")).filter("parts > 1").checkpoint()
+    if not large.limit(1).count():
+        return members
+    part = F.pmod(F.xxhash64("node"), F.col("parts"))
+    divided = members.join(broadcast_if_small(large), "key", "left").select("node", F.struct("key", part.alias("part")).alias("key"))
+    heads = divided.filter("key.part is not null").groupBy("key").agg(F.min("node").alias("node"))
+    return divided.unionByName(heads.select("node", F.struct("key.key", F.lit(None).cast("bigint").alias("part")).alias("key")))
+
+
+def connected_components(members: DataFrame, key_members: int = KEY_MEMBERS) -> DataFrame:
     """``(node, component)`` for every node of ``members (node, key)``; component = smallest node.
 
     Labels only ever fall, so the rounds end by themselves, however long a chain is.
     """
     checkpoint_root(members.sparkSession)
-    members = members.checkpoint(eager=True)
+    members = divide_large_keys(members.checkpoint(eager=True), key_members).checkpoint(eager=True)
     labelled = members.withColumn("label", F.col("node"))
     while True:
         group_min = labelled.groupBy("key").agg(F.min("label").alias("glabel"))

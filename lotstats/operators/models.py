@@ -1,141 +1,66 @@
-"""Predictive models built from grouped aggregates: dwell time and daily occupancy.
+"""Forecast of the vehicles on the lot, with a range, from the changes from one day to the next.
 
-Both are trained with Spark aggregations, so training scales like any ``groupBy``, and both
-keep the fitted model as a small DataFrame (one row per cell or category), which is then
-joined to the rows to score.
-
-* **Dwell time.** The predicted stay of a newly arrived vehicle is the median dwell of
-  completed stays that looked the same at arrival: same category of the arrival code,
-  same small-vehicle flag, same tow company. Each cell is blended with the coarser one (category
-  and flag, then category, then all stays) by its number of stays, so every stay counts.
-* **Occupancy.** For each category, a level, a linear trend and a weekday effect from all loaded
-  days, with weights that fall with a day's age, projected over the forecast horizon. The weekday effects are the mean
-  residual of each weekday, centred so that they sum to zero over a week: they shape the
-  week but leave the level to the recent days.
+The number of vehicles hardly returns to a fixed level: tomorrow's is today's plus a change. For each
+category, the expected change is a drift, an effect of the weekday and one of the season. They are fitted
+by weighted least squares on all daily changes, from sums that one aggregation makes. The forecast adds
+the expected changes to the last day's number. How far such a forecast can be off is read from how far
+the number moved within as many days before.
 """
 
 from __future__ import annotations
 
 from datetime import date, timedelta
+from math import pi
 
-from pyspark.sql import DataFrame, Window
+import numpy as np
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from lotstats.functions.codes import category, is_small
 from lotstats.functions.dates import as_date
-from lotstats.operators.joins import broadcast_if_small
-from lotstats.session import checkpoint_root
-
-# Backoff levels of the dwell model, finest first.
-DWELL_LEVELS = (("category", "dirtbike", "tow_company_code"), ("category", "dirtbike"), ("category",), ())
-# Completed stays at which a cell's own median weighs as much as the coarser cell's prediction.
-EVEN_STAYS = 100
-
 
-def arrival_features(valid_with_company: DataFrame) -> DataFrame:
-    """What is known when a vehicle arrives: the category of its first code, its size, its tow company."""
-    first_code = F.when(F.col("change_date").isNotNull(), F.col("original_pickup_code")).otherwise(F.col("pickup_code"))
-    return valid_with_company.select(
-        "property_number", "arrival_date", "release_date", "release_open", "tow_company_code",
-        category(first_code).alias("category"), is_small(F.col("property_type")).alias("dirtbike"),
-        (F.datediff("release_date", "arrival_date") + 1).cast("int").alias("dwell_days"))
+#: Days after which a past change weighs half as much.
+HALF_LIFE = 1500
+#: How strongly weekday and season are held towards no effect, as a share of all changes' weight.
+SHRINKAGE = 0.1
+#: Days before the last one whose movements give the range.
+RANGE_DAYS = 730
+#: Standard deviations to either side within which four of five forecasts fall.
+RANGE_WIDTH = 1.2816
 
 
-def completed(features: DataFrame) -> DataFrame:
-    """Stays with a real release on or after the arrival: the training population."""
-    return features.filter(~F.col("release_open") & (F.col("dwell_days") >= 1))
+def _features(day: Column) -> list[Column]:
+    """A constant, six weekdays against Sunday, and the season as a wave over the year."""
+    weekday, angle = F.weekday(day), F.dayofyear(day) * (2 * pi / 365.25)
+    sunday = (weekday == 6).cast("double")
+    return [F.lit(1.0), *[(weekday == k).cast("double") - sunday for k in range(6)], F.sin(angle), F.cos(angle)]
 
 
-def dwell_cells(features: DataFrame) -> DataFrame:
-    """Every backoff cell in one pass: the median dwell and number of completed stays per cell.
+def forecast_occupancy(counts: DataFrame, last_day: date, horizon_days: int) -> DataFrame:
+    """``(date, pickupcode, forecast_quantity, lower, upper)`` for each of ``horizon_days`` days after ``last_day``.
 
-    One ``rollup`` over (category, dirtbike, tow company) computes all levels of
-    ``DWELL_LEVELS`` as grouping sets of a single aggregation; ``level`` is the level's
-    index. Stays not yet completed add no dwell, but their profiles appear, with a count of
-    0. The median's buffer is a value-to-count map, so a huge cell stays small before the
-    shuffle. There is one row per cell, so the table is checkpointed for the lookups.
+    ``counts`` holds every date of the history for each category, days without vehicles included. Four
+    of five numbers are expected between ``lower`` and ``upper``. Nothing is forecast below zero.
     """
-    done = ~F.col("release_open") & (F.col("dwell_days") >= 1)
-    keys = DWELL_LEVELS[0]
-    gid = F.grouping_id(*keys)
-    cells = features.rollup(*keys).agg(F.median(F.when(done, F.col("dwell_days"))).alias("median_days"),
-                                       F.count_if(done).alias("stays"), gid.alias("_gid"))
-    # grouping_id sets one bit per rolled-up column, last column lowest.
-    level = F.when(F.col("_gid") == 0, 0).when(F.col("_gid") == 1, 1).when(F.col("_gid") == 3, 2).otherwise(3)
-    checkpoint_root(features.sparkSession)
-    return cells.select(*keys, "median_days", "stays", level.alias("level")).checkpoint(eager=True)
-
-
-def model_tables(cells: DataFrame) -> list[DataFrame]:
-    """The cells of :func:`dwell_cells` as one table per backoff level, finest first."""
-    return [cells.filter(F.col("level") == level)
-            .select(*keys, F.col("median_days").alias(f"_med{level}"), F.col("stays").alias(f"_n{level}"))
-            for level, keys in enumerate(DWELL_LEVELS)]
-
-
-def fit_dwell_model(training: DataFrame) -> list[DataFrame]:
-    """One table per backoff level: cell keys, median dwell and the number of stays."""
-    return model_tables(dwell_cells(training))
-
-
-def predict_dwell(model: list[DataFrame], rows: DataFrame, even_stays: float = EVEN_STAYS) -> DataFrame:
-    """``rows`` with ``predicted_days``: from the coarsest cell to the finest, each blended in by its stays."""
-    *finer, coarsest = model
-    overall = coarsest.first()
-    predicted = F.lit(overall[0] if overall else None).cast("double")
-    scored = rows
-    for level, (keys, table) in enumerate(zip(DWELL_LEVELS, finer)):
-        scored = scored.join(broadcast_if_small(table), list(keys), "left")
-    for level in reversed(range(len(finer))):
-        median, stays = F.col(f"_med{level}"), F.col(f"_n{level}")
-        predicted = F.coalesce((stays * median + even_stays * predicted) / (stays + even_stays), predicted)
-    return scored.withColumn("predicted_days", predicted).drop(*[c for i in range(len(finer)) for c in (f"_med{i}", f"_n{i}")])
-
-
-def daily_counts(ages: DataFrame) -> DataFrame:
-    """Vehicles per date and category of daily age rows."""
-    return ages.groupBy("date", "pickupcode").agg(F.count(F.lit(1)).alias("quantity"))
-
-
-# Days after which a past day weighs half as much for the level, and for the trend and the weekdays.
-LEVEL_HALF_LIFE = 7
-TREND_HALF_LIFE = 90
-
-
-def fit_occupancy(counts: DataFrame, last_day: date, level_half_life: float = LEVEL_HALF_LIFE,
-                  trend_half_life: float = TREND_HALF_LIFE) -> tuple[DataFrame, DataFrame]:
-    """Per category level and slope, and per (category, weekday) residual.
-
-    ``counts`` holds every (date, category) of the history up to ``last_day``, zeros included.
-    Days are counted from ``last_day``; the level is that of the day ``anchor``.
-    """
-    t = F.datediff("date", F.lit(as_date(last_day))).cast("double")
-    indexed = counts.select("date", "pickupcode", t.alias("t"), F.col("quantity").cast("double").alias("y"),
-                            F.pow(F.lit(2.0), t / level_half_life).alias("recent"), F.pow(F.lit(2.0), t / trend_half_life).alias("w"))
-    total = lambda x: F.sum(F.col("w") * x)
-    w, wt, wy = F.sum("w"), total(F.col("t")), total(F.col("y"))
-    slope = F.try_divide(w * total(F.col("t") * F.col("y")) - wt * wy, w * total(F.col("t") * F.col("t")) - wt * wt)
-    trend = indexed.groupBy("pickupcode").agg(
-        F.coalesce(slope, F.lit(0.0)).alias("slope"), (F.sum(F.col("recent") * F.col("y")) / F.sum("recent")).alias("level"),
-        (F.sum(F.col("recent") * F.col("t")) / F.sum("recent")).alias("anchor"))
-    fitted = F.col("level") + F.col("slope") * (F.col("t") - F.col("anchor"))
-    resid = (indexed.join(trend, "pickupcode").withColumn("r", F.col("y") - fitted)
-             .groupBy("pickupcode", F.dayofweek("date").alias("dow")).agg((F.sum(F.col("w") * F.col("r")) / F.sum("w")).alias("_effect")))
-    # At most seven rows per category reach this window.
-    week_mean = F.avg("_effect").over(Window.partitionBy("pickupcode"))
-    weekday = resid.select("pickupcode", "dow", (F.col("_effect") - week_mean).alias("weekday_effect"))
-    return trend, weekday
-
-
-def forecast_occupancy(trend: DataFrame, weekday: DataFrame, last_day: date, horizon_days: int) -> DataFrame:
-    """Forecast per category for each of ``horizon_days`` days after ``last_day``, never below zero."""
-    last_day = as_date(last_day)
-    future = trend.select("*", F.explode(F.sequence(F.lit(last_day + timedelta(days=1)),
-                                                    F.lit(last_day + timedelta(days=horizon_days)))).alias("date"))
-    t = F.datediff(future["date"], F.lit(last_day)).cast("double")
-    joined = future.join(weekday, (future["pickupcode"] == weekday["pickupcode"])
-                         & (F.dayofweek(future["date"]) == weekday["dow"]), "left")
-    value = (future["level"] + future["slope"] * (t - future["anchor"])
-             + F.coalesce(weekday["weekday_effect"], F.lit(0.0)))
-    return joined.select(future["date"], future["pickupcode"],
-                         F.greatest(value, F.lit(0.0)).alias("forecast_quantity"))
+    last_day, spark = as_date(last_day), counts.sparkSession
+    future = [last_day + timedelta(days=k) for k in range(1, horizon_days + 1)]
+    history = counts.filter(F.col("date") <= F.lit(last_day))
+    calendar = Window.partitionBy("pickupcode").orderBy("date")
+    age = F.datediff(F.lit(last_day), "date")
+    moved = lambda k: F.col("quantity") - F.lag("quantity", k).over(calendar)
+    changes = history.select("pickupcode", "date", "quantity", F.pow(F.lit(0.5), age / HALF_LIFE).alias("w"), age.alias("age"), *[moved(k).alias(f"d{k}") for k in range(1, horizon_days + 1)])
+    x = _features(F.col("date"))
+    known = lambda value: F.sum(F.when(F.col("d1").isNotNull(), F.col("w") * value))
+    recent = F.col("age") < RANGE_DAYS
+    fits = changes.groupBy("pickupcode").agg(
+        F.max_by("quantity", "date").alias("last"), F.array(*[known(a * b) for a in x for b in x]).alias("xx"), F.array(*[known(a * F.col("d1")) for a in x]).alias("xy"),
+        F.array(*[F.coalesce(F.stddev_pop(F.when(recent, F.col(f"d{k}"))), F.lit(0.0)) for k in range(1, horizon_days + 1)]).alias("spread")).collect()
+    days = np.array(spark.createDataFrame([(d,) for d in future], "date date").orderBy("date").select(*_features(F.col("date"))).collect(), float)
+    rows = []
+    for fit in fits:  # one for each category
+        effects = np.zeros(len(x))
+        if fit.xx[0]:
+            hold = np.diag([0.0] + [SHRINKAGE * fit.xx[0]] * (len(x) - 1))
+            effects = np.linalg.solve(np.array(fit.xx, float).reshape(len(x), -1) + hold, np.array(fit.xy, float))
+        value, width = fit["last"] + np.cumsum(days @ effects), RANGE_WIDTH * np.array(fit.spread)
+        rows += zip(future, [fit.pickupcode] * horizon_days, *(np.maximum(v, 0).tolist() for v in (value, value - width, value + width)))
+    return spark.createDataFrame(rows, "date date, pickupcode string, forecast_quantity double, lower double, upper double")

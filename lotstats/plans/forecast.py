@@ -3,62 +3,60 @@
 from __future__ import annotations
 
 from datetime import date, timedelta
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lotstats.functions.dates import is_zero
+from lotstats.operators import dwell as D
 from lotstats.operators import models as M
-from lotstats.operators.ages import age_fact
+from lotstats.operators.spans import age_spans, counts_per_day
 from lotstats.operators.stays import accepted, resolve_stays, stay_records
 from lotstats.plans.params import AS_OF
 from lotstats.session import checkpoint_root
-from lotstats.sources.tables import Sources, load_sources
+from lotstats.sources.tables import Sources, load_sources, read_table
 
+#: Of this many parts of the stays, one is held out to judge the dwell model.
+FOLDS = 5
+#: Stays are compared up to this length when the model is judged, so that a vehicle still there after it counts, too.
+JUDGED_DAYS = 365
 
-def _features(spark: SparkSession, data_dir: str, as_of: date) -> DataFrame:
-    """Arrival-time features of every valid stay, with its tow company and dwell so far."""
+
+def _profiles(spark: SparkSession, data_dir: str, as_of: date) -> DataFrame:
+    """Every valid stay with what was noted of the vehicle on arrival."""
     src = load_sources(spark, data_dir)
-    rec = src.receiving.select("property_number", "receiving_date_time", "pickup_code",
-                               "pickup_code_change_date", "original_pickup_code", "tow_company_code")
+    rec = src.receiving.select("receipt_id", "property_number", "receiving_date_time", "pickup_code", "pickup_code_change_date", "original_pickup_code")
     stays = (rec.join(src.release.select("property_number", "release_date_time"), "property_number")
              .join(src.identification.select("property_number", "property_type"), "property_number"))
-    return M.arrival_features(accepted(resolve_stays(stays, as_of, keep=("tow_company_code",))))
-
-
-def dwell_model_split(spark: SparkSession, data_dir: str, cutoff: date = date(2025, 1, 1),
-                      as_of: date = AS_OF) -> tuple[DataFrame, DataFrame]:
-    """Completed stays arrived before ``cutoff`` (training) and on or after it (held out)."""
-    done = M.completed(_features(spark, data_dir, as_of))
-    return (done.filter(F.col("arrival_date") < F.lit(cutoff)),
-            done.filter(F.col("arrival_date") >= F.lit(cutoff)))
+    return D.arrival_profiles(accepted(resolve_stays(stays, as_of, keep=("receipt_id",))), read_table(spark, data_dir, "arrival_checks"))
 
 
 def dwell_time_model(spark: SparkSession, data_dir: str, as_of: date = AS_OF) -> DataFrame:
-    """The fitted dwell model: predicted days on the lot for every arrival profile.
+    """The fitted dwell model: days on the lot to expect for every profile of a newly arrived vehicle.
 
-    One row per (category of the arrival code, small-vehicle flag, tow company) seen among
-    valid stays, with the predicted dwell of a vehicle arriving with that profile and the
-    completed stays behind the profile. A new arrival is scored by a join on the three columns, or with
-    :func:`lotstats.operators.models.predict_dwell`.
+    ``predicted_days`` is when half of such vehicles have left, ``lower_days`` and ``upper_days`` when a
+    tenth and nine tenths have. A profile is what was noted on arrival; rows in which its last parts are
+    null serve profiles not seen before. ``level`` counts the parts that aren't. New arrivals are scored
+    with :func:`lotstats.operators.dwell.predict_dwell`.
     """
-    cells = M.dwell_cells(_features(spark, data_dir, as_of))
-    profiles = cells.filter(F.col("level") == 0).select(
-        "category", "dirtbike", "tow_company_code", F.col("stays").alias("completed_stays"))
-    scored = M.predict_dwell(M.model_tables(cells), profiles)
-    return scored.select("category", "dirtbike", "tow_company_code", "predicted_days",
-                         F.col("completed_stays").cast("bigint"))
+    return D.fit_dwell(D.observed(_profiles(spark, data_dir, as_of), as_of))
 
 
-def evaluate_dwell_model(spark: SparkSession, data_dir: str, cutoff: date = date(2025, 1, 1),
-                         as_of: date = AS_OF) -> DataFrame:
-    """Held-out accuracy: mean absolute error of the model and of the overall training median."""
-    train, test = dwell_model_split(spark, data_dir, cutoff, as_of)
-    scored = M.predict_dwell(M.fit_dwell_model(train), test)
-    overall = train.agg(F.median("dwell_days")).first()[0]
-    return scored.agg(F.avg(F.abs(F.col("predicted_days") - F.col("dwell_days"))).alias("model_mae"),
-                      F.avg(F.abs(F.lit(overall) - F.col("dwell_days"))).alias("median_mae"),
-                      F.count(F.lit(1)).alias("stays"))
+def evaluate_dwell_model(spark: SparkSession, data_dir: str, as_of: date = AS_OF) -> DataFrame:
+    """Mean absolute error on held-out stays of the model and of the overall median, and how many ended within the range.
+
+    Judged are stays that began at least ``JUDGED_DAYS`` before ``as_of``; longer ones count as that long.
+    """
+    stays = D.observed(_profiles(spark, data_dir, as_of), as_of).withColumn("held_out", F.pmod(F.xxhash64("receipt_id"), F.lit(FOLDS)) == 0)
+    training = stays.filter(~F.col("held_out"))
+    median = training.filter("left").agg(F.median("days")).first()[0]
+    judged = stays.filter(F.col("held_out") & (F.datediff(F.lit(as_of), "arrival_date") >= JUDGED_DAYS))
+    capped = lambda days: F.least(days, F.lit(JUDGED_DAYS))
+    error = lambda days: F.avg(F.abs(capped(days) - capped(F.col("days"))))
+    return D.predict_dwell(D.fit_dwell(training), judged).agg(
+        error(F.col("predicted_days")).alias("model_error"), error(F.lit(median)).alias("median_error"),
+        F.avg(capped(F.col("days")).between(capped(F.col("lower_days")), capped(F.col("upper_days"))).cast("int")).alias("within_range"), F.count(F.lit(1)).alias("stays"))
 
 
 def loaded_days(src: Sources) -> tuple[date, date]:
@@ -71,47 +69,32 @@ def loaded_days(src: Sources) -> tuple[date, date]:
     return tuple(real.agg(F.min(F.to_date(recv)), F.max(F.to_date(recv))).first())
 
 
-def history_counts(spark: SparkSession, stays: DataFrame, start: date, end: date) -> DataFrame:
-    """Daily vehicles per category over ``[start, end]``, zero-filled, as of ``end``.
-
-    The counts feed the category list, the zero fill, the trend and the weekday effects;
-    they hold one row per day and category, so they are checkpointed once rather than
-    expanding the stays for each use.
-    """
+def history_counts(spark: SparkSession, data_dir: str, last_day: date | None = None) -> tuple[DataFrame, date]:
+    """Vehicles per category on every loaded day up to ``last_day``, and that day; checkpointed, for they are few rows."""
+    src = load_sources(spark, data_dir)
+    first, loaded = loaded_days(src)
+    last = last_day or loaded
     checkpoint_root(spark)
-    counts = M.daily_counts(age_fact(stays, start, end, as_of=end)).checkpoint(eager=True)
-    categories = counts.select("pickupcode").distinct()
-    grid = categories.select("pickupcode", F.explode(F.sequence(F.lit(start), F.lit(end))).alias("date"))
-    return (grid.join(counts, ["date", "pickupcode"], "left")
-            .select("date", "pickupcode", F.coalesce("quantity", F.lit(0)).alias("quantity")))
+    return counts_per_day(spark, age_spans(stay_records(src), first, last, as_of=last), first, last, ("pickupcode",)).checkpoint(), last
 
 
 def occupancy_forecast(spark: SparkSession, data_dir: str, horizon_days: int = 28, last_day: date | None = None) -> DataFrame:
-    """Daily vehicle counts per category forecast for ``horizon_days`` after the last loaded day."""
-    src = load_sources(spark, data_dir)
-    first_day, loaded = loaded_days(src)
-    last_day = last_day or loaded
-    counts = history_counts(spark, stay_records(src), first_day, last_day)
-    trend, weekday = M.fit_occupancy(counts, last_day)
-    return M.forecast_occupancy(trend, weekday, last_day, horizon_days)
+    """Daily vehicle counts per category for ``horizon_days`` after the last loaded day, with the range of four in five."""
+    counts, last = history_counts(spark, data_dir, last_day)
+    return M.forecast_occupancy(counts, last, horizon_days)
 
 
-def backtest_occupancy(spark: SparkSession, data_dir: str, horizon_days: int = 28,
-                       last_day: date | None = None) -> DataFrame:
-    """Held-out accuracy of the forecast over its last ``horizon_days``, against a flat last-value forecast."""
-    src = load_sources(spark, data_dir)
-    first_day, loaded = loaded_days(src)
-    last_day = last_day or loaded
-    cut = last_day - timedelta(days=horizon_days)
-    stays = stay_records(src)
-    train = history_counts(spark, stays, first_day, cut)
-    actual = (M.daily_counts(age_fact(stays, cut + timedelta(days=1), last_day, as_of=last_day))
-              .withColumnRenamed("quantity", "actual"))
-    trend, weekday = M.fit_occupancy(train, cut)
-    fc = M.forecast_occupancy(trend, weekday, cut, horizon_days)
-    last_value = train.filter(F.col("date") == F.lit(cut)).select("pickupcode", F.col("quantity").alias("naive"))
-    joined = fc.join(actual, ["date", "pickupcode"], "left").join(last_value, "pickupcode", "left")
-    a = F.coalesce("actual", F.lit(0))
-    return joined.agg(F.avg(F.abs(F.col("forecast_quantity") - a)).alias("model_mae"),
-                      F.avg(F.abs(F.coalesce("naive", F.lit(0)) - a)).alias("naive_mae"),
-                      F.count(F.lit(1)).alias("points"))
+def backtest_occupancy(spark: SparkSession, data_dir: str, horizon_days: int = 28, windows: int = 6, step_days: int = 60) -> DataFrame:
+    """Accuracy of forecasts made on earlier days, each from what was known then.
+
+    Per last known day ``cut``: mean absolute error of the forecast and of the last value, and the share
+    of the true counts within the range.
+    """
+    counts, last = history_counts(spark, data_dir)
+    cuts = [last - timedelta(days=horizon_days + i * step_days) for i in range(windows)]
+    made = reduce(DataFrame.unionByName, [M.forecast_occupancy(counts, cut, horizon_days).withColumn("cut", F.lit(cut)) for cut in cuts])
+    naive = counts.select(F.col("date").alias("cut"), "pickupcode", F.col("quantity").alias("last_value"))
+    actual = F.col("quantity")
+    return (made.join(counts, ["date", "pickupcode"]).join(naive, ["cut", "pickupcode"]).groupBy("cut")
+            .agg(F.avg(F.abs(F.col("forecast_quantity") - actual)).alias("model_error"), F.avg(F.abs(F.col("last_value") - actual)).alias("last_value_error"),
+                 F.avg(actual.between(F.floor("lower"), F.ceil("upper")).cast("int")).alias("within_range")))

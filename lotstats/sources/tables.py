@@ -39,6 +39,8 @@ SCHEMAS: dict[str, StructType] = {
         ("lot_code", S), ("lot_name", S), ("capacity", I), ("opened_on", D), ("closed_on", D)),
     "prior_ages": _schema(
         ("date", D), ("property_id", S), ("vehicle_age", I), ("pickupcode", S), ("dirtbike", B)),
+    "arrival_checks": _schema(
+        ("receipt_id", L), ("damage_grade", I), ("estimated_value", I), ("keys_present", B), ("owner_reached", B), ("lien_reported", B)),
     "lot_sections": _schema(("section_id", L), ("lot_code", S), ("spaces", I), ("usable_from", D), ("usable_to", D)),
     "stay_changes": _schema(
         ("change_seq", L), ("op", S), ("receipt_id", L), ("property_number", S), ("receiving_date_time", TS), ("release_date_time", TS),
@@ -53,6 +55,7 @@ KEYS = {
     "tow_companies": "tow_company_code",
     "storage_lots": "lot_code",
     "prior_ages": "property_id",
+    "arrival_checks": "receipt_id",
     "lot_sections": "section_id",
     "stay_changes": "receipt_id",
 }

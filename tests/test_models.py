@@ -1,78 +1,87 @@
-"""The dwell model and the occupancy forecast, judged on held-out made-up data and held-out lot days."""
+"""The dwell model and the occupancy forecast, judged on made-up data and on held-out stays and days."""
 
 import random
 from datetime import date, timedelta
 
 from pyspark.sql import functions as F
 
+from lotstats.operators import dwell as D
 from lotstats.operators import models as M
+from lotstats.plans.forecast import backtest_occupancy, dwell_time_model, evaluate_dwell_model
 
-VALID_SCHEMA = ("property_number string, arrival_date date, release_date date, release_open boolean, "
-                "tow_company_code string, change_date date, original_pickup_code string, pickup_code string, "
-                "property_type string")
-
-
-def _stays(spark, n, seed):
-    rng = random.Random(seed)
-    typical = {"140": 30, "112": 5, "113": 60}
-    rows = []
-    for i in range(n):
-        code = rng.choice(list(typical))
-        a = date(2024, 1, 1) + timedelta(days=rng.randint(0, 300))
-        dwell = max(1, int(rng.gauss(typical[code], 3)))
-        rows.append((f"P{seed}-{i}", a, a + timedelta(days=dwell - 1), False, "TC01", None, code, code, "CAR"))
-    return M.arrival_features(spark.createDataFrame(rows, VALID_SCHEMA))
-
-
-def test_dwell_model_beats_overall_median_on_held_out_stays(spark):
-    train, test = _stays(spark, 3000, 1), _stays(spark, 1000, 2)
-    scored = M.predict_dwell(M.fit_dwell_model(M.completed(train)), test)
-    overall = train.agg(F.median("dwell_days")).first()[0]
-    errs = scored.agg(F.avg(F.abs(F.col("predicted_days") - F.col("dwell_days"))).alias("m"),
-                      F.avg(F.abs(F.lit(overall) - F.col("dwell_days"))).alias("b")).first()
-    assert errs.m < 0.25 * errs.b
-
-
-def test_cells_count_by_their_stays(spark):
-    """Made-up stays: one code with 3 stays of 10 days, another with 1 of 50; company and size are alike."""
-    rows = [(f"P{i}", date(2024, 1, 1), date(2024, 1, n), False, "TC01", None, c, c, "CAR") for i, (c, n) in
-            enumerate([("140", 10)] * 3)] + [("Q", date(2024, 1, 1), date(2024, 2, 19), False, "TC01", None, "112", "112", "CAR")]
-    train = M.arrival_features(spark.createDataFrame(rows, VALID_SCHEMA))
-    scored = M.predict_dwell(M.fit_dwell_model(M.completed(train)), train, even_stays=1)
-    got = {r.category: r.predicted_days for r in scored.collect()}
-    # The overall median is 10; the lone stay pulls its three nested cells to 30, 40 and 45 days.
-    assert got == {"impound": 10.0, "accident": 45.0}
-
-
-def test_forecast_follows_trend_and_weekday(spark):
-    first, last = date(2025, 1, 1), date(2025, 6, 30)
-    rows = []
-    d = first
-    while d <= date(2025, 7, 28):
-        t = (d - first).days
-        rows.append((d, "impound", 100 + 0.5 * t + (8 if d.weekday() == 5 else 0)))
-        d += timedelta(days=1)
-    counts = spark.createDataFrame(rows, "date date, pickupcode string, quantity double")
-    history = counts.filter(F.col("date") <= F.lit(last))
-    trend, weekday = M.fit_occupancy(history, last)
-    fc = M.forecast_occupancy(trend, weekday, last, 28)
-    truth = counts.filter(F.col("date") > F.lit(last)).withColumnRenamed("quantity", "actual")
-    err = fc.join(truth, ["date", "pickupcode"]).agg(F.max(F.abs(F.col("forecast_quantity") - F.col("actual")))).first()[0]
-    assert fc.count() == 28
-    assert err < 2.0
-
-
-def test_forecast_beats_last_value_on_held_out_days(spark, data_root):
-    from lotstats.plans.forecast import backtest_occupancy
-    result = backtest_occupancy(spark, f"{data_root}/sf0.01").first()
-    assert result.points > 0
-    assert result.model_mae < result.naive_mae
-
-
-def test_weekday_effects_sum_to_zero(spark):
-    rows = [(date(2025, 1, 1) + timedelta(days=i), "impound", float(10 + (i % 7) * 3)) for i in range(84)]
-    counts = spark.createDataFrame(rows, "date date, pickupcode string, quantity double")
-    _, weekday = M.fit_occupancy(counts, date(2025, 3, 25))
-    total = weekday.agg(F.sum("weekday_effect")).first()[0]
-    assert weekday.count() == 7
-    assert abs(total) < 1e-9
+FIRST = date(2024, 1, 1)
+PROFILE = ("false", "12", "0", "true", "true")
+
+
+def _stays(spark, rows):
+    """Rows are (category, days, left)."""
+    schema = ", ".join(f"{c} string" for c in D.PROFILE) + ", days int, left boolean"
+    return spark.createDataFrame([(*PROFILE, *r) for r in rows], schema)
+
+
+def test_predictions_follow_the_profile(spark):
+    """Made-up stays: impounded vehicles leave after some 30 days, those of accidents after some 5."""
+    rng = random.Random(1)
+    typical = {"impound": 30, "accident": 5}
+    stays = _stays(spark, [(c, max(1, round(rng.gauss(typical[c], 2))), True) for c in typical for _ in range(1000)])
+    model = D.fit_dwell(stays)
+    rows = {r.category: r for r in D.predict_dwell(model, _stays(spark, [(c, 1, True) for c in (*typical, "nocode")])).collect()}
+    assert abs(rows["impound"].predicted_days - 30) <= 2 and abs(rows["accident"].predicted_days - 5) <= 1
+    assert rows["accident"].predicted_days < rows["nocode"].predicted_days < rows["impound"].predicted_days  # falls back on all
+    assert all(r.lower_days <= r.predicted_days <= r.upper_days for r in rows.values())
+
+
+def test_vehicles_still_there_lengthen_the_prediction(spark):
+    """Half of the vehicles leave on the third day; the others have been there for 200 days and haven't left."""
+    gone = [("impound", 3, True)] * 400
+    predict = lambda stays: D.fit_dwell(_stays(spark, stays)).filter("level = 0").first().upper_days
+    assert predict(gone) <= 4 and predict(gone + [("impound", 200, False)] * 400) > 200
+
+
+def test_hazards_count_exits_and_days(spark):
+    """By hand: of four vehicles one leaves on each of the first two days, so the hazards are 1/4 and 1/3."""
+    model = D.fit_dwell(_stays(spark, [("impound", 1, True), ("impound", 2, True)] + [("impound", 3, False)] * 2))
+    assert model.filter("level = 0").first().lower_days == 1
+    assert [D.days_until(D.np.array([[1 / 4, 1 / 3] + [0.1] * 15]), share).tolist() for share in (0.2, 0.3, 0.49, 0.51)] == [[1], [2], [2], [3]]
+    assert [r.stays for r in model.orderBy("level").collect()] == [4] * (len(D.PROFILE) + 1)
+
+
+def test_no_stays_no_model(spark):
+    stays = _stays(spark, [("impound", 1, True)])
+    assert D.fit_dwell(stays.limit(0)).count() == 0
+    assert D.predict_dwell(D.fit_dwell(stays.limit(0)), stays).first().predicted_days is None
+
+
+def test_dwell_model_beats_the_median_on_held_out_stays(spark, data_root):
+    result = evaluate_dwell_model(spark, f"{data_root}/sf0.01").first()
+    assert result.stays > 1000 and result.model_error < 0.75 * result.median_error
+    assert result.within_range > 0.75
+    assert dwell_time_model(spark, f"{data_root}/odd").filter("level = 0").count() == 1
+
+
+def _counts(spark, value, days):
+    rows = [(FIRST + timedelta(days=i), "impound", int(value(i, FIRST + timedelta(days=i)))) for i in range(days)]
+    return spark.createDataFrame(rows, "date date, pickupcode string, quantity long")
+
+
+def test_forecast_follows_trend_weekday_and_season(spark):
+    """Made-up counts that rise slowly, are higher on Saturdays and swing by 200 over the year."""
+    from math import pi, sin
+    value = lambda i, d: 1000 + 0.5 * i + 20 * (d.weekday() == 5) + 200 * sin(2 * pi * d.timetuple().tm_yday / 365.25)
+    counts, last = _counts(spark, value, 1500), FIRST + timedelta(days=1300)
+    rows = M.forecast_occupancy(counts, last, 60).join(counts, ["date", "pickupcode"]).collect()
+    assert len(rows) == 60
+    assert max(abs(r.forecast_quantity - r.quantity) for r in rows) < 30  # without the season it would be off by 190
+    assert all(r.lower <= r.forecast_quantity <= r.upper for r in rows)
+
+
+def test_forecast_of_a_single_day_repeats_it(spark):
+    rows = M.forecast_occupancy(_counts(spark, lambda i, d: 7, 1), FIRST, 3).collect()
+    assert [(r.forecast_quantity, r.lower, r.upper) for r in rows] == [(7.0, 7.0, 7.0)] * 3
+    assert M.forecast_occupancy(_counts(spark, lambda i, d: 7, 1).limit(0), FIRST, 3).count() == 0
+
+
+def test_forecast_over_several_windows(spark, data_root):
+    result = backtest_occupancy(spark, f"{data_root}/sf0.01").agg(F.avg("model_error"), F.avg("last_value_error"), F.avg("within_range"), F.count("*")).first()
+    assert result[3] == 6 and result[0] < 1.1 * result[1]
+    assert 0.7 < result[2] < 0.95

@@ -4,7 +4,7 @@ import random
 from datetime import date, timedelta
 
 from lotstats.operators.episodes import stay_episodes
-from lotstats.operators.identity import vehicle_clusters
+from lotstats.operators.identity import connected_components, divide_large_keys, vehicle_clusters
 
 
 def _brute_components(rows):
@@ -53,6 +53,15 @@ def test_clusters_match_union_find(spark):
     assert got == _brute_components(rows)
 
 
+def test_a_key_of_a_third_of_all_rows_is_divided(spark):
+    """Made-up links: 400 of 1,200 nodes share one key; the others hang on to them in chains."""
+    rows = [(i, -1) for i in range(0, 1200, 3)] + [(i, i // 3) for i in range(1200)]
+    members = spark.createDataFrame(rows, "node long, key long")
+    divided = divide_large_keys(members, 20)
+    assert divided.groupBy("key").count().agg({"count": "max"}).first()[0] < 50
+    assert {tuple(r) for r in connected_components(members, 20).collect()} == {(i, 0) for i in range(1200)}
+
+
 def _brute_episodes(stays):
     out = []
     by_key = {}
