@@ -53,13 +53,13 @@ def page_links(pages: DataFrame) -> DataFrame:
 
 
 def fitting_rules(places: DataFrame, rules: DataFrame) -> DataFrame:
-    """``(host, path, rule, ruling)`` of the longest rule for each distinct ``(host, path)`` that has one.
+    """``(host, path, rule, __ruling)`` of the longest rule for each distinct ``(host, path)`` that has one.
 
     Each place looks up its own parent domains and only the prefix lengths that rules of such a
     domain have, so a long list of rules isn't compared with every page. Of equally long rules, one
     that allows wins.
     """
-    rules = rules.select(F.translate("host", _UPPER, _LOWER).alias("rule_host"), F.col("path").alias("rule_path"), F.col("verdict").alias("ruling"))
+    rules = rules.select(F.translate("host", _UPPER, _LOWER).alias("rule_host"), F.col("path").alias("rule_path"), F.col("verdict").alias("__ruling"))
     lengths = rules.groupBy("rule_host").agg(F.collect_set(F.length("rule_path")).alias("lengths"))
     labels = F.split("host", r"\.")
     parents = F.transform(F.sequence(F.lit(1), F.size(labels)), lambda i: F.array_join(F.slice(labels, i, F.size(labels)), "."))
@@ -67,8 +67,8 @@ def fitting_rules(places: DataFrame, rules: DataFrame) -> DataFrame:
                 .withColumn("n", F.explode("lengths")).filter(F.length("path") >= F.col("n"))
                 .withColumn("rule_path", F.when(F.col("n") > 0, F.substring("path", F.lit(1), F.col("n"))).otherwise("")))
     found = prefixes.join(rules, ["rule_host", "rule_path"]).withColumn("rule", F.concat("rule_host", "rule_path"))
-    best = F.max_by(F.struct("rule", "ruling"), F.struct(F.length("rule"), (F.col("ruling") == "allow").alias("allows"), "rule"))
-    return found.groupBy("host", "path").agg(best.alias("best")).select("host", "path", "best.rule", "best.ruling")
+    best = F.max_by(F.struct("rule", "__ruling"), F.struct(F.length("rule"), (F.col("__ruling") == "allow").alias("allows"), "rule"))
+    return found.groupBy("host", "path").agg(best.alias("best")).select("host", "path", "best.rule", "best.__ruling")
 
 
 def judge_urls(pages: DataFrame, rules: DataFrame, links: DataFrame) -> DataFrame:
@@ -87,12 +87,12 @@ def judge_urls(pages: DataFrame, rules: DataFrame, links: DataFrame) -> DataFram
     ruled = placed.join(fitting_rules(placed, rules), ["host", "path"], "left")
     edges = links.select(_address(F.col("url")).alias("node"), _address(F.col("target")).alias("key")).filter("node != '' and key != '' and node != key")
     edges = edges.distinct().checkpoint()
-    verdict, out = F.coalesce("ruling", F.lit("allow")), [*kept.columns, "host", "path", "rule"]
+    verdict, out = F.coalesce("__ruling", F.lit("allow")), [*kept.columns, "host", "path", "rule"]
     if edges.isEmpty():
         return ruled.select(*out, verdict.alias("verdict"))
     groups = connected_components(edges.union(edges.select("key", "key")).distinct())
     members = groups.withColumns({"host": host_of(F.concat(F.lit("x://"), "node")), "path": path_of(F.concat(F.lit("x://"), "node"))})
     decided = (members.join(fitting_rules(members, rules), ["host", "path"]).groupBy("component")
-               .agg(F.bool_or(F.col("ruling") == "allow").alias("allowed")).filter("not allowed"))
+               .agg(F.bool_or(F.col("__ruling") == "allow").alias("allowed")).filter("not allowed"))
     blocked = groups.join(decided, "component").select(F.col("node").alias("__address"), F.lit("block").alias("__inherited"))
-    return ruled.join(blocked, "__address", "left").select(*out, F.coalesce("ruling", "__inherited", F.lit("allow")).alias("verdict"))
+    return ruled.join(blocked, "__address", "left").select(*out, F.coalesce("__ruling", "__inherited", F.lit("allow")).alias("verdict"))
