@@ -50,17 +50,19 @@ def age_fact(stays: DataFrame, start: date | None, end: date | None, *, as_of: d
 
 # Scans of the sources for an age table of separate days; each carries the bounds of its own days.
 MAX_SCANS = 6
+# Days without a wanted one from which a scan of its own is worth it: most stays are shorter.
+SCAN_GAP_DAYS = 60
 
 
 def age_fact_on(stays: DataFrame, days: list[date], *, as_of: date, max_scans: int = MAX_SCANS) -> DataFrame:
     """:func:`age_fact` of the given days alone, at least one.
 
-    Days are put into at most ``max_scans`` groups, divided at the widest gaps. Each group reads
-    only stays within its bounds, and only the given days are expanded.
+    Days are put into at most ``max_scans`` groups, divided at the widest gaps that are long enough.
+    Each group reads only stays within its bounds, and only the given days are expanded.
     """
     days = sorted(set(days))
-    gaps = sorted(range(1, len(days)), key=lambda i: days[i - 1] - days[i])
-    cuts = [0, *sorted(i for i in gaps[:max_scans - 1] if (days[i] - days[i - 1]).days > 1), len(days)]
+    gaps = sorted((i for i in range(1, len(days)) if (days[i] - days[i - 1]).days > SCAN_GAP_DAYS), key=lambda i: days[i - 1] - days[i])
+    cuts = [0, *sorted(gaps[:max_scans - 1]), len(days)]
     parts = []
     for own in (DaySet(days[a:b]) for a, b in zip(cuts, cuts[1:])):
         segments = clipped_segments(stays, own.first, own.last, as_of=as_of).filter(own.count(F.col("first_date"), F.col("last_date")) > 0)

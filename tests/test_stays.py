@@ -82,7 +82,8 @@ def test_flatten_round_trip(spark):
     assert _rows(back.select(*I.AGE_COLUMNS)) == _rows(ages)
 
 
-def test_separate_days_equal_the_whole_window(spark):
+def test_separate_days_equal_the_whole_window(spark, monkeypatch):
+    monkeypatch.setattr(A, "SCAN_GAP_DAYS", 1)  # else these few days would share one scan
     wanted = [date(2020, 1, 5), date(2020, 1, 1), date(2020, 1, 2)]
     whole = A.age_fact(_stays(spark), *EDGE_WINDOW, as_of=EDGE_AS_OF)
     for scans in (1, 2, 6):
