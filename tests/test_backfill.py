@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from lotstats.operators.ages import age_fact, age_fact_on
 from lotstats.operators import stays as S
 from lotstats.plans import backfill as B
-from lotstats.sinks.files import finish_commits, merge_rows, read_or_empty, upsert_partitioned, write_partitioned
+from lotstats.sinks.files import finish_commits, merge_rows, read_or_empty, replace_window, upsert_partitioned, write_partitioned
 from tests.fixtures import EDGE_AS_OF, EDGE_STAYS, sources_from_stays
 
 D = [date(2020, 1, d) for d in range(1, 6)]
@@ -189,3 +189,13 @@ def test_commit_cut_off_half_way_is_completed(spark, scratch):
     for _ in range(2):
         finish_commits(spark, path, B.AGE_SCHEMA)
         assert _content(spark, path) == [(D[0], "A", 3, "impound", False), (D[0], "OLD", 9, "nocode", False), (D[1], "B", 2, "accident", False)]
+
+
+def test_a_summary_replaces_its_window_alone(spark, scratch):
+    """Made-up rows: the first day is outside the window, the second loses its row, the third gets another."""
+    rows = lambda *found: spark.createDataFrame(found, "date date, pickupcode string, quantity int")
+    path = f"{scratch}/summary"
+    write_partitioned(rows((D[0], "impound", 1), (D[1], "impound", 2), (D[2], "impound", 3)), path)
+    assert [tuple(r) for r in replace_window(rows((D[2], "accident", 4)), path, D[1], D[3]).collect()] == [(D[2], "accident", 4)]
+    left = spark.read.schema("date date, pickupcode string, quantity int").parquet(path)
+    assert sorted(map(tuple, left.select("date", "pickupcode", "quantity").collect())) == [(D[0], "impound", 1), (D[2], "accident", 4)]
