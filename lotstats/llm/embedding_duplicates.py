@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from lotstats.llm.batches import append_columns
-from lotstats.llm.linking import count_links, loose_groups
+from lotstats.llm.linking import Metric, candidates, count_links, place_pairs
 from lotstats.session import checkpoint_root
 
 COSINE = 0.95
@@ -99,11 +99,15 @@ def _codes(vectors: DataFrame, tables: list[tuple[np.ndarray, np.ndarray]]) -> D
                                                    T.StructField("buckets", T.ArrayType(T.LongType()))], start)
 
 
-def _alike(cosine: float, sure: float):
-    def compare(left: np.ndarray, right: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        cosines = np.einsum("ij,ij->i", np.ascontiguousarray(left).view(np.float32), np.ascontiguousarray(right).view(np.float32))
-        return cosines >= cosine - ROUNDING, cosines >= sure + ROUNDING
-    return compare
+def _metric(cosine: float) -> Metric:
+    """Angles between vectors, with what single precision may be off by."""
+    def cosines(left: np.ndarray, right: np.ndarray) -> np.ndarray:
+        return np.einsum("ij,ij->i", np.ascontiguousarray(left).view(np.float32), np.ascontiguousarray(right).view(np.float32)).astype(np.float64)
+
+    angle = float(np.arccos(cosine))
+    return Metric(most=lambda left, right: np.arccos(np.clip(cosines(left, right) - ROUNDING, -1, 1)),
+                  within=lambda left, right, limits: cosines(left, right) + ROUNDING >= np.cos(np.minimum(limits, np.pi)),
+                  link=angle, home=float(np.arccos(max(-1.0, cosine - 2 * ROUNDING))))
 
 
 def _links(cosine: float):
@@ -138,10 +142,8 @@ def near_duplicate_vectors(vectors: DataFrame, cosine: float = COSINE, sample: i
     table_bits = min(56, max(8, int(sizes["count"]).bit_length()))
     tables = learn_codes(_unit(np.array([r[0] for r in seen], np.float64)), table_bits, cosine)
     rows = _codes(classes, tables).select("id", "weight", "unit", "signature", "buckets").checkpoint()
-    # Angles add up at most: what is within an angle of a row that is within it of the leader is within twice of the leader.
-    angle = np.arccos(cosine)
-    groups = loose_groups(rows.select("id", "signature", "buckets"), _alike(np.cos(2 * angle), cosine))
-    linked = count_links(groups, rows.select("id", "weight", "unit"), _links(cosine), ["unit"])
+    cells, pairs = candidates(rows.select("id", "signature", "buckets"), _metric(cosine))
+    linked = count_links(place_pairs(cells, pairs), rows.select("id", "weight", "unit"), _links(cosine), ["unit"])
     found = classes.join(linked, "id", "left").select(
         "embedding", F.coalesce("component", "id").alias("component_id"), (F.coalesce("n_links", F.lit(0)) + F.col("weight") - 1).alias("n_links"))
     alone = given.filter(~F.col("usable")).select("vec_id", F.lit(0).cast("bigint").alias("n_links"), F.col("vec_id").alias("component_id"))

@@ -1,14 +1,17 @@
 """Finding which rows are alike without listing the pairs.
 
-Rows that share a bucket are compared with a few leaders of the bucket, which gives loose groups.
-Within each group every pair is then compared in blocks of bounded size, and a block returns only
-how many links each row has and which rows hang together. A group of n copies so costs n rows
-here, not n * n, and no bucket or group has to fit into one task.
+Rows that share a bucket may link. Within a bucket, rows close to a leader form a cell with it, so a
+group of near copies becomes one cell. Two cells are compared only if they share a bucket and their
+centres are so close that members could link; then every member of one is compared with every member
+of the other, in blocks of bounded size. Each row is in one cell, so each pair is compared at most once.
+A block returns only how many links each row has and which rows hang together. A group of n copies so
+costs n rows here, not n * n, and no bucket or cell has to fit into one task.
 """
 
 from __future__ import annotations
 
 from collections.abc import Callable, Iterator
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -18,17 +21,32 @@ from pyspark.sql import functions as F
 from lotstats.operators.identity import connected_components
 from lotstats.session import checkpoint_root
 
-#: Rows of a bucket that one task takes. A larger bucket is dealt to several.
+#: Rows of a bucket that one task takes while leaders are chosen. A larger bucket is dealt to several.
 BUCKET_ROWS = 20_000
+#: Cells of a bucket on either side of a block of comparisons between centres.
+BLOCK_CELLS = 2_000
 #: Rows on either side of a block of pairs.
 BLOCK_ROWS = 512
+#: Signatures compared at a time.
+CHUNK = 20_000
 
-#: (signatures, signatures) -> (loosely alike, surely alike), row by row
-Compare = Callable[[np.ndarray, np.ndarray], tuple[np.ndarray, np.ndarray]]
 #: (payloads, payloads) -> matrix that is true where two rows link
 Links = Callable[[list, list], np.ndarray]
 
 
+class Metric(NamedTuple):
+    """Distance between signatures. It has to obey the triangle inequality, or links are lost."""
+
+    #: (signatures, signatures) -> what the distance is at most, row by row
+    most: Callable[[np.ndarray, np.ndarray], np.ndarray]
+    #: (signatures, signatures, limits) -> whether the distance may be within the limit, row by row
+    within: Callable[[np.ndarray, np.ndarray, np.ndarray], np.ndarray]
+    #: Distance up to which rows link.
+    link: float
+    #: Distance up to which a row belongs to a leader; not below ``link``.
+    home: float
+
+
 def whole_groups(batches: Iterator[pa.RecordBatch], keys: list[str]) -> Iterator[tuple[pa.Table, np.ndarray]]:
     """Tables of complete groups with the first row of each, from batches sorted by ``keys``."""
     rest: list[pa.RecordBatch] = []
@@ -61,59 +79,78 @@ def signature_matrix(column: pa.ChunkedArray) -> np.ndarray:
     return np.frombuffer(b"".join(column.to_pylist()), np.uint8).reshape(len(column), -1)
 
 
-def _leader_edges(rows: DataFrame, compare: Compare) -> DataFrame:
-    """``(a, b, bucket)``: rows with a leader of their bucket that they are loosely like.
+def _led(rows: DataFrame, metric: Metric) -> DataFrame:
+    """``(id, cell, distance)``: rows that belong to a leader of one of their buckets.
 
-    The first row of a bucket leads; rows surely like it are done, the others go on with a new
-    leader. If x is like y and y was done under a leader, then x is at least loosely like that
-    leader, because dissimilarity obeys the triangle inequality. So no link is lost. A row gets no
-    second edge to leaders that already hang together. Leaders of a divided bucket come with the
-    bucket and no ``b``.
+    The first row of a bucket leads; rows that belong to it are done, the others go on with a new leader.
     """
     def run(batches):
         for table, begin in whole_groups(batches, ["bucket", "part"]):
             ids, signatures = table.column("id").to_numpy(), signature_matrix(table.column("signature"))
-            buckets, divided = table.column("bucket").to_numpy(), table.column("divided").to_numpy()
             group = np.repeat(np.arange(len(begin)), np.diff([*begin, len(ids)]))
-            active, together = np.arange(len(ids)), np.full(len(ids), -1)
+            active = np.arange(len(ids))
             while len(active):
                 first = np.concatenate([[True], group[active][1:] != group[active][:-1]])
-                lead = active[first]
-                together[lead] = np.where(together[lead] < 0, lead, together[lead])
-                leader, active = lead[np.cumsum(first) - 1][~first], active[~first]
-                lead = lead[divided[lead]]
-                loose, sure = np.zeros(len(active), bool), np.zeros(len(active), bool)
-                for i in range(0, len(active), 20_000):
-                    at = slice(i, i + 20_000)
-                    loose[at], sure[at] = compare(signatures[active[at]], signatures[leader[at]])
-                new = loose & (together[active] != together[leader])
-                a, b = active[new], leader[new]
-                together[a] = np.where(together[a] < 0, together[b], together[a])
-                if len(a) + len(lead):
-                    yield pa.RecordBatch.from_arrays(
-                        [pa.array(np.concatenate([ids[a], ids[lead]])), pa.concat_arrays([pa.array(ids[b]), pa.nulls(len(lead), pa.int64())]),
-                         pa.concat_arrays([pa.nulls(len(a), pa.int64()), pa.array(buckets[lead])])], names=["a", "b", "bucket"])
-                active = active[~sure]
-
-    return rows.repartition("bucket", "part").sortWithinPartitions("bucket", "part", "id").mapInArrow(run, "a long, b long, bucket long")
-
-
-def loose_groups(rows: DataFrame, compare: Compare, bucket_rows: int = BUCKET_ROWS) -> DataFrame:
-    """``(id, component)`` of the rows that are loosely alike, from ``(id, signature, buckets)``.
-
-    Rows that share none of their ``buckets`` with a row like them are left out. The leaders of a
-    bucket that was divided are put into one group, whatever part of it they led.
+                leader, active = active[first][np.cumsum(first) - 1][~first], active[~first]
+                distance = np.concatenate([np.empty(0), *(metric.most(signatures[active[i:i + CHUNK]], signatures[leader[i:i + CHUNK]])
+                                                          for i in range(0, len(active), CHUNK))])
+                own = distance <= metric.home
+                if own.any():
+                    yield pa.RecordBatch.from_arrays([pa.array(ids[active[own]]), pa.array(ids[leader[own]]), pa.array(distance[own])],
+                                                     names=["id", "cell", "distance"])
+                active = active[~own]
+
+    return rows.repartition("bucket", "part").sortWithinPartitions("bucket", "part", "id").mapInArrow(run, "id long, cell long, distance double")
+
+
+def _blocks(rows: DataFrame, key: str, own: str, most: int) -> DataFrame:
+    """``rows`` with ``low``, ``high`` and ``is_low``: each pair of rows of a ``key`` meets in one pair of blocks."""
+    sizes = rows.groupBy(key).agg(F.count(F.lit(1)).alias("n")).filter("n > 1").select(key, F.ceil(F.col("n") / most).alias("blocks"))
+    return (rows.join(sizes, key).withColumn("own", F.pmod(F.xxhash64(own), "blocks"))
+            .withColumn("other", F.explode(F.sequence(F.lit(0).cast("bigint"), F.col("blocks") - 1)))
+            .select(*rows.columns, F.least("own", "other").alias("low"), F.greatest("own", "other").alias("high"), (F.col("own") <= F.col("other")).alias("is_low")))
+
+
+def _near_cells(places: DataFrame, centres: DataFrame, metric: Metric, block_cells: int) -> DataFrame:
+    """``(a, b)``, a < b: cells of one bucket whose members could link, from ``places (bucket, cell)`` and ``centres (cell, signature, radius)``."""
+    def run(batches):
+        for table, begin in whole_groups(batches, ["bucket", "low", "high"]):
+            cells, radius, side = (table.column(c).to_numpy() for c in ("cell", "radius", "is_low"))
+            signatures, across = signature_matrix(table.column("signature")), table.column("low").to_numpy() != table.column("high").to_numpy()
+            ends = np.repeat([*begin[1:], len(cells)], np.diff([*begin, len(cells)]))
+            left, step = np.arange(len(cells)), 1
+            while len(left := left[left + step < ends[left]]):
+                a = left[~across[left] | (side[left] != side[left + step])]
+                for i in range(0, len(a), CHUNK):
+                    x, y = a[i:i + CHUNK], a[i:i + CHUNK] + step
+                    near = metric.within(signatures[x], signatures[y], metric.link + radius[x] + radius[y])
+                    if near.any():
+                        yield pa.RecordBatch.from_arrays([pa.array(cells[x[near]]), pa.array(cells[y[near]])], names=["a", "b"])
+                step += 1
+
+    return (_blocks(places, "bucket", "cell", block_cells).join(centres, "cell")
+            .repartition("bucket", "low", "high").sortWithinPartitions("bucket", "low", "high", "cell")
+            .mapInArrow(run, "a long, b long").distinct())
+
+
+def candidates(rows: DataFrame, metric: Metric, bucket_rows: int = BUCKET_ROWS, block_cells: int = BLOCK_CELLS) -> tuple[DataFrame, DataFrame]:
+    """Cells ``(id, cell)`` of the rows that may link, and pairs ``(a, b)`` of cells to compare, from ``rows (id, signature, buckets)``.
+
+    A pair with a = b stands for the pairs within a cell. Of two rows that link and share a bucket,
+    the cells are always among the pairs: their centres are no further apart than the link and both radii.
     """
     checkpoint_root(rows.sparkSession)
     placed = rows.select("id", F.explode("buckets").alias("bucket"))
     sizes = placed.groupBy("bucket").agg(F.count(F.lit(1)).alias("n")).filter("n > 1")
-    parts = F.ceil(F.col("n") / bucket_rows)
-    shared = (placed.join(sizes, "bucket").select("id", "bucket", (parts > 1).alias("divided"), F.pmod(F.xxhash64("id"), parts).alias("part"))
-              .join(rows.select("id", "signature"), "id"))
-    edges = _leader_edges(shared, compare).checkpoint()
-    leaders = edges.filter("b is null")
-    heads = leaders.groupBy("bucket").agg(F.min("a").alias("b"))
-    return join_up(edges.filter("b is not null").select("a", "b").union(leaders.drop("b").join(heads, "bucket").select("a", "b")).distinct())
+    shared = placed.join(sizes, "bucket").select("id", "bucket", F.pmod(F.xxhash64("id"), F.ceil(F.col("n") / bucket_rows)).alias("part")).checkpoint()
+    led = _led(shared.join(rows.select("id", "signature"), "id"), metric).groupBy("id").agg(F.min(F.struct("cell", "distance")).alias("home"))
+    cells = (shared.select("id").distinct().join(led, "id", "left")
+             .select("id", F.coalesce("home.cell", "id").alias("cell"), F.coalesce("home.distance", F.lit(0.0)).alias("distance")).checkpoint())
+    found = cells.groupBy("cell").agg(F.max("distance").alias("radius"), F.count(F.lit(1)).alias("n"))
+    centres = found.select("cell", "radius").join(rows.select(F.col("id").alias("cell"), "signature"), "cell")
+    places = shared.join(cells, "id").select("bucket", "cell").distinct()
+    within = found.filter("n > 1").select(F.col("cell").alias("a"), F.col("cell").alias("b"))
+    return cells.select("id", "cell"), _near_cells(places, centres, metric, block_cells).union(within).checkpoint()
 
 
 def join_up(edges: DataFrame) -> DataFrame:
@@ -122,34 +159,44 @@ def join_up(edges: DataFrame) -> DataFrame:
     return connected_components(members).withColumnRenamed("node", "id")
 
 
-def count_links(groups: DataFrame, rows: DataFrame, links: Links, payload: list[str], block_rows: int = BLOCK_ROWS) -> DataFrame:
-    """``(id, n_links, component)`` of the linked rows, from ``groups (id, component)`` and ``rows (id, weight, *payload)``.
+def place_pairs(cells: DataFrame, pairs: DataFrame, block_rows: int = BLOCK_ROWS) -> DataFrame:
+    """``(a, b, low, high, id, is_low)``: the blocks of pairs in which each row of ``cells`` is compared."""
+    sizes = cells.groupBy("cell").agg(F.ceil(F.count(F.lit(1)) / block_rows).alias("blocks"))
+    sides = pairs.select("a", "b", F.col("a").alias("cell"), F.col("b").alias("facing")).union(pairs.filter("a != b").select("a", "b", "b", "a"))
+    same, first = F.col("a") == F.col("b"), F.col("cell") == F.col("a")
+    return (sides.join(sizes.select(F.col("cell").alias("facing"), F.col("blocks").alias("others")), "facing")
+            .join(cells.join(sizes, "cell").withColumn("own", F.pmod(F.xxhash64("id"), "blocks")), "cell")
+            .withColumn("other", F.explode(F.sequence(F.lit(0).cast("bigint"), F.col("others") - 1)))
+            .select("a", "b", F.when(same, F.least("own", "other")).when(first, F.col("own")).otherwise(F.col("other")).alias("low"),
+                    F.when(same, F.greatest("own", "other")).when(first, F.col("other")).otherwise(F.col("own")).alias("high"),
+                    "id", F.when(same, F.col("own") <= F.col("other")).otherwise(first).alias("is_low")))
+
+
+def count_links(placed: DataFrame, rows: DataFrame, links: Links, payload: list[str]) -> DataFrame:
+    """``(id, n_links, component)`` of the linked rows, from the blocks of ``place_pairs`` and ``rows (id, weight, *payload)``.
 
-    ``n_links`` adds up the weights of the linked rows. Every pair of a component is compared once.
+    ``n_links`` adds up the weights of the linked rows.
     """
-    sizes = groups.groupBy("component").agg(F.ceil(F.count(F.lit(1)) / block_rows).alias("blocks"))
-    own = F.pmod(F.xxhash64("id"), F.col("blocks"))
-    placed = (groups.join(sizes, "component").withColumn("own", own).join(rows, "id")
-              .withColumn("other", F.explode(F.sequence(F.lit(0).cast("bigint"), F.col("blocks") - 1)))
-              .withColumns({"low": F.least("own", "other"), "high": F.greatest("own", "other")}))
+    keys = ["a", "b", "low", "high"]
 
     def run(batches):
-        for table, begin in whole_groups(batches, ["component", "low", "high"]):
+        for table, begin in whole_groups(batches, keys):
             ids, weights, left = (table.column(c).to_numpy() for c in ("id", "weight", "is_low"))
+            one, other, first, second = (table.column(c).to_numpy() for c in keys)
+            within = (one == other) & (first == second)
             columns = [table.column(c).to_pylist() for c in payload]
             found = []
-            for a, b in zip(begin, [*begin[1:], len(ids)]):
-                rows = np.arange(a, b)
-                low = rows[left[a:b]]
-                high = low if table.column("low")[a] == table.column("high")[a] else rows[~left[a:b]]
+            for start, end in zip(begin, [*begin[1:], len(ids)]):
+                members = np.arange(start, end)
+                low = members[left[start:end]]
+                high = low if within[start] else members[~left[start:end]]
                 if len(low) and len(high) and (len(low) > 1 or high is not low):
                     matrix = links([[c[i] for c in columns] for i in low], [[c[i] for c in columns] for i in high])
                     found += _summary(ids, weights, low, high, matrix)
             if found:
                 yield pa.RecordBatch.from_arrays([pa.array([f[i] for f in found], pa.int64()) for i in range(3)], names=["a", "b", "n"])
 
-    counted = (placed.select("component", "low", "high", "id", "weight", (F.col("own") == F.col("low")).alias("is_low"), *payload)
-               .repartition("component", "low", "high").sortWithinPartitions("component", "low", "high", "id")
+    counted = (placed.join(rows.select("id", "weight", *payload), "id").repartition(*keys).sortWithinPartitions(*keys, "id")
                .mapInArrow(run, "a long, b long, n long").checkpoint())
     return (counted.groupBy(F.col("a").alias("id")).agg(F.sum("n").alias("n_links"))
             .join(join_up(counted.select("a", "b").distinct()), "id"))

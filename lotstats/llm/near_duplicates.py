@@ -1,7 +1,7 @@
 """Documents that share most of their word n-grams: a Jaccard join with Bayesian pruning.
 
 Texts with the same words are one class and are compared once. Each class gets a MinHash
-signature; classes that agree on a band of it are candidates. Their signatures are compared a few
+signature; classes that agree on a band of it are candidates. Their signatures are compared some
 values at a time, and a pair is dropped as soon as the chance that its similarity reaches the
 threshold, given the matches so far, is below a tolerance. The pairs that remain are verified on
 their whole n-gram sets.
@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from lotstats.llm.batches import append_columns
-from lotstats.llm.linking import count_links, loose_groups
+from lotstats.llm.linking import Metric, candidates, count_links, place_pairs
 from lotstats.llm.words import words
 from lotstats.session import checkpoint_root
 
@@ -31,8 +31,10 @@ HASHES = 128
 #: Five values make a band: a pair at the threshold misses all 25 bands once in 20,000 times.
 BAND_VALUES = 5
 STEP = 32
-#: Similarity to a leader from which a text leaves the further search of a bucket to it.
+#: Similarity to a leader from which a text belongs to its cell.
 LED = 0.6
+#: Similarities that bounds are rounded to.
+GRID = 20
 TOLERANCE = 1e-4
 
 _rng = np.random.default_rng(7)
@@ -83,22 +85,34 @@ def fewest_matches(compared: int, similarity: float, least_chance: float) -> int
     return next((m for m in range(compared + 1) if chance(m, compared, similarity) >= least_chance), compared + 1)
 
 
-def plausible(left: np.ndarray, right: np.ndarray, similarity: float) -> tuple[np.ndarray, np.ndarray]:
-    """Which pairs of signature rows may reach the similarity, and the matches of those."""
+@cache
+def _fewest(compared: int) -> np.ndarray:
+    """The fewest matches that keep a pair alive, for each similarity of the grid."""
+    return np.array([fewest_matches(compared, k / GRID, TOLERANCE) for k in range(GRID + 1)])
+
+
+@cache
+def _surely() -> np.ndarray:
+    """The highest similarity of the grid that is all but certain, for each number of matches."""
+    return np.array([max(k / GRID for k in range(GRID + 1) if k == 0 or chance(m, HASHES, k / GRID) >= 1 - 1e-3) for m in range(HASHES + 1)])
+
+
+def plausible(left: np.ndarray, right: np.ndarray, similarity: np.ndarray | float) -> np.ndarray:
+    """Which pairs of signature rows may reach the similarity, which is rounded down to the grid."""
     alive, matches = np.arange(len(left)), np.zeros(len(left), np.int64)
+    wanted = np.broadcast_to(np.floor(np.maximum(similarity, 0) * GRID + 1e-9).astype(np.int64), len(left))
     for i in range(0, HASHES, STEP):
         matches[alive] += (left[alive, i:i + STEP] == right[alive, i:i + STEP]).sum(1)
-        alive = alive[matches[alive] >= fewest_matches(i + STEP, similarity, TOLERANCE)]
+        alive = alive[matches[alive] >= _fewest(i + STEP)[wanted[alive]]]
     found = np.zeros(len(left), bool)
     found[alive] = True
-    return found, matches
+    return found
 
 
-def _alike(similarity: float, sure: float):
-    def compare(left: np.ndarray, right: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        loose, matches = plausible(left, right, similarity)
-        return loose, loose & (matches >= fewest_matches(HASHES, sure, 1 - 1e-3))
-    return compare
+def _metric(similarity: float) -> Metric:
+    """1 - J is a distance, so it obeys the triangle inequality."""
+    return Metric(most=lambda left, right: 1 - _surely()[(left == right).sum(1)], within=lambda left, right, limits: plausible(left, right, 1 - limits),
+                  link=1 - similarity, home=1 - min(LED, similarity) + 1e-9)
 
 
 def shared_ngrams(left: list[np.ndarray], right: list[np.ndarray], pairs: np.ndarray) -> np.ndarray:
@@ -126,7 +140,7 @@ def _links(similarity: float):
         """Rows hold a signature and the packed n-grams."""
         a, b = (np.frombuffer(b"".join(r[0] for r in side), np.uint8).reshape(len(side), -1) for side in (left, right))
         pairs = np.stack(np.meshgrid(np.arange(len(a)), np.arange(len(b)), indexing="ij"), -1).reshape(-1, 2)
-        pairs = pairs[plausible(a[pairs[:, 0]], b[pairs[:, 1]], similarity)[0]]
+        pairs = pairs[plausible(a[pairs[:, 0]], b[pairs[:, 1]], similarity)]
         sets = [[np.frombuffer(r[1], np.uint64) for r in side] for side in (left, right)]
         found = np.zeros((len(a), len(b)), bool)
         if len(pairs):
@@ -188,11 +202,11 @@ def near_duplicates(documents: DataFrame, similarity: float = SIMILARITY) -> Dat
     # The class's first document brings the signature; rows that repeat it whole are merged.
     rows = (signed.select(F.col("doc_id").alias("id"), "signature", "buckets").join(classes.drop("words_id"), "id")
             .dropDuplicates(["id"]).checkpoint())
-    # 1 - J is a distance: a row that links with one within LED of a leader is no further from the leader than both together.
-    groups = loose_groups(rows, _alike(max(0.0, LED - (1 - similarity)), LED))
-    texts = documents.select(F.col("doc_id").alias("id"), "text").join(groups.select("id"), "id").dropDuplicates(["id"])
+    cells, pairs = candidates(rows, _metric(similarity))
+    placed = place_pairs(cells, pairs).checkpoint()
+    texts = documents.select(F.col("doc_id").alias("id"), "text").join(placed.select("id").distinct(), "id").dropDuplicates(["id"])
     members = _with_ngrams(texts).join(rows.select("id", "weight", "signature"), "id")
-    linked = count_links(groups, members, _links(similarity), ["signature", "ngrams"])
+    linked = count_links(placed, members, _links(similarity), ["signature", "ngrams"])
     found = classes.join(linked, "id", "left").select(
         "words_id", F.coalesce("component", "id").alias("class_id"), (F.coalesce("n_links", F.lit(0)) + F.col("weight") - 1).alias("n_links"))
     alone = signed.filter(~worded).select("doc_id", F.col("doc_id").alias("class_id"), F.lit(0).cast("bigint").alias("n_links"))
