@@ -160,16 +160,27 @@ def join_up(edges: DataFrame) -> DataFrame:
 
 
 def place_pairs(cells: DataFrame, pairs: DataFrame, block_rows: int = BLOCK_ROWS) -> DataFrame:
-    """``(a, b, low, high, id, is_low)``: the blocks of pairs in which each row of ``cells`` is compared."""
-    sizes = cells.groupBy("cell").agg(F.ceil(F.count(F.lit(1)) / block_rows).alias("blocks"))
-    sides = pairs.select("a", "b", F.col("a").alias("cell"), F.col("b").alias("facing")).union(pairs.filter("a != b").select("a", "b", "b", "a"))
-    same, first = F.col("a") == F.col("b"), F.col("cell") == F.col("a")
-    return (sides.join(sizes.select(F.col("cell").alias("facing"), F.col("blocks").alias("others")), "facing")
-            .join(cells.join(sizes, "cell").withColumn("own", F.pmod(F.xxhash64("id"), "blocks")), "cell")
-            .withColumn("other", F.explode(F.sequence(F.lit(0).cast("bigint"), F.col("others") - 1)))
-            .select("a", "b", F.when(same, F.least("own", "other")).when(first, F.col("own")).otherwise(F.col("other")).alias("low"),
-                    F.when(same, F.greatest("own", "other")).when(first, F.col("other")).otherwise(F.col("own")).alias("high"),
-                    "id", F.when(same, F.col("own") <= F.col("other")).otherwise(first).alias("is_low")))
+    """``(cell, visit, low, high, id, is_low)``: the blocks of pairs in which each row of ``cells`` is compared.
+
+    Of two cells, the smaller one's rows visit the larger one. All visitors of a cell share its
+    blocks, so a large cell isn't copied once for each of many small ones.
+    """
+    sizes = cells.groupBy("cell").agg(F.count(F.lit(1)).alias("n"))
+    sized = (pairs.filter("a != b").join(sizes.select(F.col("cell").alias("a"), F.col("n").alias("n_a")), "a")
+             .join(sizes.select(F.col("cell").alias("b"), F.col("n").alias("n_b")), "b"))
+    visits = sized.select(F.when(F.col("n_a") >= F.col("n_b"), F.col("a")).otherwise(F.col("b")).alias("host"),
+                          F.when(F.col("n_a") >= F.col("n_b"), F.col("b")).otherwise(F.col("a")).alias("cell"))
+    guests = visits.join(cells, "cell").select(F.col("host").alias("cell"), "id")
+    blocks = F.ceil(F.col("n") / block_rows)
+    facing = (guests.groupBy("cell").agg(F.ceil(F.count(F.lit(1)) / block_rows).alias("guest_blocks"))
+              .join(sizes.select("cell", blocks.alias("home_blocks")), "cell"))
+    each = lambda count: F.explode(F.sequence(F.lit(0).cast("bigint"), F.col(count) - 1))
+    own = lambda count: F.pmod(F.xxhash64("id"), F.col(count))
+    homes = cells.join(facing, "cell").select("cell", F.lit(True).alias("visit"), own("home_blocks").alias("low"), each("guest_blocks").alias("high"), "id",
+                                              F.lit(True).alias("is_low"))
+    visitors = guests.join(facing, "cell").select("cell", F.lit(True), each("home_blocks"), own("guest_blocks"), "id", F.lit(False))
+    alone = _blocks(cells.join(pairs.filter("a = b").select(F.col("a").alias("cell")), "cell"), "cell", "id", block_rows)
+    return homes.union(visitors).union(alone.select("cell", F.lit(False), "low", "high", "id", "is_low"))
 
 
 def count_links(placed: DataFrame, rows: DataFrame, links: Links, payload: list[str]) -> DataFrame:
@@ -177,13 +188,13 @@ def count_links(placed: DataFrame, rows: DataFrame, links: Links, payload: list[
 
     ``n_links`` adds up the weights of the linked rows.
     """
-    keys = ["a", "b", "low", "high"]
+    keys = ["cell", "visit", "low", "high"]
 
     def run(batches):
         for table, begin in whole_groups(batches, keys):
             ids, weights, left = (table.column(c).to_numpy() for c in ("id", "weight", "is_low"))
-            one, other, first, second = (table.column(c).to_numpy() for c in keys)
-            within = (one == other) & (first == second)
+            visit, first, second = (table.column(c).to_numpy() for c in keys[1:])
+            within = ~visit & (first == second)
             columns = [table.column(c).to_pylist() for c in payload]
             found = []
             for start, end in zip(begin, [*begin[1:], len(ids)]):
