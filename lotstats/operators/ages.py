@@ -15,6 +15,7 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from lotstats.functions.codes import category, is_small
 from lotstats.operators.intervals import AGE_COLUMNS, expand_days, split_segments
 from lotstats.operators.spans import DaySet, age_spans, clipped_segments, resolve_overlaps, span_days
 from lotstats.operators.stays import accepted, resolve_stays, window_filter
@@ -42,6 +43,14 @@ def whole_stay_ages(stays: DataFrame, *, as_of: date, cap_at_release: bool = Tru
     return expand_days(segments)
 
 
+def whole_stay_stretches(stays: DataFrame, *, as_of: date) -> DataFrame:
+    """:func:`whole_stay_ages` before it is written out by day: one row per segment, with the day before the arrival."""
+    first = F.col("start_date")
+    return split_segments(accepted(resolve_stays(stays, as_of))).select(
+        "property_id", category(F.col("code")).alias("pickupcode"), is_small(F.col("vehicle_type")).alias("dirtbike"),
+        first.alias("first_date"), F.col("end_date").alias("last_date"), F.date_sub(first, F.col("days_offset") + 1).alias("day_zero"))
+
+
 def age_fact(stays: DataFrame, start: date | None, end: date | None, *, as_of: date,
              boundary: str = "day", cap_at_release: bool = True) -> DataFrame:
     """The stored daily age table for a window: what :func:`vehicle_ages` has, with one row per key."""

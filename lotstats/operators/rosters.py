@@ -8,11 +8,16 @@ shipping the small rows, because list buffers are objects that spill through a s
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lotstats.rules import BUCKETS, SMALL_SUFFIX
 
+#: Days whose wide rosters are made from one copy of each stay.
+BLOCK_DAYS = 8
+
 
 def _pair():
     return F.struct(F.col("vehicle_age").alias("vehicle_age"), F.col("property_id").alias("property_id"))
@@ -32,19 +37,35 @@ def bucket_name():
 
 
 def rosters_wide(ages: DataFrame) -> DataFrame:
-    """One row per date with any vehicle and one sorted list column per bucket.
+    """One row per date with any vehicle and one sorted list column per bucket."""
+    return rosters_of_stretches(ages.select("property_id", "pickupcode", "dirtbike", F.col("date").alias("first_date"), F.col("date").alias("last_date"),
+                                            F.date_sub("date", F.col("vehicle_age")).alias("day_zero")))
+
+
+def rosters_of_stretches(stretches: DataFrame) -> DataFrame:
+    """What :func:`rosters_wide` gives, from ``(property_id, pickupcode, dirtbike, first_date, last_date, day_zero)``.
 
-    First one list per (date, bucket), so a large day is built by as many tasks as it has buckets;
-    then the at most 18 lists of a date are turned into columns. An unused bucket is an empty
-    list, never null.
+    The calendar is cut into blocks of ``BLOCK_DAYS``. A stretch is shuffled once for each block that
+    it reaches into, not once a day, and sorted there once: vehicles keep their order as they age. Each
+    day then picks its own from the block's lists. An unused bucket is an empty list, never null.
     """
-    tagged = ages.select("date", bucket_name().alias("bucket"), _pair().alias("pair"))
-    lists = (tagged.repartition("date", "bucket").groupBy("date", "bucket")
-             .agg(F.sort_array(F.collect_list("pair")).alias("pairs")))
-    empty = F.array().cast("array<struct<vehicle_age:int,property_id:string>>")
-    wide = lists.groupBy("date").agg(
-        *[F.first(F.when(F.col("bucket") == b, F.col("pairs")), ignorenulls=True).alias(b) for b in BUCKETS])
-    return wide.select("date", *[F.coalesce(F.col(b), empty).alias(b) for b in BUCKETS])
+    first, last = F.unix_date("first_date"), F.unix_date("last_date")
+    block = lambda day: F.floor(day / BLOCK_DAYS).cast("int")
+    # Ages rise as ``newest`` does, on any day.
+    stay = F.struct((-F.unix_date("day_zero")).alias("newest"), "property_id", first.alias("first"), last.alias("last"))
+    shared = stretches.select(F.array_position(F.array(*map(F.lit, BUCKETS)), bucket_name()).cast("int").alias("bucket"), stay.alias("stay"),
+                              F.explode(F.sequence(block(first), block(last))).alias("block"))
+    lists = shared.repartition("block").groupBy("block").agg(
+        *[F.sort_array(F.collect_list(F.when(F.col("bucket") == i, F.col("stay")))).alias(b) for i, b in enumerate(BUCKETS, 1)])
+    start = F.col("block") * BLOCK_DAYS
+    days = lists.select(*BUCKETS, F.explode(F.sequence(start, start + BLOCK_DAYS - 1)).alias("day"))
+
+    def on_day(bucket: str):
+        present = F.filter(bucket, lambda s: (s["first"] <= F.col("day")) & (s["last"] >= F.col("day")))
+        return F.transform(present, lambda s: F.struct((F.col("day") + s["newest"]).alias("vehicle_age"), s["property_id"].alias("property_id")))
+
+    wide = days.select(F.date_from_unix_date("day").alias("date"), *[on_day(b).alias(b) for b in BUCKETS])
+    return wide.filter(reduce(lambda a, b: a | b, [F.size(b) > 0 for b in BUCKETS]))
 
 
 def flatten_rosters(wide: DataFrame) -> DataFrame:

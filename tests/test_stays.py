@@ -124,3 +124,14 @@ def test_raw_release_bounds_keep_the_same_stays(spark):
     without_raw = O.dwell_population(valid.drop("release_date_time", "receiving_date_time"), 2025)
     assert _rows(with_raw) == _rows(without_raw)
     assert with_raw.count() == 3
+
+
+def test_wide_rosters_copy_a_long_stay_once_a_block(spark):
+    """Made-up stretches of 100 days: one shuffle, with a row for each block of days instead of each day."""
+    first, last = date(2024, 2, 27), date(2024, 6, 5)
+    rows = [(f"P{i}", "impound", i % 2 == 0, first, last, date(2024, 2, 26 - i)) for i in range(4)]
+    wide = R.rosters_of_stretches(spark.createDataFrame(rows, "property_id string, pickupcode string, dirtbike boolean, first_date date, last_date date, day_zero date"))
+    assert wide._jdf.queryExecution().optimizedPlan().toString().count("Repartition") == 1
+    found = {r.date: r for r in wide.collect()}
+    assert (min(found), max(found), len(found)) == (first, last, 100)
+    assert [tuple(p) for p in found[last].impound] == [(101, "P1"), (103, "P3")] and [tuple(p) for p in found[first].impound_db] == [(1, "P0"), (3, "P2")]
