@@ -135,3 +135,12 @@ def test_wide_rosters_copy_a_long_stay_once_a_block(spark):
     found = {r.date: r for r in wide.collect()}
     assert (min(found), max(found), len(found)) == (first, last, 100)
     assert [tuple(p) for p in found[last].impound] == [(101, "P1"), (103, "P3")] and [tuple(p) for p in found[first].impound_db] == [(1, "P0"), (3, "P2")]
+
+
+def test_flattened_rosters_of_stretches_give_one_row_a_day(spark):
+    """Made-up: two equal stretches of 20 days and one of a small vehicle; repeats are kept."""
+    rows = [("P1", "impound", False)] * 2 + [("P2", "nocode", True)]
+    stretch = (date(2023, 12, 25), date(2024, 1, 13), date(2023, 12, 24))
+    wide = R.rosters_of_stretches(spark.createDataFrame([(*r, *stretch) for r in rows], "property_id string, pickupcode string, dirtbike boolean, first_date date, last_date date, day_zero date"))
+    got = sorted(tuple(r) for r in R.flatten_rosters(wide).select("property_id", "pickupcode", "dirtbike", "vehicle_age").collect())
+    assert got == sorted((*r, age) for r in rows for age in range(1, 21))
