@@ -39,6 +39,21 @@ def link_keys(identification: DataFrame) -> DataFrame:
     return vin.unionByName(plate).distinct()
 
 
+def shared_keys(identification: DataFrame) -> DataFrame:
+    """The pairs of :func:`link_keys` whose key may link anything: those on more than one row.
+
+    Most VINs and plates are on one row alone. They are told apart by a count for each key's hash, so
+    only the few others go through the search for components. Keys with equal hashes just stay in.
+    """
+    vin = F.when(F.col("vin").isNotNull(), F.xxhash64(F.lit("vin"), "vin"))
+    plate = F.when(F.col("plate").isNotNull(), F.xxhash64(F.lit("plate"), "plate", "plate_state"))
+    rows = identification.select("property_number", F.posexplode(F.array(vin, plate)).alias("kind", "hash"), "vin", "plate", "plate_state").filter("hash is not null")
+    several = rows.groupBy("hash").agg(F.count(F.lit(1)).alias("n")).filter("n > 1").select("hash")
+    kept = rows.join(several, "hash", "left_semi")
+    only = lambda kind, column: F.when(F.col("kind") == kind, F.col(column)).alias(column)
+    return link_keys(kept.select("property_number", only(0, "vin"), only(1, "plate"), "plate_state"))
+
+
 def divide_large_keys(members: DataFrame, most: int) -> DataFrame:
     """``members (node, key)`` with the same components, in which no key has many more than ``most`` nodes."""
     large = members.groupBy("key").agg(F.ceil(F.count(F.lit(1)) / most).alias("parts")).filter("parts > 1").checkpoint()
@@ -74,7 +89,7 @@ def connected_components(members: DataFrame, key_members: int = KEY_MEMBERS) ->
 
 def vehicle_clusters(identification: DataFrame) -> DataFrame:
     """Property numbers in clusters of two or more, with the cluster id and size."""
-    comps = connected_components(link_keys(identification))
+    comps = connected_components(shared_keys(identification))
     sizes = comps.groupBy("component").agg(F.count(F.lit(1)).alias("cluster_size"))
     return (comps.join(sizes.filter(F.col("cluster_size") >= 2), "component")
             .select(F.col("node").alias("property_number"), F.col("component").alias("cluster_id"),

@@ -4,7 +4,7 @@ import random
 from datetime import date, timedelta
 
 from lotstats.operators.episodes import stay_episodes
-from lotstats.operators.identity import connected_components, divide_large_keys, vehicle_clusters
+from lotstats.operators.identity import connected_components, divide_large_keys, shared_keys, vehicle_clusters
 
 
 def _brute_components(rows):
@@ -53,6 +53,13 @@ def test_clusters_match_union_find(spark):
     assert got == _brute_components(rows)
 
 
+def test_only_shared_keys_are_searched(spark):
+    """Made-up vehicles: one VIN on two rows; a plate of two states and a VIN that reads like a plate link nothing."""
+    rows = [("A", "V1", "P1", "MD"), ("B", "V1", "P2", "MD"), ("C", "V2", "P1", "VA"), ("D", "P2", None, "MD"), ("E", None, None, "MD")]
+    frame = spark.createDataFrame(rows, "property_number string, vin string, plate string, plate_state string")
+    assert sorted((r.node, r.key.a) for r in shared_keys(frame).collect()) == [("A", "V1"), ("B", "V1")]
+
+
 def test_a_key_of_a_third_of_all_rows_is_divided(spark):
     """Made-up links: 400 of 1,200 nodes share one key; the others hang on to them in chains."""
     rows = [(i, -1) for i in range(0, 1200, 3)] + [(i, i // 3) for i in range(1200)]
