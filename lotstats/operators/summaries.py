@@ -32,7 +32,12 @@ def _stats(quantity_type: str = "int") -> list:
 
 def daily_summary(ages: DataFrame) -> DataFrame:
     """One row per ``(date, pickupcode, dirtbike)`` with rows: quantity, mean and median age."""
-    return _age_counts(ages).groupBy("date", "pickupcode", "dirtbike").agg(*_stats()).select(*SUMMARY_COLUMNS)
+    return summary_of_counts(_age_counts(ages))
+
+
+def summary_of_counts(counts: DataFrame) -> DataFrame:
+    """:func:`daily_summary` from the number ``n`` of vehicles per day, category, flag and age."""
+    return counts.groupBy("date", "pickupcode", "dirtbike").agg(*_stats()).select(*SUMMARY_COLUMNS)
 
 
 def summary_rollup(ages: DataFrame) -> DataFrame:
