@@ -1,10 +1,10 @@
 """Identity clusters and stay episodes against brute-force versions on made-up rows."""
 
 import random
-from datetime import date, timedelta
+from datetime import date, datetime, timedelta
 
 from lotstats.operators.episodes import stay_episodes
-from lotstats.operators.identity import connected_components, divide_large_keys, shared_keys, vehicle_clusters
+from lotstats.operators.identity import connected_components, divide_large_keys, repeat_tows, shared_keys, vehicle_clusters
 
 
 def _brute_components(rows):
@@ -103,3 +103,13 @@ def test_episodes_match_sweep(spark):
         "original_pickup_code string, property_type string, release_open boolean")
     got = sorted(tuple(r) for r in stay_episodes(df).collect())
     assert got == _brute_episodes(stays)
+
+
+def test_repeat_tows_count_vehicles_behind_a_shared_vin(spark):
+    """Made-up tows: A and B are one vehicle by their VIN; C was towed twice under one number, D once."""
+    seen = spark.createDataFrame([("A", "V1"), ("B", "V1"), ("C", "V2"), ("D", "V3")], "property_number string, vin string").selectExpr(
+        "*", "cast(null as string) plate", "'MD' plate_state")
+    tows = [(1, "A", 1), (2, "B", 2), (3, "C", 3), (4, "C", 4), (5, "D", 5)]
+    receiving = spark.createDataFrame([(i, number, datetime(2024, 1, day)) for i, number, day in tows],
+                                      "receipt_id long, property_number string, receiving_date_time timestamp_ntz")
+    assert sorted((r.vehicle_id, r.tows) for r in repeat_tows(receiving, vehicle_clusters(seen)).collect()) == [("A", 2), ("C", 2)]
