@@ -18,7 +18,7 @@ checkpoint folder so the plan stays short and a lost executor only repeats the c
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from lotstats.operators.joins import broadcast_if_small
@@ -28,15 +28,16 @@ from lotstats.session import checkpoint_root
 KEY_MEMBERS = 10_000
 
 
+def _links(identification: DataFrame) -> DataFrame:
+    """``(node, key)`` for each row's VIN and plate, repeats kept."""
+    key = lambda kind, a, b: F.when(F.col(a).isNotNull(), F.struct(F.lit(kind).alias("kind"), F.col(a).alias("a"), b.alias("b")))
+    keys = F.array(key("vin", "vin", F.lit(None).cast("string")), key("plate", "plate", F.col("plate_state")))
+    return identification.select(F.col("property_number").alias("node"), F.explode(keys).alias("key")).filter("key is not null")
+
+
 def link_keys(identification: DataFrame) -> DataFrame:
     """``(node, key)`` pairs: one per distinct property number and non-null VIN or plate."""
-    vin = identification.filter(F.col("vin").isNotNull()).select(
-        F.col("property_number").alias("node"), F.struct(F.lit("vin").alias("kind"), F.col("vin").alias("a"),
-                                                         F.lit(None).cast("string").alias("b")).alias("key"))
-    plate = identification.filter(F.col("plate").isNotNull()).select(
-        F.col("property_number").alias("node"), F.struct(F.lit("plate").alias("kind"), F.col("plate").alias("a"),
-                                                         F.col("plate_state").alias("b")).alias("key"))
-    return vin.unionByName(plate).distinct()
+    return _links(identification).distinct()
 
 
 def shared_keys(identification: DataFrame) -> DataFrame:
@@ -45,13 +46,9 @@ def shared_keys(identification: DataFrame) -> DataFrame:
     Most VINs and plates are on one row alone. They are told apart by a count for each key's hash, so
     only the few others go through the search for components. Keys with equal hashes just stay in.
     """
-    vin = F.when(F.col("vin").isNotNull(), F.xxhash64(F.lit("vin"), "vin"))
-    plate = F.when(F.col("plate").isNotNull(), F.xxhash64(F.lit("plate"), "plate", "plate_state"))
-    rows = identification.select("property_number", F.posexplode(F.array(vin, plate)).alias("kind", "hash"), "vin", "plate", "plate_state").filter("hash is not null")
-    several = rows.groupBy("hash").agg(F.count(F.lit(1)).alias("n")).filter("n > 1").select("hash")
-    kept = rows.join(several, "hash", "left_semi")
-    only = lambda kind, column: F.when(F.col("kind") == kind, F.col(column)).alias(column)
-    return link_keys(kept.select("property_number", only(0, "vin"), only(1, "plate"), "plate_state"))
+    links = _links(identification).withColumn("hash", F.xxhash64("key"))
+    several = links.groupBy("hash").agg(F.count(F.lit(1)).alias("n")).filter("n > 1").select("hash")
+    return links.join(several, "hash", "left_semi").select("node", "key").distinct()
 
 
 def divide_large_keys(members: DataFrame, most: int) -> DataFrame:
@@ -96,16 +93,24 @@ def vehicle_clusters(identification: DataFrame) -> DataFrame:
                     F.col("cluster_size").cast("bigint")))
 
 
-def repeat_tows(receiving: DataFrame, clusters: DataFrame) -> DataFrame:
-    """Physical vehicles with two or more distinct receipts of a real arrival.
+def possible_repeats(arrivals: DataFrame, clusters: DataFrame) -> DataFrame:
+    """``arrivals`` with their ``vehicle_id``, without those that are surely their vehicle's only one.
 
-    A vehicle is its cluster id, or its own property number outside any cluster.
+    A vehicle is its cluster id, or its own property number outside any cluster. Most property numbers
+    are in no cluster and arrive once. The join has brought each number's rows together already, so
+    they are left out there, before the rest is shuffled by vehicle.
     """
+    rows = F.count(F.lit(1)).over(Window.partitionBy("property_number"))
+    return (arrivals.join(clusters.select("property_number", "cluster_id"), "property_number", "left").withColumn("_rows", rows)
+            .filter(F.col("cluster_id").isNotNull() | (F.col("_rows") > 1))
+            .withColumn("vehicle_id", F.coalesce("cluster_id", "property_number")).drop("cluster_id", "_rows"))
+
+
+def repeat_tows(receiving: DataFrame, clusters: DataFrame) -> DataFrame:
+    """Physical vehicles with two or more distinct receipts of a real arrival."""
     from lotstats.functions.dates import is_zero
-    arrivals = receiving.filter(~is_zero(F.col("receiving_date_time")))
-    with_vehicle = (arrivals.join(clusters.select("property_number", "cluster_id"), "property_number", "left")
-                    .withColumn("vehicle_id", F.coalesce("cluster_id", "property_number")))
-    return (with_vehicle.groupBy("vehicle_id").agg(
+    arrivals = receiving.filter(~is_zero(F.col("receiving_date_time"))).select("property_number", "receipt_id", "receiving_date_time")
+    return (possible_repeats(arrivals, clusters).groupBy("vehicle_id").agg(
         F.count_distinct("receipt_id").alias("tows"),
         F.min("receiving_date_time").alias("first_arrival"),
         F.max("receiving_date_time").alias("last_arrival"))

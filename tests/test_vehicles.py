@@ -4,7 +4,7 @@ import random
 from datetime import date, datetime, timedelta
 
 from lotstats.operators.episodes import stay_episodes
-from lotstats.operators.identity import connected_components, divide_large_keys, repeat_tows, shared_keys, vehicle_clusters
+from lotstats.operators.identity import connected_components, divide_large_keys, possible_repeats, repeat_tows, shared_keys, vehicle_clusters
 
 
 def _brute_components(rows):
@@ -113,3 +113,10 @@ def test_repeat_tows_count_vehicles_behind_a_shared_vin(spark):
     receiving = spark.createDataFrame([(i, number, datetime(2024, 1, day)) for i, number, day in tows],
                                       "receipt_id long, property_number string, receiving_date_time timestamp_ntz")
     assert sorted((r.vehicle_id, r.tows) for r in repeat_tows(receiving, vehicle_clusters(seen)).collect()) == [("A", 2), ("C", 2)]
+
+
+def test_only_vehicles_that_may_repeat_are_counted(spark):
+    """Made-up arrivals: A is in a cluster and B came twice; C came once, and so did the number that is null."""
+    clusters = spark.createDataFrame([("A", "0"), ("Z", "0")], "property_number string, cluster_id string")
+    arrivals = spark.createDataFrame([(1, "A"), (2, "B"), (3, "B"), (4, "C"), (5, None)], "receipt_id long, property_number string")
+    assert sorted((r.receipt_id, r.vehicle_id) for r in possible_repeats(arrivals, clusters).collect()) == [(1, "0"), (2, "B"), (3, "B")]
