@@ -3,17 +3,22 @@
 A text is cut into pieces by the vocabulary's split pattern. Most pieces are tokens themselves:
 a minimal perfect hash over the vocabulary finds those with one probe. Any other piece starts as
 a linked list of bytes, and a heap gives the pair of neighbours with the lowest rank to merge
-next, so a piece of n bytes takes n log n steps however long it is.
+next, so a piece of n bytes takes n log n steps however long it is. No merge crosses a piece, so
+each distinct word of a group of texts is cut and looked up once, and pieces met lately keep their ids.
 """
 
 from __future__ import annotations
 
 import base64
+from array import array
+from collections.abc import Callable
 from dataclasses import dataclass
 from heapq import heapify, heappop, heappush
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import regex
 import xxhash
 from pyspark.sql import DataFrame
@@ -22,8 +27,12 @@ from pyspark.sql import types as T
 from lotstats.llm.batches import append_columns
 
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
-#: Pieces whose ids a worker remembers. When they are this many it starts anew; results are the same.
+#: A space that more white space or the end follows. Before any other space, ``SPLIT_PATTERN`` always begins a new piece.
+_WIDE_SPACE = r" (?:[\s\x0b\x1c-\x1f\x85\p{Z}]|\z)"
+#: Pieces whose ids a worker remembers. When they are this many, those not met again until there are as many new ones are forgotten.
 REMEMBERED_PIECES = 200_000
+#: Bytes of text whose words are looked up together.
+GROUP_BYTES = 4_000_000
 
 
 def read_ranks(path: str) -> list[bytes]:
@@ -97,55 +106,96 @@ class ByteBpe:
                 left = self.lookup(token[:cut])
                 if left is not None and (right := self.lookup(token[cut:])) is not None:
                     self.pairs[left << 32 | right] = i
-        self.split = regex.compile(self.pattern).findall
-        self.known = _Pieces(self)
+        self.known = PieceIds(self.encode_pieces, self.pattern)
         return self
 
     def merge(self, piece: bytes) -> list[int]:
         """Ids of a piece that is no token, merging the lowest rank first and the leftmost of equals."""
         ids = [self.bytes[b] for b in piece]
-        size, pairs = len(ids), self.pairs
+        size, rank_of = len(ids), self.pairs.get
         after, before = list(range(1, size + 1)), list(range(-1, size - 1))
-        heap = [rank << 32 | i for i in range(size - 1) if (rank := pairs.get(ids[i] << 32 | ids[i + 1])) is not None]
+        ranks = [rank_of(a << 32 | b, -1) for a, b in zip(ids, ids[1:])] + [-1]  # of each part with the one after it
+        heap = [rank << 32 | i for i, rank in enumerate(ranks) if rank >= 0]
         heapify(heap)
         while heap:
             rank, i = divmod(heappop(heap), 1 << 32)
-            j = after[i]
-            if ids[i] < 0 or j >= size or pairs.get(ids[i] << 32 | ids[j]) != rank:
+            if ranks[i] != rank:
                 continue  # one of the two has been merged meanwhile
-            ids[i], ids[j] = rank, -1
+            j = after[i]
+            ids[i], ids[j], ranks[i], ranks[j] = rank, -1, -1, -1
             after[i] = k = after[j]
             if k < size:
                 before[k] = i
-                if (new := pairs.get(rank << 32 | ids[k])) is not None:
+                ranks[i] = new = rank_of(rank << 32 | ids[k], -1)
+                if new >= 0:
                     heappush(heap, new << 32 | i)
             h = before[i]
-            if h >= 0 and (new := pairs.get(ids[h] << 32 | rank)) is not None:
-                heappush(heap, new << 32 | h)
+            if h >= 0:
+                ranks[h] = new = rank_of(ids[h] << 32 | rank, -1)
+                if new >= 0:
+                    heappush(heap, new << 32 | h)
         return [i for i in ids if i >= 0]
 
-    def encode(self, text: str | None) -> np.ndarray:
-        if len(self.known) > REMEMBERED_PIECES:
-            self.known.clear()
-        return np.frombuffer(b"".join(map(self.known.__getitem__, self.split(text or ""))), np.int32)
+    def encode_pieces(self, pieces: list[str]) -> list[bytes]:
+        """Ids of each piece as packed 32-bit integers."""
+        raw = [p.encode("utf-8", "replace") for p in pieces]
+        return [array("i", self.merge(r) if (whole := self.lookup(r)) is None else [whole]).tobytes() for r in raw]
 
     def decode(self, ids) -> bytes:
         return b"".join(map(self.tokens.__getitem__, ids))
 
 
-class _Pieces(dict):
-    """Piece -> its ids as packed 32-bit integers, worked out when first asked for."""
-
-    def __init__(self, bpe: ByteBpe):
-        super().__init__()
-        self.bpe = bpe
-
-    def __missing__(self, piece: str) -> bytes:
-        raw = piece.encode("utf-8", "replace")
-        whole = self.bpe.lookup(raw)
-        ids = np.array([whole] if whole is not None else self.bpe.merge(raw), np.int32).tobytes()
-        self[piece] = ids
-        return ids
+class PieceIds:
+    """Ids of whole texts from those of their pieces, which ``encode_pieces`` gives as packed 32-bit integers."""
+
+    def __init__(self, encode_pieces: Callable[[list[str]], list[bytes]], pattern: str):
+        self.encode_pieces, self.split = encode_pieces, regex.compile(pattern).findall
+        self.by_words = pattern == SPLIT_PATTERN
+        self.recent: dict[str, bytes] = {}
+        self.older: dict[str, bytes] = {}
+
+    def look_up(self, pieces: list[str]) -> list[bytes]:
+        new = set(pieces).difference(self.recent)
+        again = new.intersection(self.older)
+        self.recent.update(zip(again, map(self.older.__getitem__, again)))
+        first = list(new - again)
+        self.recent.update(zip(first, self.encode_pieces(first)))
+        found = list(map(self.recent.__getitem__, pieces))
+        if len(self.recent) > REMEMBERED_PIECES:
+            self.older, self.recent = self.recent, {}
+        return found
+
+    def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        """The ids of all ``texts``, one after the other, and how many each has. A null text has none."""
+        texts = pc.fill_null(texts, "")
+        group = np.cumsum(pc.binary_length(texts).to_numpy(zero_copy_only=False), dtype=np.int64) // GROUP_BYTES
+        cuts = [0, *(np.flatnonzero(group[1:] != group[:-1]) + 1).tolist(), len(texts)]
+        found = [self._encode_group(texts.slice(a, b - a)) for a, b in zip(cuts, cuts[1:]) if a < b]
+        return (np.concatenate([np.empty(0, np.int32), *(ids for ids, _ in found)]), np.concatenate([np.empty(0, np.int64), *(n for _, n in found)]))
+
+    def _encode_group(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        # A text is its beginning up to the first space, cut by itself, and words that each begin with a space.
+        whole = pc.match_substring_regex(texts, _WIDE_SPACE) if self.by_words else pa.array([True] * len(texts))
+        parts = pc.split_pattern(pc.if_else(whole, "", texts), " ")
+        offsets = parts.offsets.to_numpy()
+        chunks, begins = parts.flatten(), offsets[:-1] - offsets[0]
+        is_word = np.ones(len(chunks), bool)
+        is_word[begins] = False
+        words = chunks.filter(pa.array(is_word)).dictionary_encode()
+        heads = [self.split(h) for h in pc.if_else(whole, texts, chunks.take(pa.array(begins))).to_pylist()]
+        distinct = pa.ListArray.from_arrays(pa.array([0, len(words.dictionary)], pa.int32()), words.dictionary)
+        pieces = self.split(" " + pc.binary_join(distinct, " ")[0].as_py()) if len(words.dictionary) else []
+        starts = [i for i, p in enumerate(pieces) if p[0] == " "]
+        starts += (len(pieces) + np.cumsum([0, *map(len, heads)])).tolist()
+        packed = self.look_up([*pieces, *chain.from_iterable(heads)])
+        ends = np.cumsum([0, *map(len, packed)]) // 4
+        bounds = ends[starts]  # of the ids of each distinct word, then of each beginning
+        unit = np.empty(len(chunks), np.int64)
+        unit[is_word], unit[begins] = words.indices.to_numpy(), len(words.dictionary) + np.arange(len(texts))
+        lengths = np.diff(bounds)[unit]
+        before = np.concatenate([[0], np.cumsum(lengths)])
+        ids = np.frombuffer(b"".join(packed), np.int32)[np.repeat(bounds[unit] - before[:-1], lengths) + np.arange(before[-1])]
+        return ids, np.diff(before[np.append(begins, len(chunks))])
 
 
 def encode_texts(documents: DataFrame, vocabulary: str, pattern: str = SPLIT_PATTERN) -> DataFrame:
@@ -160,9 +210,8 @@ def encode_texts(documents: DataFrame, vocabulary: str, pattern: str = SPLIT_PAT
         bpe = shared.value.prepare()
 
         def compute(texts: pa.Array) -> list[pa.Array]:
-            ids = [bpe.encode(t.as_py()) for t in texts]
-            ends = np.cumsum([0, *map(len, ids)], dtype=np.int32)
-            return [pa.ListArray.from_arrays(pa.array(ends), pa.array(np.concatenate([np.empty(0, np.int32), *ids])))]
+            ids, lengths = bpe.known.encode(texts)
+            return [pa.ListArray.from_arrays(pa.array(np.cumsum([0, *lengths], dtype=np.int32)), pa.array(ids))]
 
         return compute
 

@@ -5,7 +5,9 @@ import random
 import re
 
 import numpy as np
+import pyarrow as pa
 import pytest
+import regex
 import tiktoken
 from tokenizers import Tokenizer
 
@@ -79,6 +81,24 @@ def test_bpe_equals_the_library_and_round_trips(spark):
         i: (library.encode_ordinary(t or ""), (t or "").encode()) for i, t in enumerate(texts)}
 
 
+def test_words_are_cut_as_in_the_whole_text():
+    rng, signs = random.Random(12), [*"ab1'.é漢½", *" " * 6, "\n", "\t", "\r\n", "\u00a0", "\u2003", "\u0085", "\x1c", "\u200b", "'ll", "\0"]
+    texts = [None, "", "a ", " a", *("".join(rng.choices(signs, k=rng.randrange(14))) for _ in range(4000))]
+    packed = lambda pieces: [np.array([ord(c) for c in p + "|"], np.int32).tobytes() for p in pieces]
+    ids, lengths = byte_bpe.PieceIds(packed, byte_bpe.SPLIT_PATTERN).encode(pa.array(texts))
+    found = ["".join(map(chr, own)) for own in np.split(ids, np.cumsum(lengths)[:-1])]
+    assert found == ["".join(p + "|" for p in regex.findall(byte_bpe.SPLIT_PATTERN, t or "")) for t in texts]
+
+
+def test_frequent_pieces_are_encoded_once(monkeypatch):
+    monkeypatch.setattr(byte_bpe, "REMEMBERED_PIECES", 10)
+    asked = []
+    pieces = byte_bpe.PieceIds(lambda new: asked.extend(new) or [b"\0\0\0\0"] * len(new), byte_bpe.SPLIT_PATTERN)
+    for i in range(50):
+        pieces.encode(pa.array([f"see the w{chr(97 + i % 26)}{'x' * i} and the rest"]))
+    assert asked.count(" the") == 1 and len(pieces.recent) + len(pieces.older) < 30
+
+
 def test_perfect_hash_has_a_slot_for_each_token():
     tokens = [str(i).encode() for i in range(1000)]
     table = byte_bpe.PerfectHash.build(tokens)
