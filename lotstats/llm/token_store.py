@@ -12,17 +12,17 @@ when a write has succeeded, in any store it can reach.
 from __future__ import annotations
 
 import os
-from itertools import chain
 
 import numpy as np
 import pyarrow as pa
-import regex
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
+from tokenizers.pre_tokenizers import ByteLevel
 
-from lotstats.llm.byte_bpe import REMEMBERED_PIECES, SPLIT_PATTERN
+from lotstats.llm.batches import ROWS
+from lotstats.llm.byte_bpe import SPLIT_PATTERN, PieceIds
 
 SHARD_TOKENS = 1_000_000
 #: A pair that occurs less often in a shard gets no rule.
@@ -131,28 +131,35 @@ class ShardReader:
         return ids[skip:skip + stop - start]
 
 
-class _Pieces(dict):
-    """Piece of text -> its packed ids. New pieces of a text are encoded together."""
+class PieceEncoder:
+    """The library's ids of texts. A worker process keeps the pieces that it knows from one task to the next."""
 
     def __init__(self, tokenizer: str, pattern: str):
-        super().__init__()
-        os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark runs a task for each core already
-        self.tokenizer, self.split = Tokenizer.from_str(tokenizer), regex.compile(pattern).findall
-        self.tokenizer.encode_special_tokens = True
-
-    def encode(self, texts: list[str | None]) -> list[bytes]:
-        if len(self) > REMEMBERED_PIECES:
-            self.clear()
-        pieces = [self.split(t or "") for t in texts]
-        new = list(set(chain.from_iterable(pieces)).difference(self))
-        for i in range(0, len(new), PIECES_A_CALL):
-            part = new[i:i + PIECES_A_CALL]
+        self.definition, self.pattern = tokenizer, pattern
+
+    def prepare(self) -> PieceIds:
+        if not hasattr(self, "known"):
+            os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark runs a task for each core already
+            self.tokenizer = Tokenizer.from_str(self.definition)
+            self.tokenizer.encode_special_tokens = True
+            self.tokenizer.pre_tokenizer = ByteLevel(add_prefix_space=False, use_regex=False)  # pieces are cut already
+            # Byte-level tokens have a character for each byte.
+            vocabulary = self.tokenizer.get_vocab()
+            self.token_bytes = np.zeros(max(vocabulary.values()) + 1, np.int64)
+            self.token_bytes[list(vocabulary.values())] = list(map(len, vocabulary))
+            self.known = PieceIds(self.encode_pieces, self.pattern)
+        return self.known
+
+    def encode_pieces(self, pieces: list[str]) -> list[bytes]:
+        packed: list[bytes] = []
+        for i in range(0, len(pieces), PIECES_A_CALL):
+            part = pieces[i:i + PIECES_A_CALL]
             # One call for them all as the words of one text: a result for each would cost as much again.
-            found = self.tokenizer.encode_batch([part], is_pretokenized=True, add_special_tokens=False)[0]
-            ends = (4 * np.cumsum(np.bincount(found.word_ids, minlength=len(part)))).tolist()
-            packed = np.array(found.ids, "<u4").tobytes()
-            self.update(zip(part, map(packed.__getitem__, map(slice, [0, *ends], ends))))
-        return [b"".join(map(self.__getitem__, own)) for own in pieces]
+            ids = np.array(self.tokenizer.encode_batch_fast([part], is_pretokenized=True, add_special_tokens=False)[0].ids, "<u4")
+            piece_ends = np.cumsum([len(p.encode()) for p in part])
+            ends = (4 * np.searchsorted(np.cumsum(self.token_bytes[ids]), piece_ends) + 4).tolist()
+            packed += map(ids.tobytes().__getitem__, map(slice, [0, *ends], ends))
+        return packed
 
 
 def write_token_files(documents: DataFrame, tokenizer: str, end_id: int, path: str, pattern: str = SPLIT_PATTERN,
@@ -169,10 +176,10 @@ def write_token_files(documents: DataFrame, tokenizer: str, end_id: int, path: s
     base = max(Tokenizer.from_str(definition).get_vocab_size(), end_id + 1)
     if base > SYMBOLS:
         raise ValueError(f"ids up to {base - 1} don't fit into 16 bits")
-    shared = documents.sparkSession.sparkContext.broadcast(definition)
+    shared = documents.sparkSession.sparkContext.broadcast(PieceEncoder(definition, pattern))
 
     def shards(batches):
-        pieces, part, end = _Pieces(shared.value, pattern), TaskContext.get().partitionId(), np.array([end_id], "<u4").tobytes()
+        known, part, end = shared.value.prepare(), TaskContext.get().partitionId(), np.array([end_id], "<u4").tobytes()
         waiting: list[tuple[int, bytes]] = []
         number = first = size = 0
 
@@ -191,11 +198,13 @@ def write_token_files(documents: DataFrame, tokenizer: str, end_id: int, path: s
             return pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(columns, types)], names=names)
 
         for batch in batches:
-            for i in range(0, batch.num_rows, 500):
-                rows = batch.slice(i, 500)
-                for doc_id, ids in zip(rows.column(0).to_pylist(), pieces.encode(rows.column(1).to_pylist())):
-                    waiting.append((doc_id, ids + end))
-                    size += len(ids) // 4 + 1
+            for i in range(0, batch.num_rows, ROWS):
+                rows = batch.slice(i, ROWS)
+                ids, lengths = known.encode(rows.column(1))
+                packed, ends = ids.astype("<u4").tobytes(), (4 * np.cumsum(lengths)).tolist()
+                for doc_id, a, b in zip(rows.column(0).to_pylist(), [0, *ends], ends):
+                    waiting.append((doc_id, packed[a:b] + end))
+                    size += (b - a) // 4 + 1
                     if size >= shard_tokens:
                         yield flush()
         if waiting:

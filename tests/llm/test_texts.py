@@ -118,6 +118,15 @@ def test_token_files_give_back_the_library_ids(spark, scratch):
         start += len(want)
 
 
+def test_pieces_get_the_library_ids_in_one_call():
+    path = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
+    library, pieces = Tokenizer.from_file(path), [" the", "漢字", "é", " unusualest", "\n\n", "<|", "\0", "✨✨"]
+    with open(path, encoding="utf-8") as file:
+        encoder = token_store.PieceEncoder(file.read(), byte_bpe.SPLIT_PATTERN)
+    assert encoder.prepare() is encoder.prepare()
+    assert [np.frombuffer(p, "<u4").tolist() for p in encoder.encode_pieces(pieces)] == [library.encode(p).ids for p in pieces]
+
+
 def test_grammar_reads_any_range():
     ids = np.random.default_rng(4).zipf(1.6, 20_000).clip(0, 90).astype(np.uint32)
     ids[5000:9000] = 7
