@@ -1,18 +1,22 @@
-"""Main text of web pages, with a suffix array of each host for pages whose markup doesn't tell.
-
-Pages that mark their article are cut by that markup: a repeated article is still an article, and
-a menu is none even if no other page has it. On the other pages of a host, text that several pages
-share is taken for its template. Their words are put one after the other, the suffixes of that
-stream are sorted, and what neighbours in that order have in common over many words is removed
-where it comes from different pages. Hosts with too many pages for that have their runs of words
-hashed and counted across the cluster, with the same result.
+"""Main text of web pages, by their markup and by a suffix array of each host.
+
+Markup takes away menus, notices and the like wherever it names them. What it doesn't name shows in
+what a host's pages have in common: their words are put one after the other, the suffixes of that
+stream are sorted, and neighbours in that order tell which runs of words lie in several pages.
+
+On pages without a marked article, text that any other page shares is taken for the host's template.
+Marked articles quote each other, so there only blocks that most articles of the host have are
+template, such as a call to subscribe below each of them. Hosts with too much text for one suffix
+array have their runs of words hashed and counted across the cluster, with the same result.
 """
 
 from __future__ import annotations
 
+import math
 import re
 from collections import Counter
 from html import unescape
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -30,6 +34,13 @@ from lotstats.session import checkpoint_root
 REPEATED_WORDS = 8
 #: Different pages of a host whose suffixes are sorted together; runs of a larger host are compared by their hashes.
 HOST_PAGES = 2_000
+#: Characters of html whose articles are sorted together.
+HOST_CHARS = 10_000_000
+#: Part of a host's different articles that have a block of its template, and how many they are at least.
+TEMPLATE_SHARE = 0.75
+TEMPLATE_ARTICLES = 10
+#: Rows about hosts that are sent to all pages; of more, each goes to the pages of its host.
+SENT_HOSTS = 10_000
 
 MAIN = {"article", "main"}
 #: Elements that hold no main text, wherever they are.
@@ -157,36 +168,41 @@ def text_blocks(html: str | None) -> tuple[list[str], bool]:
     return (blocks[True], True) if blocks[True] else (blocks[False], False)
 
 
-def repeated_words(pages: list[list[str]], size: int = REPEATED_WORDS) -> list[np.ndarray]:
-    """For each page's words, which lie in a run of ``size`` words that another page has too.
+def shared_runs(pages: list[list[str]], size: int, least: int) -> tuple[np.ndarray, np.ndarray]:
+    """Where runs of ``size`` words that ``least`` different pages have begin in the stream of all words, and a number for each such run.
 
     Suffixes are sorted by their first ``size`` words, doubling the sorted length each time.
     """
-    lengths = np.array([len(p) for p in pages], np.int64)
-    page = np.repeat(np.arange(len(pages)), lengths)
-    covered = np.zeros(len(page), bool)
-    if len(page) >= size:
-        rank = np.unique([w for p in pages for w in p], return_inverse=True)[1].astype(np.int64) + 1
-        width = 1
-        while width < size:
-            step = min(width, size - width)
-            later = np.concatenate([rank[step:], np.zeros(step, np.int64)])
-            rank = np.unique(rank * (len(rank) + 2) + later, return_inverse=True)[1].astype(np.int64) + 1
-            width += step
-        inside = np.zeros(len(page), bool)
-        inside[:len(page) - size + 1] = page[:len(page) - size + 1] == page[size - 1:]
-        places = np.flatnonzero(inside)
-        suffixes = places[np.lexsort((page[places], rank[places]))]
-        first = np.concatenate([[True], rank[suffixes][1:] != rank[suffixes][:-1]])[:len(suffixes)]
-        group = np.cumsum(first) - 1
-        starts = np.flatnonzero(first)
-        ends = np.concatenate([starts[1:], [len(suffixes)]]) - 1
-        several = (page[suffixes[starts]] != page[suffixes[ends]])[group] if len(suffixes) else np.empty(0, bool)
-        edge = np.zeros(len(page) + 1, np.int64)
-        np.add.at(edge, suffixes[several], 1)
-        np.add.at(edge, suffixes[several] + size, -1)
-        covered = np.cumsum(edge[:-1]) > 0
-    return np.split(covered, np.cumsum(lengths)[:-1])
+    page = np.repeat(np.arange(len(pages)), [len(p) for p in pages])
+    if len(page) < size:
+        return np.empty(0, np.int64), np.empty(0, np.int64)
+    rank = pa.array(chain.from_iterable(pages), pa.string()).dictionary_encode().indices.to_numpy().astype(np.int64) + 1
+    width = 1
+    while width < size:
+        step = min(width, size - width)
+        later = np.concatenate([rank[step:], np.zeros(step, np.int64)])
+        rank = np.unique(rank * (len(rank) + 2) + later, return_inverse=True)[1].astype(np.int64) + 1
+        width += step
+    places = np.flatnonzero(page[:len(page) - size + 1] == page[size - 1:])
+    suffixes = places[np.argsort(rank[places], kind="stable")]  # those of a run stay in the order of their pages
+    first = np.diff(rank[suffixes], prepend=0) != 0
+    group = np.cumsum(first) - 1
+    often = (np.bincount(group, first | (np.diff(page[suffixes], prepend=-1) != 0)) >= least)[group]
+    return suffixes[often], group[often]
+
+
+def covered_words(starts: np.ndarray, size: int, words: int) -> np.ndarray:
+    """Which of so many words lie in a run of ``size`` that begins at one of ``starts``."""
+    edge = np.zeros(words + 1, np.int64)
+    np.add.at(edge, starts, 1)
+    np.add.at(edge, starts + size, -1)
+    return np.cumsum(edge[:-1]) > 0
+
+
+def repeated_words(pages: list[list[str]], size: int = REPEATED_WORDS) -> list[np.ndarray]:
+    """For each page's words, which lie in a run of ``size`` words that another page has too."""
+    ends = np.cumsum([len(p) for p in pages])
+    return np.split(covered_words(shared_runs(pages, size, 2)[0], size, ends[-1]), ends[:-1])
 
 
 def _uncovered(blocks: list[list[str]], covered: np.ndarray) -> list[str]:
@@ -230,10 +246,7 @@ def _without_shared_runs(texts: DataFrame, size: int, schema: T.StructType) -> D
                 blocks = [b.split() for b in text.as_py().split("\n")]
                 words = [w for b in blocks for w in b]
                 starts = np.flatnonzero(np.isin(run_hashes(words, size, host.as_py()), np.array(shared.as_py() or [], np.int64)))
-                edge = np.zeros(len(words) + 1, np.int64)
-                np.add.at(edge, starts, 1)
-                np.add.at(edge, starts + size, -1)
-                out.append("\n".join(_uncovered(blocks, np.cumsum(edge[:-1]) > 0)))
+                out.append("\n".join(_uncovered(blocks, covered_words(starts, size, len(words)))))
             yield pa.RecordBatch.from_arrays([batch.column("__page"), pa.array(out, pa.string())], names=schema.fieldNames())
 
     found = texts.mapInArrow(runs, "__page binary, run long")
@@ -242,12 +255,81 @@ def _without_shared_runs(texts: DataFrame, size: int, schema: T.StructType) -> D
     return texts.join(shared, "__page", "left").mapInArrow(cut, schema)
 
 
+def _with_host_rows(pages: DataFrame, rows: DataFrame, how: str) -> DataFrame:
+    return pages.join(F.broadcast(rows) if rows.count() <= SENT_HOSTS else rows, "__host", how)
+
+
+def article_templates(pages: DataFrame, size: int = REPEATED_WORDS, host_pages: int = HOST_PAGES) -> DataFrame:
+    """``(__host, __runs)``: hashes of the runs of words that most articles of a host have, from ``pages (__host, html)``.
+
+    Copies of an article count once. A run that most articles of a host have is in most articles of
+    one of its parts at least. So the suffix array of each part finds the candidates, and these alone
+    are counted over the whole host.
+    """
+    def articles(batches):
+        seen = set()  # copies in one task needn't move
+        for batch in batches:
+            found = []
+            for host, parts, html in zip(*(batch.column(c).to_pylist() for c in ("__host", "__parts", "html"))):
+                text = "\n".join(text_blocks(html)[0])
+                key = xxhash.xxh3_64_intdigest(text, host & (1 << 64) - 1)
+                if text and key not in seen:
+                    seen.add(key)
+                    found.append({"__host": host, "__part": key % parts, "__parts": parts, "text": text})
+            yield pa.RecordBatch.from_pylist(found, pa.schema([("__host", pa.int64()), ("__part", pa.int64()), ("__parts", pa.int64()), ("text", pa.string())]))
+
+    def candidates(batches):
+        for table, begin in whole_groups(batches, ["__host", "__part"]):
+            for a, z in zip(begin, [*begin[1:], table.num_rows]):
+                host, parts = table.column("__host")[a].as_py(), table.column("__parts")[a].as_py()
+                words = [t.split() for t in dict.fromkeys(table.column("text").slice(a, z - a).to_pylist())]
+                if parts == 1 and len(words) < TEMPLATE_ARTICLES:
+                    continue
+                starts, run = shared_runs(words, size, math.ceil(TEMPLATE_SHARE * len(words)))
+                stream = list(chain.from_iterable(words)) if len(starts) else []
+                found = [run_hashes(stream[i:i + size], size, host)[0] for i in starts[np.unique(run, return_index=True)[1]].tolist()]
+                yield pa.RecordBatch.from_arrays([pa.array([host] * len(found), pa.int64()), pa.array(found, pa.int64())], names=["__host", "run"])
+
+    def occurrences(batches):
+        for batch in batches:
+            found = []
+            for host, runs, html in zip(*(batch.column(c).to_pylist() for c in ("__host", "__runs", "html"))):
+                if text := "\n".join(text_blocks(html)[0]):
+                    own = np.intersect1d(run_hashes(text.split(), size, host), runs).tolist()
+                    found.append({"__host": host, "key": xxhash.xxh3_128_digest(text), "runs": [None, *own]})  # None stands for the article
+            yield pa.RecordBatch.from_pylist(found, pa.schema([("__host", pa.int64()), ("key", pa.binary()), ("runs", pa.list_(pa.int64()))]))
+
+    parts = F.ceil(F.greatest(F.count(F.lit(1)) / host_pages, F.sum(F.length("html")) / HOST_CHARS))
+    large = pages.groupBy("__host").agg(parts.alias("__parts")).filter("__parts > 1")
+    found = (pages.join(F.broadcast(large), "__host", "left").select("__host", F.coalesce("__parts", F.lit(1)).cast("bigint").alias("__parts"), "html")
+             .mapInArrow(articles, "__host long, __part long, __parts long, text string")
+             .repartition("__host", "__part").sortWithinPartitions("__host", "__part").mapInArrow(candidates, "__host long, run long")
+             .groupBy("__host").agg(F.collect_set("run").alias("__runs")).checkpoint())
+    if found.isEmpty():
+        return found
+    counts = (_with_host_rows(pages, found, "inner").mapInArrow(occurrences, "__host long, key binary, runs array<long>")
+              .dropDuplicates(["__host", "key"]).select("__host", F.explode("runs").alias("run")).groupBy("__host", "run").agg(F.count(F.lit(1)).alias("n")))
+    hosts = counts.groupBy("__host").agg(F.max(F.when(F.col("run").isNull(), F.col("n"))).alias("articles"), F.collect_list(F.struct("run", "n")).alias("counted"))
+    often = F.filter("counted", lambda c: c.run.isNotNull() & (c.n >= F.greatest(F.lit(TEMPLATE_ARTICLES), F.col("articles") * TEMPLATE_SHARE)))
+    return hosts.select("__host", often.getField("run").alias("__runs")).filter(F.size("__runs") > 0).checkpoint()
+
+
+def without_runs(text: str, runs: list[int], size: int, host: int) -> str:
+    """An article without the blocks that lie in ``runs`` whole. If these are most of it, it is another version of the same article, and stays."""
+    blocks = text.split("\n")
+    lengths = np.array([len(b.split()) for b in blocks])
+    words = text.split()
+    covered = covered_words(np.flatnonzero(np.isin(run_hashes(words, size, host), runs)), size, len(words))
+    keep = np.array([not c.all() for c in np.split(covered, np.cumsum(lengths)[:-1])])
+    return "\n".join(b for b, k in zip(blocks, keep) if k) if 2 * lengths[keep].sum() > len(words) else text
+
+
 def extract_text(pages: DataFrame, trust_markup: bool = True, repeated: int = REPEATED_WORDS, host_pages: int = HOST_PAGES) -> DataFrame:
     """``pages (url, html)`` plus ``main_text``: the blocks of the main text, one a line.
 
     Character references are decoded and white space in a block becomes one space. Null, empty and
-    textless pages get an empty text. With ``trust_markup`` false, marked articles too go through
-    their host's suffix array. A column ``main_text`` is replaced; other columns and all rows stay.
+    textless pages get an empty text. With ``trust_markup`` false, marked articles too lose all
+    that another page shares. A column ``main_text`` is replaced; other columns and all rows stay.
     """
     marked = F.coalesce(F.col("html").rlike(r"(?i)<(article|main)[\s>]"), F.lit(True)) & F.lit(trust_markup)
     field = T.StructField("main_text", T.StringType())
@@ -255,11 +337,19 @@ def extract_text(pages: DataFrame, trust_markup: bool = True, repeated: int = RE
     def by_markup():
         return lambda column: [pa.array(["\n".join(text_blocks(h.as_py())[0]) for h in column], pa.string())]
 
-    direct = append_columns(pages.filter(marked), ["html"], [field], by_markup)
+    def without_templates():
+        return lambda texts, hosts, runs: [pa.array([without_runs(t, r, repeated, h) if r and t else t for t, h, r in
+                                                     zip(texts.to_pylist(), hosts.to_pylist(), runs.to_pylist())], pa.string())]
+
     host = host_of(F.col("url"))
+    checkpoint_root(pages.sparkSession)
+    direct = append_columns(pages.filter(marked), ["html"], [field], by_markup)
+    templates = article_templates(pages.filter(marked & F.col("html").isNotNull()).select(F.xxhash64(host).alias("__host"), "html"), repeated, host_pages)
+    if not templates.isEmpty():
+        direct = append_columns(_with_host_rows(direct.withColumn("__host", F.xxhash64(host)), templates, "left"),
+                                ["main_text", "__host", "__runs"], [field], without_templates).drop("__host", "__runs")
     others = (append_columns(pages.filter(~marked), ["html"], [field], by_markup)
               .withColumn("__page", F.unhex(F.md5(F.concat(host, F.lit("\n"), "main_text").cast("binary")))))
-    checkpoint_root(pages.sparkSession)
     # Copies of a page share its text, which doesn't make the text a template: each text of a host counts once.
     texts = others.select("__page", F.xxhash64(host).alias("__host"), "main_text").dropDuplicates(["__page"]).checkpoint()
     if texts.isEmpty():

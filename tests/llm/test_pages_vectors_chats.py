@@ -77,6 +77,21 @@ def test_copies_keep_their_text_and_rare_templates_go(spark, host_pages):
     assert found == {**dict(enumerate(own)), **{100 + i: own[3] for i in range(30)}, 200: own[5]}
 
 
+@pytest.mark.parametrize("host_pages", [html_text.HOST_PAGES, 7])
+def test_marked_articles_lose_what_most_of_their_host_share(spark, host_pages):
+    call, quote = "sign up here and get all our news by mail", "a line that many but not most articles of a host quote"
+    own = [" ".join(f"w{i}x{k}" for k in range(30)) for i in range(40)]
+    texts = [[own[i], *[quote] * (i % 2), *[call] * (i % 8 > 0)] for i in range(40)]
+    pages = [(i, f"http://h.org/{i}", "<article>" + "".join(f"<p>{b}</p>" for b in t) + "</article>") for i, t in enumerate(texts)]
+    pages += [(100 + i, f"http://h.org/copy/{i}", pages[0][2]) for i in range(60)]  # copies of an article without the call count once
+    pages += [(200 + i, f"http://small.org/{i}", pages[i][2]) for i in range(1, 8)]
+    pages += [(300 + i, f"http://versions.org/{i}", f"<article><p>{own[0]}</p><p>version {i}</p></article>") for i in range(20)]
+    frame = spark.createDataFrame(pages, "page_id long, url string, html string")
+    found = {r.page_id: r.main_text for r in html_text.extract_text(frame, host_pages=host_pages).collect()}
+    assert found == {**{i: "\n".join(b for b in t if b != call) for i, t in enumerate(texts)}, **{100 + i: own[0] for i in range(60)},
+                     **{200 + i: "\n".join(texts[i]) for i in range(1, 8)}, **{300 + i: f"{own[0]}\nversion {i}" for i in range(20)}}
+
+
 def test_repeated_words_match_brute_force():
     rng = random.Random(7)
     for size in (1, 3, 8):
