@@ -29,10 +29,12 @@ from lotstats.llm.batches import append_columns
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 #: A space that more white space or the end follows. Before any other space, ``SPLIT_PATTERN`` always begins a new piece.
 _WIDE_SPACE = r" (?:[\s\x0b\x1c-\x1f\x85\p{Z}]|\z)"
+#: Words that ``SPLIT_PATTERN`` leaves whole. Other scripts' words may be whole too, but take the pattern itself to tell.
+_LATIN_WORD = "^[A-Za-zÀ-ÖØ-öø-ɏ]+$"
 #: Pieces whose ids a worker remembers. When they are this many, those not met again until there are as many new ones are forgotten.
 REMEMBERED_PIECES = 200_000
 #: Bytes of text whose words are looked up together.
-GROUP_BYTES = 4_000_000
+GROUP_BYTES = 16_000_000
 
 
 def read_ranks(path: str) -> list[bytes]:
@@ -145,6 +147,11 @@ class ByteBpe:
         return b"".join(map(self.tokens.__getitem__, ids))
 
 
+def _joined(words: pa.Array, separator: str) -> str:
+    """A space and the words with ``separator`` between them."""
+    return " " + pc.binary_join(pa.ListArray.from_arrays(pa.array([0, len(words)], pa.int32()), words), separator)[0].as_py()
+
+
 class PieceIds:
     """Ids of whole texts from those of their pieces, which ``encode_pieces`` gives as packed 32-bit integers."""
 
@@ -155,12 +162,13 @@ class PieceIds:
         self.older: dict[str, bytes] = {}
 
     def look_up(self, pieces: list[str]) -> list[bytes]:
-        new = set(pieces).difference(self.recent)
+        found = list(map(self.recent.get, pieces))
+        new = {p for p, ids in zip(pieces, found) if ids is None}
         again = new.intersection(self.older)
         self.recent.update(zip(again, map(self.older.__getitem__, again)))
         first = list(new - again)
         self.recent.update(zip(first, self.encode_pieces(first)))
-        found = list(map(self.recent.__getitem__, pieces))
+        found = [self.recent[p] if ids is None else ids for p, ids in zip(pieces, found)]
         if len(self.recent) > REMEMBERED_PIECES:
             self.older, self.recent = self.recent, {}
         return found
@@ -183,19 +191,21 @@ class PieceIds:
         is_word[begins] = False
         words = chunks.filter(pa.array(is_word)).dictionary_encode()
         heads = [self.split(h) for h in pc.if_else(whole, texts, chunks.take(pa.array(begins))).to_pylist()]
-        distinct = pa.ListArray.from_arrays(pa.array([0, len(words.dictionary)], pa.int32()), words.dictionary)
-        pieces = self.split(" " + pc.binary_join(distinct, " ")[0].as_py()) if len(words.dictionary) else []
-        starts = [i for i, p in enumerate(pieces) if p[0] == " "]
+        latin = pc.match_substring_regex(words.dictionary, _LATIN_WORD)
+        pieces = _joined(words.dictionary.filter(latin), "\n ").split("\n") if latin.true_count else []
+        first = len(pieces)
+        place = np.argsort(np.argsort(~latin.to_numpy(zero_copy_only=False), kind="stable"))  # of each distinct word, with Latin ones first
+        if first < len(latin):
+            pieces += self.split(_joined(words.dictionary.filter(pc.invert(latin)), " "))
+        starts = [*range(first), *(i for i, p in enumerate(pieces[first:], first) if p[0] == " ")]
         starts += (len(pieces) + np.cumsum([0, *map(len, heads)])).tolist()
         packed = self.look_up([*pieces, *chain.from_iterable(heads)])
-        ends = np.cumsum([0, *map(len, packed)]) // 4
-        bounds = ends[starts]  # of the ids of each distinct word, then of each beginning
+        bounds = np.cumsum([0, *map(len, packed)])[starts]  # of the ids of each distinct word, then of each beginning
         unit = np.empty(len(chunks), np.int64)
-        unit[is_word], unit[begins] = words.indices.to_numpy(), len(words.dictionary) + np.arange(len(texts))
-        lengths = np.diff(bounds)[unit]
-        before = np.concatenate([[0], np.cumsum(lengths)])
-        ids = np.frombuffer(b"".join(packed), np.int32)[np.repeat(bounds[unit] - before[:-1], lengths) + np.arange(before[-1])]
-        return ids, np.diff(before[np.append(begins, len(chunks))])
+        unit[is_word], unit[begins] = place[words.indices.to_numpy()], len(latin) + np.arange(len(texts))
+        ids = pa.Array.from_buffers(pa.large_binary(), len(bounds) - 1, [None, pa.py_buffer(bounds), pa.py_buffer(b"".join(packed))]).take(pa.array(unit))
+        ends = np.frombuffer(ids.buffers()[1], np.int64)[:len(ids) + 1] // 4
+        return np.frombuffer(ids.buffers()[2], np.int32)[:ends[-1]], np.diff(ends[np.append(begins, len(chunks))])
 
 
 def encode_texts(documents: DataFrame, vocabulary: str, pattern: str = SPLIT_PATTERN) -> DataFrame:

@@ -11,7 +11,8 @@ when a write has succeeded, in any store it can reach.
 
 from __future__ import annotations
 
-import os
+from array import array
+from itertools import accumulate
 
 import numpy as np
 import pyarrow as pa
@@ -21,7 +22,6 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 from tokenizers.pre_tokenizers import ByteLevel
 
-from lotstats.llm.batches import ROWS
 from lotstats.llm.byte_bpe import SPLIT_PATTERN, PieceIds
 
 SHARD_TOKENS = 1_000_000
@@ -33,8 +33,10 @@ LEAST_SAVING = 0.01
 PAIRS_A_PASS = 4096
 #: Symbols are stored in 16 bits, so rules end where these do.
 SYMBOLS = 1 << 16
-#: New pieces of text that are encoded in one call.
+#: New pieces of text whose bytes are turned into the model's characters in one call.
 PIECES_A_CALL = 1_000
+#: Texts that are encoded in one call: the more, the fewer words are looked up again.
+TEXTS_A_CALL = 4_000
 
 SHARD_SCHEMA = ("part int, shard int, first_token long, n_tokens long, doc_ids array<long>, doc_tokens array<long>, "
                 "base int, rules binary, lengths binary, symbols binary")
@@ -75,21 +77,20 @@ def _without_overlaps(pairs: list[int]) -> np.ndarray:
 
 
 def _replace(symbols: np.ndarray, last: np.ndarray, pairs: np.ndarray, first_new: int) -> tuple[np.ndarray, np.ndarray]:
-    order = np.argsort(pairs)
-    pairs = pairs[order]
-    starts, ends = np.zeros(SYMBOLS, bool), np.zeros(SYMBOLS, bool)
-    starts[pairs >> 16] = True
-    ends[pairs & 0xFFFF] = True
-    at = np.flatnonzero(starts[symbols[:-1]] & ends[symbols[1:]] & ~last[:-1])
-    keys = symbols[at] << 16 | symbols[at + 1]
-    found = np.minimum(np.searchsorted(pairs, keys), len(pairs) - 1)
-    hit = pairs[found] == keys
-    at, found = at[hit], found[hit]
+    # A small table has a row for each first symbol of a pair and a column for each second one; 0 stands for all others.
+    row, column = np.zeros(SYMBOLS, np.int32), np.zeros(SYMBOLS, np.int32)
+    firsts, seconds = np.unique(pairs >> 16), np.unique(pairs & 0xFFFF)
+    width = len(seconds) + 1
+    row[firsts], column[seconds] = np.arange(1, len(firsts) + 1) * width, np.arange(1, width)
+    made = np.zeros((len(firsts) + 1) * width, np.uint16)
+    made[row[pairs >> 16] + column[pairs & 0xFFFF]] = np.arange(first_new, first_new + len(pairs))
+    new = made[row[symbols[:-1]] + column[symbols[1:]]]
+    at = np.flatnonzero((new > 0) & ~last[:-1])
     # Only a pair of equal symbols can overlap itself: of such a run, every other place counts.
     begins = np.concatenate([[True], at[1:] != at[:-1] + 1])[:len(at)]
     even = (np.arange(len(at)) - np.flatnonzero(begins)[np.cumsum(begins) - 1]) % 2 == 0
-    at, found = at[even], found[even]
-    symbols[at], last[at] = first_new + order[found], last[at + 1]
+    at = at[even]
+    symbols[at], last[at] = new[at], last[at + 1]
     keep = np.ones(len(symbols), bool)
     keep[at + 1] = False
     return symbols[keep], last[keep]
@@ -139,14 +140,9 @@ class PieceEncoder:
 
     def prepare(self) -> PieceIds:
         if not hasattr(self, "known"):
-            os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark runs a task for each core already
-            self.tokenizer = Tokenizer.from_str(self.definition)
-            self.tokenizer.encode_special_tokens = True
-            self.tokenizer.pre_tokenizer = ByteLevel(add_prefix_space=False, use_regex=False)  # pieces are cut already
-            # Byte-level tokens have a character for each byte.
-            vocabulary = self.tokenizer.get_vocab()
-            self.token_bytes = np.zeros(max(vocabulary.values()) + 1, np.int64)
-            self.token_bytes[list(vocabulary.values())] = list(map(len, vocabulary))
+            tokenizer = Tokenizer.from_str(self.definition)
+            self.model, self.normalizer = tokenizer.model, tokenizer.normalizer
+            self.to_characters = ByteLevel(add_prefix_space=False, use_regex=False).pre_tokenize_str  # one for each byte
             self.known = PieceIds(self.encode_pieces, self.pattern)
         return self.known
 
@@ -154,11 +150,12 @@ class PieceEncoder:
         packed: list[bytes] = []
         for i in range(0, len(pieces), PIECES_A_CALL):
             part = pieces[i:i + PIECES_A_CALL]
-            # One call for them all as the words of one text: a result for each would cost as much again.
-            ids = np.array(self.tokenizer.encode_batch_fast([part], is_pretokenized=True, add_special_tokens=False)[0].ids, "<u4")
-            piece_ends = np.cumsum([len(p.encode()) for p in part])
-            ends = (4 * np.searchsorted(np.cumsum(self.token_bytes[ids]), piece_ends) + 4).tolist()
-            packed += map(ids.tobytes().__getitem__, map(slice, [0, *ends], ends))
+            if self.normalizer:
+                part = list(map(self.normalizer.normalize_str, part))
+            ends = list(accumulate(len(p.encode()) for p in part))
+            characters = self.to_characters("".join(part))[0][0]
+            # Pieces are cut already, so only the model is asked.
+            packed += [array("I", [t.id for t in self.model.tokenize(characters[a:b])]).tobytes() for a, b in zip([0, *ends], ends)]
         return packed
 
 
@@ -198,8 +195,8 @@ def write_token_files(documents: DataFrame, tokenizer: str, end_id: int, path: s
             return pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(columns, types)], names=names)
 
         for batch in batches:
-            for i in range(0, batch.num_rows, ROWS):
-                rows = batch.slice(i, ROWS)
+            for i in range(0, batch.num_rows, TEXTS_A_CALL):
+                rows = batch.slice(i, TEXTS_A_CALL)
                 ids, lengths = known.encode(rows.column(1))
                 packed, ends = ids.astype("<u4").tobytes(), (4 * np.cumsum(lengths)).tolist()
                 for doc_id, a, b in zip(rows.column(0).to_pylist(), [0, *ends], ends):
@@ -234,7 +231,9 @@ def read_token_files(spark: SparkSession, path: str) -> DataFrame:
                 ends = np.cumsum(shard["doc_tokens"])
                 starts = ends - shard["doc_tokens"]
                 for i in range(0, len(ends), 1000):
-                    ids = [reader.read(a, b).astype("<u4").tobytes() for a, b in zip(starts[i:i + 1000], ends[i:i + 1000])]
+                    packed = reader.read(starts[i], ends[i:i + 1000][-1]).astype("<u4").tobytes()
+                    cuts = (4 * (ends[i:i + 1000] - starts[i])).tolist()
+                    ids = list(map(packed.__getitem__, map(slice, [0, *cuts], cuts)))
                     yield pa.RecordBatch.from_arrays(
                         [pa.array(shard["doc_ids"][i:i + 1000], pa.int64()), pa.array(starts[i:i + 1000] + shard["first_token"] + shard["part_start"]),
                          pa.array((ends - starts)[i:i + 1000]), pa.array(ids, pa.binary())], names=["doc_id", "start", "n_tokens", "ids"])

@@ -127,6 +127,15 @@ def test_pieces_get_the_library_ids_in_one_call():
     assert [np.frombuffer(p, "<u4").tolist() for p in encoder.encode_pieces(pieces)] == [library.encode(p).ids for p in pieces]
 
 
+def test_latin_words_are_looked_up_without_the_pattern():
+    known = byte_bpe.PieceIds(lambda pieces: [p.encode("utf-32-le") for p in pieces], byte_bpe.SPLIT_PATTERN)
+    cut, split = [], known.split
+    known.split = lambda text: (cut.append(text), split(text))[1]
+    ids, lengths = known.encode(pa.array(["a plain wörd, don't", None, "and 漢字 plain"]))
+    assert ("".join(map(chr, ids)), lengths.tolist()) == ("a plain wörd, don'tand 漢字 plain", [19, 0, 12])
+    assert "漢字" in "".join(cut) and "plain" not in "".join(cut)
+
+
 def test_grammar_reads_any_range():
     ids = np.random.default_rng(4).zipf(1.6, 20_000).clip(0, 90).astype(np.uint32)
     ids[5000:9000] = 7
