occupancy_stream: compare old and new ages of a batch in one pass

Symptom: each micro-batch read the vehicle identification table twice and updated the state of its vehicles twice.
Evidence: the batch was used in two branches of a union. Spark renumbers the columns of the second branch, so it didn't find the persisted segments and computed them again; the state store reported twice as many updated rows as there were vehicles.
Fix: segments known before the batch are counted once more with -1 in the same pass over each vehicle, so the persisted copy is gone. Stretches that don't change cancel out before they are written out by day.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 3364 -> 2167 s, shuffle 3.25 -> 2.09 GB, spill 0.00 -> 0.00 GB, read 4.79 -> 4.39 GB, longest task 6 -> 6 s, peak JVM execution memory of a task 1744 -> 238 MB; at 6 GB of input CPU 18188 -> 8181 s, shuffle 33.18 -> 18.23 GB, spill 0.00 -> 0.00 GB, read 36.94 -> 30.34 GB, longest task 336 -> 8 s, peak JVM execution memory of a task 1805 -> 278 MB; with hot keys, at 1 GB of input CPU 3776 -> 2047 s, shuffle 3.25 -> 2.09 GB, spill 0.00 -> 0.00 GB, read 4.79 -> 4.39 GB, longest task 6 -> 5 s, peak JVM execution memory of a task 1748 -> 238 MB.

@@ -82,22 +82,23 @@ def clipped_segments(stays: DataFrame, start: date | None, end: date | None, *,
         (last if end is None else F.least(last, F.lit(as_date(end)))).alias("last_date"), weight.alias("weight"), *keep).filter("first_date <= last_date")
 
 
-def resolve_overlaps(segments: DataFrame) -> DataFrame:
+def resolve_overlaps(segments: DataFrame, apart: tuple[str, ...] = ()) -> DataFrame:
     """Spans that never share a day of a vehicle, from segments as :func:`clipped_segments` gives them.
 
     Segments with equal ends are reduced to the one that counts first, so even a property number with
-    a third of all rows has no more of them than the window has pairs of days.
+    a third of all rows has no more of them than the window has pairs of days. Segments that differ in
+    a column named in ``apart`` don't count as overlapping; these columns are carried along.
     """
-    distinct = segments.groupBy("property_id", "first_date", "last_date").agg(F.max("weight").alias("weight"))
-    in_order = Window.partitionBy("property_id").orderBy("first_date", "last_date")
+    distinct = segments.groupBy("property_id", *apart, "first_date", "last_date").agg(F.max("weight").alias("weight"))
+    in_order = Window.partitionBy("property_id", *apart).orderBy("first_date", "last_date")
     earlier_end = F.max("last_date").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
     shared = (F.coalesce(earlier_end >= F.col("first_date"), F.lit(False))
               | F.coalesce(F.lead("first_date").over(in_order) <= F.col("last_date"), F.lit(False)))
     days = F.when(F.col("shared"), F.sequence("first_date", "last_date")).otherwise(F.array("first_date"))
-    pieces = (distinct.withColumn("shared", shared).select("property_id", "last_date", "weight", "shared", F.explode(days).alias("first_date"))
+    pieces = (distinct.withColumn("shared", shared).select("property_id", *apart, "last_date", "weight", "shared", F.explode(days).alias("first_date"))
               .withColumn("last_date", F.when(F.col("shared"), F.col("first_date")).otherwise(F.col("last_date"))))
-    return (pieces.groupBy("property_id", "first_date", "last_date").agg(F.max("weight").alias("weight"))
-            .select("property_id", "first_date", "last_date", *unpacked(F.col("weight"))))
+    return (pieces.groupBy("property_id", *apart, "first_date", "last_date").agg(F.max("weight").alias("weight"))
+            .select("property_id", *apart, "first_date", "last_date", *unpacked(F.col("weight"))))
 
 
 def unpacked(weight: Column) -> list[Column]:
